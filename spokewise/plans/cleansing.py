@@ -71,7 +71,9 @@ def clean_products(crm_prd_info: DataFrame, as_of: dt.datetime) -> DataFrame:
         F.coalesce(c("prd_cost"), F.lit(0)).alias("prd_cost"),
         codes.product_line(c("prd_line")).alias("prd_line"),
         c("prd_start_dt"),
-        validity_end(raw_key, c("prd_start_dt"), [c("prd_id")]).alias("prd_end_dt"),
+        # Versions starting on the same day are ordered by their other raw columns.
+        validity_end(raw_key, c("prd_start_dt"), [c(n) for n in ("prd_id", "prd_nm", "prd_cost", "prd_line", "prd_end_dt")])
+        .alias("prd_end_dt"),
         _stamp(as_of),
     )
 

@@ -344,5 +344,7 @@ def sales_at_product_version(spark: SparkSession, source_dir: str) -> DataFrame:
 def gap_free_surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales feed lines numbered 1..N by order date then order number, NULLs last."""
     sales = read_feed(spark, source_dir, schemas.CRM_SALES_DETAILS)
-    order = [F.col("sls_order_dt").asc_nulls_last(), F.col("sls_ord_num").asc_nulls_last()]
+    # Lines tied on both columns are ordered by their remaining columns, so keys are stable.
+    first = ["sls_order_dt", "sls_ord_num"]
+    order = [F.col(c).asc_nulls_last() for c in first + [c for c in sales.columns if c not in first]]
     return with_gap_free_key(sales, order, "line_key")

@@ -1,0 +1,26 @@
+"""Reference SQL for the warehouse queries, written for DuckDB over the six feed tables
+(registered as views under the feeds' names).
+
+``star.sql`` states the silver and gold layers as a chain of CTEs; each ``<query>.sql``
+continues that chain with its own CTEs and final ``SELECT``. They are an independent
+statement of what each query returns, used to check the Spark jobs.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def _text(name: str) -> str:
+    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+
+
+def available() -> list[str]:
+    """Names of the queries that have reference SQL."""
+    names = [p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql")]
+    return sorted(n for n in names if n != "star")
+
+
+def reference_sql(name: str) -> str:
+    """The complete reference query ``name``: the star-schema CTEs followed by its body."""
+    return _text("star").rstrip() + "\n" + _text(name)

@@ -1,0 +1,2 @@
+SELECT category, CAST(sign(CAST(sum(cost) AS HUGEINT)) * ((abs(CAST(sum(cost) AS HUGEINT)) * 200 + (count(cost))) // (2 * (count(cost)))) / 100 AS DECIMAL(38,2)) AS average_cost
+FROM dim_product GROUP BY category ORDER BY average_cost DESC NULLS LAST

@@ -1,0 +1 @@
+SELECT avg(price) AS avg_price FROM fact_sales

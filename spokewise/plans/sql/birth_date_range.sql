@@ -1,0 +1 @@
+SELECT min(birth_date) AS oldest, max(birth_date) AS youngest FROM dim_customers

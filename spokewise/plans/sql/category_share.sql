@@ -1,0 +1,9 @@
+, per_category AS (
+    SELECT p.category, CAST(sum(f.sales_amount) AS BIGINT) AS category_sales
+    FROM fact_sales f LEFT JOIN dim_product p ON f.product_key = p.product_key
+    GROUP BY p.category),
+shared AS (
+    SELECT category, category_sales, CAST(sum(category_sales) OVER () AS BIGINT) AS overall_sales FROM per_category)
+SELECT category, overall_sales,
+       coalesce(CAST(CAST(sign(CAST(category_sales AS HUGEINT) * 100) * ((abs(CAST(category_sales AS HUGEINT) * 100) * 200 + (overall_sales)) // (2 * (overall_sales))) / 100 AS DECIMAL(38,2)) AS VARCHAR), '') || '%' AS percentage
+FROM shared ORDER BY category_sales DESC NULLS FIRST

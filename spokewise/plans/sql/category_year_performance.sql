@@ -1,0 +1,11 @@
+, yearly AS (
+    SELECT p.category, CAST(year(f.order_date) AS INTEGER) AS order_year, CAST(sum(f.sales_amount) AS BIGINT) AS current_sales
+    FROM fact_sales f LEFT JOIN dim_product p ON f.product_key = p.product_key
+    WHERE f.order_date IS NOT NULL
+    GROUP BY p.category, year(f.order_date)),
+compared AS (
+    SELECT *, lag(current_sales) OVER (PARTITION BY category ORDER BY order_year) AS pre_year_sales FROM yearly)
+SELECT category, order_year, current_sales, pre_year_sales, current_sales - pre_year_sales AS diff_pre_year,
+       CASE WHEN current_sales - pre_year_sales > 0 THEN 'Increase'
+            WHEN current_sales - pre_year_sales < 0 THEN 'Decrease' ELSE 'No change' END AS diff_change
+FROM compared ORDER BY category ASC NULLS LAST, order_year

@@ -1,0 +1,14 @@
+, yearly AS (
+    SELECT CAST(year(order_date) AS INTEGER) AS order_year,
+           CAST(sum(sales_amount) AS BIGINT) AS total,
+           CAST(sign(CAST(sum(sales_amount) AS HUGEINT)) * ((abs(CAST(sum(sales_amount) AS HUGEINT)) * 200 + (count(sales_amount))) // (2 * (count(sales_amount)))) / 100 AS DECIMAL(38,2)) AS year_mean
+    FROM fact_sales WHERE order_date IS NOT NULL GROUP BY year(order_date)),
+running AS (
+    SELECT order_year,
+           sum(total) OVER (ORDER BY order_year) AS running_sales,
+           sum(CAST(year_mean * 100 AS HUGEINT)) OVER (ORDER BY order_year) AS cents,
+           count(year_mean) OVER (ORDER BY order_year) AS years
+    FROM yearly)
+SELECT order_year, CAST(running_sales AS BIGINT) AS running_sales,
+       CAST(sign(cents) * ((abs(cents) * 200 + (years * 100)) // (2 * (years * 100))) / 100 AS DECIMAL(38,2)) AS running_avg_sales
+FROM running ORDER BY order_year

@@ -1,0 +1 @@
+SELECT count(customer_id) AS customer_count FROM dim_customers

@@ -1,0 +1 @@
+SELECT country, count(customer_key) AS total_cust FROM dim_customers GROUP BY country ORDER BY total_cust DESC

@@ -1,0 +1 @@
+SELECT gender, count(customer_key) AS total_cust FROM dim_customers GROUP BY gender ORDER BY total_cust DESC

@@ -1,0 +1 @@
+SELECT DISTINCT category FROM dim_product

@@ -1,0 +1 @@
+SELECT DISTINCT country FROM dim_customers

@@ -1,0 +1 @@
+SELECT CAST(sum(quantity) AS BIGINT) AS item_count FROM fact_sales

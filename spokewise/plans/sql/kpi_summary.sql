@@ -1,0 +1,8 @@
+SELECT 'Total_sales' AS measure_name, CAST(sum(sales_amount) AS DECIMAL(38,2)) AS measure_value FROM fact_sales
+UNION ALL SELECT 'Total_qty', CAST(sum(quantity) AS DECIMAL(38,2)) FROM fact_sales
+UNION ALL SELECT 'Avg_price', CAST(sign(CAST(sum(price) AS HUGEINT)) * ((abs(CAST(sum(price) AS HUGEINT)) * 200 + (count(price))) // (2 * (count(price)))) / 100 AS DECIMAL(38,2)) FROM fact_sales
+UNION ALL SELECT 'Order_count', CAST(count(order_number) AS DECIMAL(38,2)) FROM fact_sales
+UNION ALL SELECT 'Distinct_order_count', CAST(count(DISTINCT order_number) AS DECIMAL(38,2)) FROM fact_sales
+UNION ALL SELECT 'Product_count', CAST(count(DISTINCT product_key) AS DECIMAL(38,2)) FROM dim_product
+UNION ALL SELECT 'Customer_count', CAST(count(customer_id) AS DECIMAL(38,2)) FROM dim_customers
+UNION ALL SELECT 'Customers_with_orders', CAST(count(DISTINCT customer_id) AS DECIMAL(38,2)) FROM fact_sales

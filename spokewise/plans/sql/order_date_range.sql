@@ -1,0 +1,3 @@
+SELECT min(order_date) AS first_order, max(order_date) AS last_order,
+       CAST(date_part('year', age(max(order_date), min(order_date))) AS INTEGER) AS span_years
+FROM fact_sales

@@ -1,0 +1 @@
+SELECT count(order_number) AS total_orders FROM fact_sales

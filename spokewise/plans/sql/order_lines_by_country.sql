@@ -1,0 +1,3 @@
+SELECT c.country, count(f.order_number) AS order_count
+FROM fact_sales f LEFT JOIN dim_customers c ON f.customer_id = c.customer_id
+GROUP BY c.country ORDER BY order_count DESC

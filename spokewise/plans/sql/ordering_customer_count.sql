@@ -1,0 +1 @@
+SELECT count(DISTINCT customer_id) AS customers_with_orders FROM fact_sales

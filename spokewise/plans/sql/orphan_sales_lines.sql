@@ -1,0 +1,5 @@
+SELECT 'unknown_product' AS reason, count(*) AS line_count FROM silver_sales s
+WHERE NOT EXISTS (SELECT 1 FROM dim_product p WHERE p.product_number = s.sls_prd_key)
+UNION ALL
+SELECT 'unknown_customer', count(*) FROM silver_sales s
+WHERE NOT EXISTS (SELECT 1 FROM dim_customers c WHERE c.customer_id = s.sls_cust_id)

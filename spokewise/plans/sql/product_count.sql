@@ -1,0 +1 @@
+SELECT count(DISTINCT product_key) AS product_count FROM dim_product

@@ -1,0 +1,20 @@
+, yearly AS (
+    SELECT CAST(year(f.order_date) AS INTEGER) AS order_year, p.product_name,
+           CAST(sum(f.sales_amount) AS BIGINT) AS current_sales
+    FROM fact_sales f LEFT JOIN dim_product p ON f.product_key = p.product_key
+    WHERE f.order_date IS NOT NULL
+    GROUP BY year(f.order_date), p.product_name),
+measured AS (
+    SELECT *,
+           CAST(CAST(sign(sum(CAST(current_sales AS HUGEINT)) OVER (PARTITION BY product_name)) * ((abs(sum(CAST(current_sales AS HUGEINT)) OVER (PARTITION BY product_name)) * 2 + (count(current_sales) OVER (PARTITION BY product_name))) // (2 * (count(current_sales) OVER (PARTITION BY product_name)))) / 1 AS DECIMAL(38,0)) AS BIGINT) AS avg_sales,
+           lag(current_sales) OVER (PARTITION BY product_name ORDER BY order_year) AS pre_year_sales
+    FROM yearly)
+SELECT order_year, product_name, current_sales, avg_sales,
+       current_sales - avg_sales AS diff_avg,
+       CASE WHEN current_sales - avg_sales > 0 THEN 'Above avg'
+            WHEN current_sales - avg_sales < 0 THEN 'Below avg' ELSE 'Avg' END AS avg_change,
+       pre_year_sales,
+       current_sales - pre_year_sales AS diff_pre_year,
+       CASE WHEN current_sales - pre_year_sales > 0 THEN 'Increase'
+            WHEN current_sales - pre_year_sales < 0 THEN 'Decrease' ELSE 'No change' END AS diff_change
+FROM measured ORDER BY product_name ASC NULLS LAST, order_year

@@ -1,0 +1 @@
+SELECT category, count(product_key) AS total_product FROM dim_product GROUP BY category ORDER BY total_product DESC

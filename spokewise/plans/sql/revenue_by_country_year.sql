@@ -1,0 +1,5 @@
+SELECT c.country, CAST(year(f.order_date) AS INTEGER) AS order_year,
+       CAST(sum(f.sales_amount) AS BIGINT) AS total_sales, count(*) AS order_lines
+FROM fact_sales f LEFT JOIN dim_customers c ON f.customer_id = c.customer_id
+WHERE f.order_date IS NOT NULL
+GROUP BY c.country, year(f.order_date)

@@ -1,0 +1,2 @@
+SELECT customer_id, CAST(sum(sales_amount) AS BIGINT) AS sale_per_customer
+FROM fact_sales GROUP BY customer_id ORDER BY sale_per_customer DESC NULLS FIRST

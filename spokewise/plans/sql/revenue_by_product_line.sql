@@ -1,0 +1,3 @@
+SELECT p.product_line, CAST(sum(f.sales_amount) AS BIGINT) AS total_revenue, count(*) AS order_lines
+FROM fact_sales f LEFT JOIN dim_product p ON f.product_key = p.product_key
+GROUP BY p.product_line

@@ -1,0 +1,8 @@
+, monthly AS (
+    SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month,
+           CAST(sum(sales_amount) AS BIGINT) AS total_sales, count(*) AS order_lines,
+           count(DISTINCT customer_id) AS customers
+    FROM fact_sales WHERE order_date IS NOT NULL GROUP BY date_trunc('month', order_date))
+SELECT order_month, total_sales, order_lines, customers,
+       CAST(sum(total_sales) OVER (ORDER BY order_month) AS BIGINT) AS running_sales
+FROM monthly ORDER BY order_month

@@ -1,0 +1,2 @@
+SELECT CAST(year(order_date) AS INTEGER) AS order_year, CAST(sum(sales_amount) AS BIGINT) AS total_order
+FROM fact_sales WHERE order_date IS NOT NULL GROUP BY year(order_date) ORDER BY order_year

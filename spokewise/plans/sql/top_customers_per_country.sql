@@ -1,0 +1,9 @@
+, totals AS (
+    SELECT c.country, f.customer_id, CAST(sum(f.sales_amount) AS BIGINT) AS total_revenue
+    FROM fact_sales f JOIN dim_customers c ON f.customer_id = c.customer_id
+    WHERE f.customer_id IS NOT NULL
+    GROUP BY c.country, f.customer_id),
+ranked AS (
+    SELECT *, CAST(row_number() OVER (PARTITION BY country ORDER BY total_revenue DESC NULLS LAST, customer_id ASC) AS INTEGER) AS rank
+    FROM totals)
+SELECT country, customer_id, total_revenue, rank FROM ranked WHERE rank <= 3

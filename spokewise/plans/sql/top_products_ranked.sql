@@ -1,0 +1,7 @@
+, by_name AS (
+    SELECT p.product_name, CAST(sum(f.sales_amount) AS BIGINT) AS total_revenue
+    FROM fact_sales f LEFT JOIN dim_product p ON f.product_key = p.product_key
+    GROUP BY p.product_name)
+SELECT product_name, total_revenue,
+       CAST(row_number() OVER (ORDER BY total_revenue DESC NULLS FIRST, product_name ASC NULLS LAST) AS INTEGER) AS rank
+FROM by_name ORDER BY rank LIMIT 5

@@ -53,7 +53,7 @@ def dim_customers(
 
     Demographics and locations match when their ``cid`` equals ``cst_key`` exactly;
     duplicate ERP rows multiply the customer. ``customer_key`` numbers all rows 1..N by
-    ``cst_id`` ascending, NULL last. Gender is the CRM gender; with ``gender_fallback`` an
+    ``cst_id`` ascending, NULL last (ties broken by the remaining columns). Gender is the CRM gender; with ``gender_fallback`` an
     unknown CRM gender takes a known ERP gender instead.
     """
     cu = customers.alias("cu")
@@ -79,7 +79,9 @@ def dim_customers(
         F.col("bdate").alias("birth_date"),
         F.col("cst_create_date").alias("create_date"),
     )
-    keyed = with_gap_free_key(rows, [F.col("customer_id").asc_nulls_last()], "customer_key", key_partitions)
+    # Ties on the id (ERP duplicates, NULL ids) are broken by the other columns in order.
+    order = [F.col(c).asc_nulls_last() for c in CUSTOMER_COLUMNS[1:]]
+    keyed = with_gap_free_key(rows, order, "customer_key", key_partitions)
     return keyed.select(*CUSTOMER_COLUMNS)
 
 
@@ -105,7 +107,9 @@ def dim_product(products: DataFrame, categories: DataFrame, key_partitions: int
         F.col("prd_line").alias("product_line"),
         F.col("prd_start_dt").alias("start_date"),
     )
-    order = [F.col("start_date").asc_nulls_last(), F.col("product_number").asc_nulls_last()]
+    # Start date, then product number; remaining ties by the other columns in order.
+    rest = [c for c in PRODUCT_COLUMNS[1:] if c not in ("start_date", "product_number")]
+    order = [F.col(c).asc_nulls_last() for c in ("start_date", "product_number", *rest)]
     keyed = with_gap_free_key(rows, order, "product_key", key_partitions)
     return keyed.select(*PRODUCT_COLUMNS)
 
