@@ -1,0 +1,57 @@
+"""In-place merges into bucketed Parquet tables.
+
+A table stored with ``partitionBy(bucket)`` (bucket = hash of its merge key modulo a
+fixed count) can take a batch of changes by rewriting only the bucket folders the batch
+touches: read those buckets, combine them with the batch, and write the result back with
+dynamic partition overwrite, which replaces exactly the partitions present in the new
+rows. The combined rows are checkpointed first, so the write never reads the folders it
+is replacing and a retried task recomputes from the checkpoint, not from the old files.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from spokewise.settings import shared_dir
+from spokewise.sources.warehouse import Warehouse
+
+
+def touched_buckets(batch: DataFrame, bucket: str) -> list[int]:
+    """Distinct bucket ids of a batch (at most the table's bucket count values)."""
+    return sorted(r[0] for r in batch.select(bucket).distinct().collect())
+
+
+def rewrite_buckets(
+    warehouse: Warehouse,
+    layer: str,
+    table: str,
+    bucket: str,
+    batch: DataFrame,
+    combine: Callable[[DataFrame, DataFrame], DataFrame],
+) -> tuple:
+    """Merge ``batch`` (rows in the stored layout, with ``bucket``) into ``layer.table``.
+
+    ``combine(stored_rows_of_touched_buckets, batch)`` returns the complete new content of
+    the touched buckets. Untouched buckets are neither read nor written. Returns the audit
+    row ``(layer, table, status, row_count)``.
+    """
+    spark = warehouse.spark
+    shared_dir(spark)
+    location = warehouse.location(layer, table)
+    buckets = touched_buckets(batch, bucket)
+    if not buckets:
+        return (layer, table, "ok", warehouse.row_count(layer, table))
+    stored = spark.read.parquet(location).filter(F.col(bucket).isin(buckets))
+    merged = combine(stored, batch).checkpoint(eager=True)
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(bucket)
+        .parquet(location)
+    )
+    rows = spark.read.parquet(location).count()
+    warehouse.republish(layer, table, location, rows)
+    return (layer, table, "ok", rows)

@@ -20,6 +20,9 @@ from spokewise.operators.dedup import latest_per_key, newest_first
 from spokewise.operators.history import validity_end
 
 STAMP = "dwh_creation_date"
+# Storage-only column of the silver product table: the raw product key, which groups the
+# versions of one product history (the split key halves cannot always restore it).
+SOURCE_KEY = "source_key"
 
 
 def _stamp(as_of: dt.datetime):
@@ -59,25 +62,34 @@ def clean_products(crm_prd_info: DataFrame, as_of: dt.datetime) -> DataFrame:
     ``cat_id`` is characters 1-5 of the raw key with '-' -> '_'; ``prd_key`` is character 7
     onward. NULL cost becomes 0; the product line is decoded case-sensitively. The source
     end date is discarded: each version ends the day before the next version of the same
-    raw key starts.
+    raw key starts. The raw key is kept as ``source_key`` so later merges can regroup the
+    history; it is not part of the published table.
     """
     c = F.col
     raw_key = c("prd_key")
+    cost = F.coalesce(c("prd_cost"), F.lit(0))
+    line = codes.product_line(c("prd_line"))
     return crm_prd_info.select(
         c("prd_id"),
         F.replace(F.substring(raw_key, 1, 5), F.lit("-"), F.lit("_")).alias("cat_id"),
         F.substring(raw_key, 7, 2147483647).alias("prd_key"),
         c("prd_nm"),
-        F.coalesce(c("prd_cost"), F.lit(0)).alias("prd_cost"),
-        codes.product_line(c("prd_line")).alias("prd_line"),
+        cost.alias("prd_cost"),
+        line.alias("prd_line"),
         c("prd_start_dt"),
-        # Versions starting on the same day are ordered by their other raw columns.
-        validity_end(raw_key, c("prd_start_dt"), [c(n) for n in ("prd_id", "prd_nm", "prd_cost", "prd_line", "prd_end_dt")])
-        .alias("prd_end_dt"),
+        product_version_end(raw_key, c("prd_start_dt"), c("prd_id"), c("prd_nm"), cost, line).alias("prd_end_dt"),
         _stamp(as_of),
+        raw_key.alias(SOURCE_KEY),
     )
 
 
+def product_version_end(raw_key, start, prd_id, name, cost, line):
+    """End date of a product version within its raw key's history. Versions starting on
+    the same day are ordered by id, name, cost and line (cleaned values), so a merge that
+    only sees stored silver rows recomputes exactly the same ends."""
+    return validity_end(raw_key, start, [prd_id, name, cost, line])
+
+
 def repair_sales_columns(strict_dates: bool = True) -> list:
     """Silver sales columns as expressions over the raw bronze columns.
 

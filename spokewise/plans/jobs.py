@@ -73,7 +73,7 @@ def _refresh_silver(spark: SparkSession, source_dir: str, table: str) -> DataFra
     stored, partition_by = loading.with_bucket(table, cleaned)
     status = warehouse.replace(SILVER, table, stored, partition_by)
     if status[2] != "ok":
-        raise LoadFailed(f"silver {table} failed") from getattr(warehouse, "last_error", None)
+        raise LoadFailed(f"silver {table} failed") from warehouse.last_error
     return loading.read_layer(warehouse, SILVER, table)
 
 

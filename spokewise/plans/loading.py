@@ -34,9 +34,8 @@ def customer_bucket(buckets: int = DEFAULT_BUCKETS):
 
 
 def product_bucket(buckets: int = DEFAULT_BUCKETS):
-    # Silver rows keep the two halves of the raw product key; versions of one raw key
-    # always share both halves and so land in one bucket.
-    return F.pmod(F.xxhash64("cat_id", "prd_key"), F.lit(buckets)).cast("int")
+    # All versions of one raw product key land in one bucket.
+    return F.pmod(F.xxhash64(cleansing.SOURCE_KEY), F.lit(buckets)).cast("int")
 
 
 def with_bucket(table: str, df: DataFrame, buckets: int = DEFAULT_BUCKETS) -> tuple[DataFrame, list[str] | None]:

@@ -16,19 +16,16 @@ Row counts come from an ``Observation`` on the write itself, so no second pass i
 
 from __future__ import annotations
 
-import datetime as dt
 import time
 import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from spokewise.sources.schemas import AUDIT_DDL
 
 LOG_DDL = "layer string, table_name string, location string, row_count bigint, published_at bigint"
-STORED = "stored"
 
 
 @dataclass(frozen=True)
@@ -45,6 +42,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._current: dict[tuple[str, str], Published] = {}
+        self.last_error: Exception | None = None
         self._load_log()
 
     # -- publish log -------------------------------------------------------------
@@ -53,14 +51,14 @@ class Warehouse:
         return f"{self.root}/_published"
 
     def _load_log(self) -> None:
-        try:
-            log = self.spark.read.schema(LOG_DDL).json(self._log_dir)
-            latest = log.groupBy("layer", "table_name").agg(
-                F.max(F.struct("published_at", "location", "row_count")).alias("last")
-            )
-            rows = latest.select("layer", "table_name", "last.*").collect()
-        except AnalysisException:
-            rows = []  # nothing published yet
+        # Appending nothing creates the log folder of a new warehouse and leaves an existing
+        # log unchanged, so the read below never meets a missing path.
+        self.spark.createDataFrame([], LOG_DDL).coalesce(1).write.mode("append").json(self._log_dir)
+        log = self.spark.read.schema(LOG_DDL).json(self._log_dir)
+        latest = log.groupBy("layer", "table_name").agg(
+            F.max(F.struct("published_at", "location", "row_count")).alias("last")
+        )
+        rows = latest.select("layer", "table_name", "last.*").collect()  # one row per table
         for r in rows:
             self._current[(r.layer, r.table_name)] = Published(r.location, r.row_count, r.published_at)
 
@@ -131,8 +129,3 @@ class Warehouse:
     def audit(self, rows: list[tuple]) -> DataFrame:
         """Audit rows as a DataFrame with the columns ``layer, table_name, status, row_count``."""
         return self.spark.createDataFrame(rows, AUDIT_DDL)
-
-
-def run_stamp() -> dt.datetime:
-    """The current instant, truncated to microseconds (the default load time of a run)."""
-    return dt.datetime.now().replace(tzinfo=None)
