@@ -132,8 +132,8 @@ KPI_NAMES = (
 def kpi_summary(star: Star) -> DataFrame:
     """Eight headline measures as (measure_name, measure_value decimal(38,2)) rows.
 
-    One aggregation per input table (the fact is scanned once for its six measures), then
-    the single wide row is unpivoted.
+    One aggregation per input table (the fact is scanned once for its six measures); each
+    one-row result is unpivoted into name/value rows and the rows are unioned.
     """
     value = "decimal(38,2)"
     fact = star.sales.agg(
@@ -146,8 +146,8 @@ def kpi_summary(star: Star) -> DataFrame:
     )
     products = star.products.agg(F.count_distinct("product_key").cast(value).alias("Product_count"))
     customers = star.customers.agg(F.count("customer_id").cast(value).alias("Customer_count"))
-    wide = fact.crossJoin(products).crossJoin(customers)  # three one-row aggregates
-    return wide.unpivot([], list(KPI_NAMES), "measure_name", "measure_value")
+    parts = [df.unpivot([], df.columns, "measure_name", "measure_value") for df in (fact, products, customers)]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 # -- magnitudes ----------------------------------------------------------------------------

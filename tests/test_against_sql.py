@@ -1,0 +1,65 @@
+"""Every job with reference SQL gives the same rows as DuckDB running that SQL over the
+same feed tables (as a multiset; decimals compared to the cent, doubles to 1e-6)."""
+
+import decimal
+
+import duckdb
+import pytest
+
+from spokewise.plans import jobs
+from spokewise.plans.sql import available, reference_sql
+from spokewise.sources.schemas import FEEDS
+
+
+def normalise(value):
+    if isinstance(value, float):
+        return round(value, 6)
+    if isinstance(value, decimal.Decimal):
+        return value.quantize(decimal.Decimal("0.01"))
+    return value
+
+
+def sort_key(row):
+    return tuple((v is None, type(v).__name__, v if v is not None else 0) for v in row)
+
+
+def duck_rows(folder, name):
+    con = duckdb.connect()
+    for feed in FEEDS:
+        con.execute(f"CREATE VIEW {feed} AS SELECT * FROM read_parquet('{folder}/{feed}.parquet')")
+    rel = con.sql(reference_sql(name))
+    return rel.columns, [tuple(normalise(v) for v in r) for r in rel.fetchall()]
+
+
+def check(spark, folder, name):
+    df = getattr(jobs, name)(spark, folder)
+    rows = [tuple(normalise(v) for v in r) for r in df.collect()]
+    columns, expected = duck_rows(folder, name)
+    assert df.columns == columns
+    assert sorted(rows, key=sort_key) == sorted(expected, key=sort_key)
+
+
+@pytest.mark.parametrize("name", available())
+def test_matches_sql_at_sf001(spark, sf001, name):
+    check(spark, sf001, name)
+
+
+@pytest.mark.parametrize("name", available())
+def test_matches_sql_on_odd_rows(spark, odd, name):
+    check(spark, odd, name)
+
+
+ORDERED = {
+    "customers_by_country": "total_cust",
+    "revenue_by_customer": "sale_per_customer",
+    "sales_by_year": "order_year",
+    "cost_segments": "total_product",
+}
+
+
+@pytest.mark.parametrize("name", sorted(ORDERED))
+def test_ordering(spark, sf001, name):
+    values = [r[ORDERED[name]] for r in getattr(jobs, name)(spark, sf001).collect()]
+    ascending = name == "sales_by_year"
+    present = [v for v in values if v is not None]
+    assert present == sorted(present, reverse=not ascending)
