@@ -28,11 +28,13 @@ def rewrite_buckets(
     warehouse: Warehouse,
     layer: str,
     table: str,
+    key: str,
     bucket: str,
     batch: DataFrame,
     combine: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> tuple:
-    """Merge ``batch`` (rows in the stored layout, with ``bucket``) into ``layer.table``.
+    """Merge ``batch`` (rows in the stored layout, with ``bucket`` derived from ``key``)
+    into ``layer.table``.
 
     ``combine(stored_rows_of_touched_buckets, batch)`` returns the complete new content of
     the touched buckets. Untouched buckets are neither read nor written. Returns the audit
@@ -47,7 +49,9 @@ def rewrite_buckets(
     stored = spark.read.parquet(location).filter(F.col(bucket).isin(buckets))
     merged = combine(stored, batch).checkpoint(eager=True)
     (
-        merged.write.mode("overwrite")
+        # One task per touched bucket writes that bucket's folder.
+        merged.repartition(warehouse.buckets(layer, table), key)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(bucket)
         .parquet(location)

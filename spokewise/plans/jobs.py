@@ -70,8 +70,7 @@ def _refresh_silver(spark: SparkSession, source_dir: str, table: str) -> DataFra
     warehouse = feed_warehouse(spark, source_dir)
     when = resolve_as_of(spark)
     cleaned = loading.SILVER_JOBS[table](read_feed(spark, source_dir, table), when)
-    stored, partition_by = loading.with_bucket(table, cleaned)
-    status = warehouse.replace(SILVER, table, stored, partition_by)
+    status = loading.store(warehouse, SILVER, table, cleaned)
     if status[2] != "ok":
         raise LoadFailed(f"silver {table} failed") from warehouse.last_error
     return loading.read_layer(warehouse, SILVER, table)

@@ -22,29 +22,41 @@ from spokewise.sources.warehouse import Warehouse
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 
-# Silver tables whose rows are grouped into hash buckets of a key, stored as one folder per
-# bucket, so that a merge rewrites only the buckets its batch touches.
+# Silver tables stored in hash buckets of a key, one folder per bucket, so that a merge
+# rewrites only the buckets its batch touches: table -> (key column, bucket column).
 CUSTOMER_BUCKET = "cst_bucket"
 PRODUCT_BUCKET = "prd_bucket"
-DEFAULT_BUCKETS = 16
+BUCKETED = {
+    schemas.CRM_CUST_INFO: ("cst_id", CUSTOMER_BUCKET),
+    schemas.CRM_PRD_INFO: (cleansing.SOURCE_KEY, PRODUCT_BUCKET),
+}
+
 
+def bucket_count(spark: SparkSession, buckets: int | None = None) -> int:
+    """Buckets for a new table: the argument, else the session's shuffle parallelism (which
+    a large cluster raises with the data, keeping each bucket a task-sized piece)."""
+    return buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-def customer_bucket(buckets: int = DEFAULT_BUCKETS):
-    return F.pmod(F.xxhash64("cst_id"), F.lit(buckets)).cast("int")
 
+def key_bucket(key: str, buckets: int):
+    """Bucket of a key: the same Murmur3 hash and modulus Spark's hash partitioning uses, so
+    ``repartition(buckets, key)`` puts exactly one bucket in each task."""
+    return F.pmod(F.hash(key), F.lit(buckets))
 
-def product_bucket(buckets: int = DEFAULT_BUCKETS):
-    # All versions of one raw product key land in one bucket.
-    return F.pmod(F.xxhash64(cleansing.SOURCE_KEY), F.lit(buckets)).cast("int")
 
+def bucketed(table: str, df: DataFrame, buckets: int) -> tuple[DataFrame, list[str] | None]:
+    """The rows to store for a table and the columns its folders are partitioned by."""
+    if table not in BUCKETED:
+        return df, None
+    key, column = BUCKETED[table]
+    return df.repartition(buckets, key).withColumn(column, key_bucket(key, buckets)), [column]
 
-def with_bucket(table: str, df: DataFrame, buckets: int = DEFAULT_BUCKETS) -> tuple[DataFrame, list[str] | None]:
-    """The rows to store for a silver table and the columns they are partitioned by."""
-    if table == schemas.CRM_CUST_INFO:
-        return df.withColumn(CUSTOMER_BUCKET, customer_bucket(buckets)), [CUSTOMER_BUCKET]
-    if table == schemas.CRM_PRD_INFO:
-        return df.withColumn(PRODUCT_BUCKET, product_bucket(buckets)), [PRODUCT_BUCKET]
-    return df, None
+
+def store(warehouse: Warehouse, layer: str, table: str, df: DataFrame, buckets: int | None = None) -> tuple:
+    """Full refresh of one table in its stored layout."""
+    count = bucket_count(warehouse.spark, buckets)
+    rows, partition_by = bucketed(table, df, count)
+    return warehouse.replace(layer, table, rows, partition_by, count if partition_by else None)
 
 
 def read_layer(warehouse: Warehouse, layer: str, table: str) -> DataFrame:
@@ -61,9 +73,10 @@ def load_bronze(warehouse: Warehouse, feed_dir: str, multi_line: bool = True) ->
     table keeps its previous rows.
     """
     rows = []
-    for feed in schemas.FEEDS:
-        df = read_csv_feed(warehouse.spark, feed_path(feed_dir, feed), schemas.BRONZE_DDL[feed], multi_line)
-        rows.append(warehouse.replace(BRONZE, feed, df))
+    with warehouse.publishing():
+        for feed in schemas.FEEDS:
+            df = read_csv_feed(warehouse.spark, feed_path(feed_dir, feed), schemas.BRONZE_DDL[feed], multi_line)
+            rows.append(warehouse.replace(BRONZE, feed, df))
     warehouse.register(BRONZE)
     return warehouse.audit(rows)
 
@@ -83,7 +96,7 @@ def load_silver(
     warehouse: Warehouse,
     as_of: dt.datetime,
     bronze: dict[str, DataFrame] | None = None,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Rebuild the six silver tables, every row stamped with the one load instant ``as_of``.
 
@@ -92,14 +105,14 @@ def load_silver(
     date) keeps its previous rows; the run itself does not fail.
     """
     rows = []
-    for table, job in SILVER_JOBS.items():
-        try:
-            source = bronze[table] if bronze is not None else read_layer(warehouse, BRONZE, table)
-        except KeyError:
-            rows.append((SILVER, table, "failed", warehouse.row_count(SILVER, table)))
-            continue
-        stored, partition_by = with_bucket(table, job(source, as_of), buckets)
-        rows.append(warehouse.replace(SILVER, table, stored, partition_by))
+    with warehouse.publishing():
+        for table, job in SILVER_JOBS.items():
+            try:
+                source = bronze[table] if bronze is not None else read_layer(warehouse, BRONZE, table)
+            except KeyError:
+                rows.append((SILVER, table, "failed", warehouse.row_count(SILVER, table)))
+                continue
+            rows.append(store(warehouse, SILVER, table, job(source, as_of), buckets))
     return warehouse.audit(rows)
 
 
@@ -137,15 +150,16 @@ def publish_gold(warehouse: Warehouse, as_of: dt.datetime, with_report: bool = T
     def silver(table: str) -> DataFrame:
         return read_layer(warehouse, SILVER, table)
 
-    attempt(schemas.DIM_CUSTOMERS, lambda: dim_customers(
-        silver(schemas.CRM_CUST_INFO), silver(schemas.ERP_CUST_AZ12), silver(schemas.ERP_LOC_A101)))
-    attempt(schemas.DIM_PRODUCT, lambda: dim_product(silver(schemas.CRM_PRD_INFO), silver(schemas.ERP_PX_CAT_G1V2)))
-    attempt(schemas.FACT_SALES, lambda: fact_sales(
-        silver(schemas.CRM_SALES_DETAILS),
-        warehouse.read(GOLD, schemas.DIM_PRODUCT),
-        warehouse.read(GOLD, schemas.DIM_CUSTOMERS)))
-    if with_report:
-        attempt(schemas.CUSTOMER_REPORT, lambda: customer_report(read_star(warehouse), as_of))
+    with warehouse.publishing():
+        attempt(schemas.DIM_CUSTOMERS, lambda: dim_customers(
+            silver(schemas.CRM_CUST_INFO), silver(schemas.ERP_CUST_AZ12), silver(schemas.ERP_LOC_A101)))
+        attempt(schemas.DIM_PRODUCT, lambda: dim_product(silver(schemas.CRM_PRD_INFO), silver(schemas.ERP_PX_CAT_G1V2)))
+        attempt(schemas.FACT_SALES, lambda: fact_sales(
+            silver(schemas.CRM_SALES_DETAILS),
+            warehouse.read(GOLD, schemas.DIM_PRODUCT),
+            warehouse.read(GOLD, schemas.DIM_CUSTOMERS)))
+        if with_report:
+            attempt(schemas.CUSTOMER_REPORT, lambda: customer_report(read_star(warehouse), as_of))
     if register:
         warehouse.register(GOLD)
     return warehouse.audit(rows)

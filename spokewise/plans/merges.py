@@ -12,22 +12,19 @@ from spokewise.functions.dates import instant
 from spokewise.operators.dedup import latest_per_key, newest_first
 from spokewise.operators.merge import rewrite_buckets
 from spokewise.plans import cleansing
-from spokewise.plans.loading import (
-    CUSTOMER_BUCKET, DEFAULT_BUCKETS, PRODUCT_BUCKET, SILVER, customer_bucket, product_bucket, read_layer,
-)
+from spokewise.plans.loading import CUSTOMER_BUCKET, PRODUCT_BUCKET, SILVER, key_bucket, read_layer, store
 from spokewise.sources import schemas
 from spokewise.sources.warehouse import Warehouse
 
 CUSTOMERS, PRODUCTS = schemas.CRM_CUST_INFO, schemas.CRM_PRD_INFO
 
 
-def load_customers(warehouse: Warehouse, crm_cust_info: DataFrame, as_of: dt.datetime, buckets: int = DEFAULT_BUCKETS) -> tuple:
+def load_customers(warehouse: Warehouse, crm_cust_info: DataFrame, as_of: dt.datetime, buckets: int | None = None) -> tuple:
     """Full load of the silver customer table from a batch of raw CRM records."""
-    rows = cleansing.clean_customers(crm_cust_info, as_of).withColumn(CUSTOMER_BUCKET, customer_bucket(buckets))
-    return warehouse.replace(SILVER, CUSTOMERS, rows, [CUSTOMER_BUCKET])
+    return store(warehouse, SILVER, CUSTOMERS, cleansing.clean_customers(crm_cust_info, as_of), buckets)
 
 
-def upsert_customers(warehouse: Warehouse, crm_cust_info: DataFrame, as_of: dt.datetime, buckets: int = DEFAULT_BUCKETS) -> tuple:
+def upsert_customers(warehouse: Warehouse, crm_cust_info: DataFrame, as_of: dt.datetime) -> tuple:
     """Merge a batch of raw CRM customer records into the stored silver customer table.
 
     New ids are inserted; for a known id the stored record is replaced when a batch record
@@ -35,10 +32,11 @@ def upsert_customers(warehouse: Warehouse, crm_cust_info: DataFrame, as_of: dt.d
     buckets of the batch's ids are rewritten. Rerunning the same batch changes nothing,
     since the stored winner competes with the batch again and wins again.
     """
+    buckets = warehouse.buckets(SILVER, CUSTOMERS)
     batch = (
         cleansing.standardise_customers(crm_cust_info)
         .select("*", instant(as_of).alias(cleansing.STAMP))
-        .withColumn(CUSTOMER_BUCKET, customer_bucket(buckets))
+        .withColumn(CUSTOMER_BUCKET, key_bucket("cst_id", buckets))
     )
 
     def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -46,21 +44,20 @@ def upsert_customers(warehouse: Warehouse, crm_cust_info: DataFrame, as_of: dt.d
         ranking = newest_first("cst_create_date")
         winners = latest_per_key(candidates.drop(cleansing.STAMP), ["cst_id"], ranking)
         stamped = winners.select("*", instant(as_of).alias(cleansing.STAMP))
-        return stamped.withColumn(CUSTOMER_BUCKET, customer_bucket(buckets))
+        return stamped.withColumn(CUSTOMER_BUCKET, key_bucket("cst_id", buckets))
 
-    return rewrite_buckets(warehouse, SILVER, CUSTOMERS, CUSTOMER_BUCKET, batch, combine)
+    return rewrite_buckets(warehouse, SILVER, CUSTOMERS, "cst_id", CUSTOMER_BUCKET, batch, combine)
 
 
-def load_products(warehouse: Warehouse, crm_prd_info: DataFrame, as_of: dt.datetime, buckets: int = DEFAULT_BUCKETS) -> tuple:
+def load_products(warehouse: Warehouse, crm_prd_info: DataFrame, as_of: dt.datetime, buckets: int | None = None) -> tuple:
     """Full load of the silver product table from a batch of raw product versions."""
-    rows = cleansing.clean_products(crm_prd_info, as_of).withColumn(PRODUCT_BUCKET, product_bucket(buckets))
-    return warehouse.replace(SILVER, PRODUCTS, rows, [PRODUCT_BUCKET])
+    return store(warehouse, SILVER, PRODUCTS, cleansing.clean_products(crm_prd_info, as_of), buckets)
 
 
 _VERSION = ("prd_id", "cat_id", "prd_key", "prd_nm", "prd_cost", "prd_line", "prd_start_dt", cleansing.SOURCE_KEY)
 
 
-def merge_product_versions(warehouse: Warehouse, crm_prd_info: DataFrame, as_of: dt.datetime, buckets: int = DEFAULT_BUCKETS) -> tuple:
+def merge_product_versions(warehouse: Warehouse, crm_prd_info: DataFrame, as_of: dt.datetime) -> tuple:
     """Merge newly arrived raw product versions into the stored silver product history.
 
     A version already stored is not added again: per distinct version the merged table
@@ -68,7 +65,9 @@ def merge_product_versions(warehouse: Warehouse, crm_prd_info: DataFrame, as_of:
     a batch adds nothing while repeats inside one batch are kept. End dates of every raw
     key in the touched buckets are recomputed over the merged history.
     """
-    batch = cleansing.clean_products(crm_prd_info, as_of).withColumn(PRODUCT_BUCKET, product_bucket(buckets))
+    buckets = warehouse.buckets(SILVER, PRODUCTS)
+    source = cleansing.SOURCE_KEY
+    batch = cleansing.clean_products(crm_prd_info, as_of).withColumn(PRODUCT_BUCKET, key_bucket(source, buckets))
 
     def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         tagged = stored.select(*_VERSION, F.lit(1).alias("_s"), F.lit(0).alias("_b")).unionByName(
@@ -85,9 +84,9 @@ def merge_product_versions(warehouse: Warehouse, crm_prd_info: DataFrame, as_of:
             end.alias("prd_end_dt"),
             instant(as_of).alias(cleansing.STAMP),
             cleansing.SOURCE_KEY,
-        ).withColumn(PRODUCT_BUCKET, product_bucket(buckets))
+        ).withColumn(PRODUCT_BUCKET, key_bucket(source, buckets))
 
-    return rewrite_buckets(warehouse, SILVER, PRODUCTS, PRODUCT_BUCKET, batch, combine)
+    return rewrite_buckets(warehouse, SILVER, PRODUCTS, source, PRODUCT_BUCKET, batch, combine)
 
 
 def silver_customers_table(warehouse: Warehouse) -> DataFrame:

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from spokewise.sources.schemas import AUDIT_DDL
 
-LOG_DDL = "layer string, table_name string, location string, row_count bigint, published_at bigint"
+LOG_DDL = "layer string, table_name string, location string, row_count bigint, published_at bigint, buckets int"
 
 
 @dataclass(frozen=True)
@@ -33,6 +34,7 @@ class Published:
     location: str
     row_count: int
     published_at: int
+    buckets: int | None = None
 
 
 class Warehouse:
@@ -43,6 +45,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self._current: dict[tuple[str, str], Published] = {}
         self.last_error: Exception | None = None
+        self._pending: list[tuple] | None = None
         self._load_log()
 
     # -- publish log -------------------------------------------------------------
@@ -56,16 +59,41 @@ class Warehouse:
         self.spark.createDataFrame([], LOG_DDL).coalesce(1).write.mode("append").json(self._log_dir)
         log = self.spark.read.schema(LOG_DDL).json(self._log_dir)
         latest = log.groupBy("layer", "table_name").agg(
-            F.max(F.struct("published_at", "location", "row_count")).alias("last")
+            F.max(F.struct("published_at", "location", "row_count", "buckets")).alias("last")
         )
         rows = latest.select("layer", "table_name", "last.*").collect()  # one row per table
         for r in rows:
-            self._current[(r.layer, r.table_name)] = Published(r.location, r.row_count, r.published_at)
+            self._current[(r.layer, r.table_name)] = Published(r.location, r.row_count, r.published_at, r.buckets)
 
     def _append_log(self, layer: str, name: str, entry: Published) -> None:
-        row = [(layer, name, entry.location, entry.row_count, entry.published_at)]
-        self.spark.createDataFrame(row, LOG_DDL).coalesce(1).write.mode("append").json(self._log_dir)
+        row = (layer, name, entry.location, entry.row_count, entry.published_at, entry.buckets)
         self._current[(layer, name)] = entry
+        if self._pending is not None:
+            self._pending.append(row)
+        else:
+            self._write_log([row])
+
+    def _write_log(self, rows: list[tuple]) -> None:
+        if rows:
+            self.spark.createDataFrame(rows, LOG_DDL).coalesce(1).write.mode("append").json(self._log_dir)
+
+    @contextmanager
+    def publishing(self):
+        """Group the publications of one load step into a single log append at the end.
+
+        Inside the block, published tables are visible to this process at once; other
+        sessions see them when the block ends. Tables published before a failure inside
+        the block are still logged on the way out.
+        """
+        if self._pending is not None:
+            yield self
+            return
+        self._pending = []
+        try:
+            yield self
+        finally:
+            rows, self._pending = self._pending, None
+            self._write_log(rows)
 
     # -- reading -----------------------------------------------------------------
     def has(self, layer: str, name: str) -> bool:
@@ -81,6 +109,11 @@ class Warehouse:
         entry = self._current.get((layer, name))
         return entry.row_count if entry else 0
 
+    def buckets(self, layer: str, name: str) -> int | None:
+        """Number of key buckets the table is stored in (None when not bucketed)."""
+        entry = self._current.get((layer, name))
+        return entry.buckets if entry else None
+
     def read(self, layer: str, name: str, columns: list[str] | None = None) -> DataFrame:
         df = self.spark.read.parquet(self.location(layer, name))
         return df.select(*columns) if columns else df
@@ -92,9 +125,13 @@ class Warehouse:
     def new_location(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
-    def replace(self, layer: str, name: str, df: DataFrame, partition_by: list[str] | None = None) -> tuple:
+    def replace(
+        self, layer: str, name: str, df: DataFrame, partition_by: list[str] | None = None, buckets: int | None = None
+    ) -> tuple:
         """Full refresh of ``layer.name`` with the rows of ``df``.
 
+        ``partition_by`` stores the rows in one folder per value of those columns;
+        ``buckets`` records how many key buckets such a layout has, for later merges.
         Returns the audit row ``(layer, table_name, status, row_count)``: 'ok' and the new
         count, or 'failed' and the count of the rows still published.
         """
@@ -109,12 +146,12 @@ class Warehouse:
         except Exception as error:  # the previous version stays published
             self.last_error = error
             return (layer, name, "failed", self.row_count(layer, name))
-        self._append_log(layer, name, Published(location, rows, time.time_ns()))
+        self._append_log(layer, name, Published(location, rows, time.time_ns(), buckets))
         return (layer, name, "ok", rows)
 
     def republish(self, layer: str, name: str, location: str, row_count: int) -> None:
         """Publish an already written folder (for example one updated in place by a merge)."""
-        self._append_log(layer, name, Published(location, row_count, time.time_ns()))
+        self._append_log(layer, name, Published(location, row_count, time.time_ns(), self.buckets(layer, name)))
 
     # -- catalog -----------------------------------------------------------------
     def register(self, layer: str | None = None) -> None:
