@@ -13,19 +13,21 @@ def int_to_date(raw: Column, strict: bool = True) -> Column:
     """A ``YYYYMMDD`` integer as a date.
 
     NULL, 0 and values whose decimal text is not 8 characters long give NULL. An 8-digit
-    value that is not a calendar day fails the job when ``strict`` (ANSI ``make_date``
-    raises), otherwise it gives NULL. The parts are taken arithmetically, which is much
-    cheaper than formatting each value as text and parsing it back.
+    value that is not a calendar day fails the job when ``strict`` (whatever the session's
+    ANSI setting), otherwise it gives NULL. The parts are taken arithmetically, which is
+    much cheaper than formatting each value as text and parsing it back.
     """
     eight_chars = raw.between(10_000_000, 99_999_999) | raw.between(-9_999_999, -1_000_000)
     year = F.call_function("div", raw, F.lit(10_000))
     month = F.call_function("div", raw, F.lit(100)) % 100
     day = raw % 100
-    if strict:
-        return F.when(eight_chars, F.make_date(year, month, day))
-    month_ok = eight_chars & month.between(1, 12) & (day >= 1)
+    month_ok = month.between(1, 12) & (day >= 1)
     days_in_month = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
-    return F.when(month_ok, F.when(day <= days_in_month, F.make_date(year, month, day)))
+    valid = F.when(month_ok, day <= days_in_month).otherwise(False)
+    if strict:
+        bad = F.raise_error(F.concat(F.lit("impossible YYYYMMDD date: "), raw.cast("string")))
+        return F.when(eight_chars, F.when(valid, F.make_date(year, month, day)).otherwise(bad))
+    return F.when(eight_chars & valid, F.make_date(year, month, day))
 
 
 def _ordered_months(earlier: Column, later: Column) -> Column:
