@@ -52,9 +52,22 @@ def bucketed(table: str, df: DataFrame, buckets: int) -> tuple[DataFrame, list[s
     return df.repartition(buckets, key).withColumn(column, key_bucket(key, buckets)), [column]
 
 
+# Tables stored clustered by a date: range-partitioned on it (with a random tie-breaker so a
+# single hot day is still spread over several files). Files then carry narrow min/max
+# statistics for date filters, and every reader gets one task per file.
+CLUSTERED = {schemas.CRM_SALES_DETAILS: "sls_order_dt"}
+
+
+def clustered(df: DataFrame, column: str, partitions: int, seed: int = 29) -> DataFrame:
+    order = [F.col(column).asc_nulls_last(), F.col("_cluster_tie")]
+    return df.withColumn("_cluster_tie", F.rand(seed)).repartitionByRange(partitions, *order).drop("_cluster_tie")
+
+
 def store(warehouse: Warehouse, layer: str, table: str, df: DataFrame, buckets: int | None = None) -> tuple:
     """Full refresh of one table in its stored layout."""
     count = bucket_count(warehouse.spark, buckets)
+    if table in CLUSTERED:
+        df = clustered(df, CLUSTERED[table], count)
     rows, partition_by = bucketed(table, df, count)
     return warehouse.replace(layer, table, rows, partition_by, count if partition_by else None)
 
