@@ -67,9 +67,7 @@ def order_year(col: str = "order_date") -> Column:
 # -- trends --------------------------------------------------------------------------------
 def yearly_totals(star: Star) -> DataFrame:
     return dated(star.sales).groupBy(order_year()).agg(
-        F.sum("sales_amount").alias("total"),
-        F.sum(F.col("sales_amount").cast("long")).alias("amount_sum"),
-        F.count("sales_amount").alias("amount_count"),
+        F.sum("sales_amount").alias("total"), F.count("sales_amount").alias("amount_count")
     )
 
 
@@ -83,7 +81,7 @@ def cumulative_sales(star: Star) -> DataFrame:
     rounded half away from zero to 2 places), by year."""
     yearly = yearly_totals(star).select(
         "order_year", "total",
-        ratio_rounded(F.col("amount_sum"), F.col("amount_count"), 2).alias("year_mean"),
+        ratio_rounded(F.col("total"), F.col("amount_count"), 2).alias("year_mean"),
     )
     # One row per year: this window is small whatever the size of the fact.
     upto = Window.orderBy("order_year").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -288,3 +286,68 @@ def customer_report_summary(report: DataFrame) -> DataFrame:
         F.count("customer_key").alias("customers"),
         F.sum("total_sales_amount").alias("total_sales"),
     )
+
+
+# -- product report and fulfilment ------------------------------------------------------------
+# Product segments by revenue over dated sales: at least the first bound 'High-Performer',
+# at least the second 'Mid-Range', otherwise (NULL too) 'Low-Performer'.
+PRODUCT_SEGMENTS = ((50_000, "High-Performer"), (10_000, "Mid-Range"))
+PRODUCT_SEGMENT_LOW = "Low-Performer"
+
+PRODUCT_REPORT_COLUMNS = (
+    "product_key", "product_number", "product_name", "category", "sub_category", "cost",
+    "product_segment", "total_orders", "total_customers", "total_sales_amount", "total_quantity",
+    "last_sale", "recency_months", "lifespan_months", "avg_order_revenue", "avg_monthly_revenue",
+)
+
+
+def product_report(star: Star, as_of: dt.datetime) -> DataFrame:
+    """One row per product dimension row with dated sales, plus one row (NULL key) for dated
+    lines whose product is unknown: distinct orders and customers, revenue, units, last
+    sale, months since it, months between first and last sale, a revenue segment, revenue
+    per order (truncated) and per month of lifespan (rounded half away to 2 places).
+
+    The fact is aggregated per product key before the (small) product dimension is joined.
+    """
+    per_key = dated(star.sales).groupBy("product_key").agg(
+        F.count_distinct("order_number").alias("total_orders"),
+        F.count_distinct("customer_id").alias("total_customers"),
+        F.sum("sales_amount").alias("total_sales_amount"),
+        F.sum("quantity").alias("total_quantity"),
+        F.min("order_date").alias("first_sale"),
+        F.max("order_date").alias("last_sale"),
+    )
+    joined = with_product(per_key, star.products, "product_number", "product_name", "category", "sub_category", "cost")
+    sales = F.col("total_sales_amount")
+    lifespan = dates.completed_months(F.col("first_sale"), F.col("last_sale")).cast("int")
+    segment_expr = None
+    for lower, label in PRODUCT_SEGMENTS:
+        segment_expr = F.when(sales >= lower, label) if segment_expr is None else segment_expr.when(sales >= lower, label)
+    report = joined.select(
+        "*",
+        segment_expr.otherwise(PRODUCT_SEGMENT_LOW).alias("product_segment"),
+        dates.completed_months(F.col("last_sale"), dates.day_of(as_of)).cast("int").alias("recency_months"),
+        lifespan.alias("lifespan_months"),
+        F.when(F.col("total_orders") == 0, F.lit(0).cast("bigint"))
+        .otherwise(trunc_div(sales, F.col("total_orders"))).cast("bigint").alias("avg_order_revenue"),
+        F.when(lifespan == 0, sales.cast("decimal(38,2)"))
+        .otherwise(ratio_rounded(sales, lifespan, 2)).cast("decimal(38,2)").alias("avg_monthly_revenue"),
+    )
+    return report.select(*PRODUCT_REPORT_COLUMNS)
+
+
+def shipping_lead_times(sales: DataFrame) -> DataFrame:
+    """Per order year of the repaired sales lines (each line once, undated lines left
+    out): lines, lines with a ship date, mean and longest days from order to shipment
+    (mean rounded half away to 2 places) and lines shipped after their due date."""
+    lead = F.datediff("sls_ship_dt", "sls_order_dt")
+    lines = sales.filter(F.col("sls_order_dt").isNotNull()).select(
+        order_year("sls_order_dt"), lead.alias("lead_days"), (F.col("sls_ship_dt") > F.col("sls_due_dt")).alias("late")
+    )
+    return lines.groupBy("order_year").agg(
+        F.count(F.lit(1)).alias("order_lines"),
+        F.count("lead_days").alias("shipped_lines"),
+        ratio_rounded(F.sum("lead_days"), F.count("lead_days"), 2).alias("avg_ship_days"),
+        F.max("lead_days").alias("max_ship_days"),
+        F.count_if(F.col("late")).alias("late_lines"),
+    )

@@ -347,3 +347,14 @@ def gap_free_surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     first = ["sls_order_dt", "sls_ord_num"]
     order = [F.col(c).asc_nulls_last() for c in first + [c for c in sales.columns if c not in first]]
     return with_gap_free_key(sales, order, "line_key")
+
+
+# -- further reports ---------------------------------------------------------------------------
+def product_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-product report over dated sales (orders, customers, revenue, recency, segment)."""
+    return analysis.product_report(feed_star(spark, source_dir), resolve_as_of(spark))
+
+
+def shipping_lead_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days from order to shipment and late shipments per order year."""
+    return analysis.shipping_lead_times(_silver(spark, source_dir, schemas.CRM_SALES_DETAILS))

@@ -1,0 +1,26 @@
+, per_product AS (
+    SELECT f.product_key,
+           count(DISTINCT f.order_number) AS total_orders,
+           count(DISTINCT f.customer_id) AS total_customers,
+           CAST(sum(f.sales_amount) AS BIGINT) AS total_sales_amount,
+           CAST(sum(f.quantity) AS BIGINT) AS total_quantity,
+           max(f.order_date) AS last_sale,
+           CAST(date_part('year', age(max(f.order_date), min(f.order_date))) * 12
+                + date_part('month', age(max(f.order_date), min(f.order_date))) AS INTEGER) AS lifespan_months
+    FROM fact_sales f
+    WHERE f.order_date IS NOT NULL
+    GROUP BY f.product_key)
+SELECT pp.product_key, p.product_number, p.product_name, p.category, p.sub_category, p.cost,
+       CASE WHEN pp.total_sales_amount >= 50000 THEN 'High-Performer'
+            WHEN pp.total_sales_amount >= 10000 THEN 'Mid-Range'
+            ELSE 'Low-Performer' END AS product_segment,
+       pp.total_orders, pp.total_customers, pp.total_sales_amount, pp.total_quantity, pp.last_sale,
+       CAST(date_part('year', age(TIMESTAMP '2025-07-01 00:00:00', CAST(pp.last_sale AS TIMESTAMP))) * 12
+            + date_part('month', age(TIMESTAMP '2025-07-01 00:00:00', CAST(pp.last_sale AS TIMESTAMP))) AS INTEGER) AS recency_months,
+       pp.lifespan_months,
+       CAST(CASE WHEN pp.total_orders = 0 THEN 0 ELSE trunc(pp.total_sales_amount / pp.total_orders) END AS BIGINT) AS avg_order_revenue,
+       CASE WHEN pp.lifespan_months = 0 THEN CAST(pp.total_sales_amount AS DECIMAL(38,2))
+            ELSE CAST(sign(pp.total_sales_amount) * ((abs(CAST(pp.total_sales_amount AS HUGEINT)) * 200 + pp.lifespan_months)
+                      // (2 * pp.lifespan_months)) / 100 AS DECIMAL(38,2)) END AS avg_monthly_revenue
+FROM per_product pp
+LEFT JOIN dim_product p ON pp.product_key = p.product_key

@@ -1,0 +1,15 @@
+, lines AS (
+    SELECT CAST(year(sls_order_dt) AS INTEGER) AS order_year,
+           CAST(sls_ship_dt - sls_order_dt AS INTEGER) AS lead_days,
+           sls_ship_dt > sls_due_dt AS late
+    FROM silver_sales
+    WHERE sls_order_dt IS NOT NULL)
+SELECT order_year,
+       count(*) AS order_lines,
+       count(lead_days) AS shipped_lines,
+       CAST(sign(sum(lead_days)) * ((abs(CAST(sum(lead_days) AS HUGEINT)) * 200 + count(lead_days))
+            // (2 * count(lead_days))) / 100 AS DECIMAL(38,2)) AS avg_ship_days,
+       max(lead_days) AS max_ship_days,
+       count(*) FILTER (WHERE late) AS late_lines
+FROM lines
+GROUP BY order_year
