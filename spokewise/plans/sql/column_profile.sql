@@ -1,0 +1,37 @@
+SELECT column_name, CAST(position AS INTEGER) AS position, data_type, null_count, distinct_count FROM (
+SELECT 'sls_ord_num' AS column_name, 1 AS position, 'string' AS data_type,
+       count(*) - count(sls_ord_num) AS null_count, count(DISTINCT sls_ord_num) AS distinct_count
+FROM crm_sales_details
+UNION ALL
+SELECT 'sls_prd_key' AS column_name, 2 AS position, 'string' AS data_type,
+       count(*) - count(sls_prd_key) AS null_count, count(DISTINCT sls_prd_key) AS distinct_count
+FROM crm_sales_details
+UNION ALL
+SELECT 'sls_cust_id' AS column_name, 3 AS position, 'bigint' AS data_type,
+       count(*) - count(sls_cust_id) AS null_count, count(DISTINCT sls_cust_id) AS distinct_count
+FROM crm_sales_details
+UNION ALL
+SELECT 'sls_order_dt' AS column_name, 4 AS position, 'int' AS data_type,
+       count(*) - count(sls_order_dt) AS null_count, count(DISTINCT sls_order_dt) AS distinct_count
+FROM crm_sales_details
+UNION ALL
+SELECT 'sls_ship_dt' AS column_name, 5 AS position, 'int' AS data_type,
+       count(*) - count(sls_ship_dt) AS null_count, count(DISTINCT sls_ship_dt) AS distinct_count
+FROM crm_sales_details
+UNION ALL
+SELECT 'sls_due_dt' AS column_name, 6 AS position, 'int' AS data_type,
+       count(*) - count(sls_due_dt) AS null_count, count(DISTINCT sls_due_dt) AS distinct_count
+FROM crm_sales_details
+UNION ALL
+SELECT 'sls_sales' AS column_name, 7 AS position, 'int' AS data_type,
+       count(*) - count(sls_sales) AS null_count, count(DISTINCT sls_sales) AS distinct_count
+FROM crm_sales_details
+UNION ALL
+SELECT 'sls_quantity' AS column_name, 8 AS position, 'int' AS data_type,
+       count(*) - count(sls_quantity) AS null_count, count(DISTINCT sls_quantity) AS distinct_count
+FROM crm_sales_details
+UNION ALL
+SELECT 'sls_price' AS column_name, 9 AS position, 'int' AS data_type,
+       count(*) - count(sls_price) AS null_count, count(DISTINCT sls_price) AS distinct_count
+FROM crm_sales_details
+) profile

@@ -1,0 +1,8 @@
+, copies AS (
+    SELECT cst_id, count(*) AS n
+    FROM crm_cust_info
+    GROUP BY cst_id, cst_key, cst_firstname, cst_lastname, cst_marital_status, cst_gndr, cst_create_date)
+SELECT cst_id, CAST(sum(n) AS BIGINT) AS record_count, count(*) AS distinct_records
+FROM copies
+GROUP BY cst_id
+HAVING sum(n) > 1

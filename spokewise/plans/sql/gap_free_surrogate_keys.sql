@@ -1,0 +1,6 @@
+SELECT CAST(row_number() OVER (
+           ORDER BY sls_order_dt ASC NULLS LAST, sls_ord_num ASC NULLS LAST, sls_prd_key ASC NULLS LAST,
+                    sls_cust_id ASC NULLS LAST, sls_ship_dt ASC NULLS LAST, sls_due_dt ASC NULLS LAST,
+                    sls_sales ASC NULLS LAST, sls_quantity ASC NULLS LAST, sls_price ASC NULLS LAST) AS BIGINT) AS line_key,
+       sls_ord_num, sls_prd_key, sls_cust_id, sls_order_dt, sls_ship_dt, sls_due_dt, sls_sales, sls_quantity, sls_price
+FROM crm_sales_details

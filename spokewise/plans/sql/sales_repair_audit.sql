@@ -1,0 +1,24 @@
+, audited AS (
+    SELECT r.sls_order_dt AS raw_order, r.sls_ship_dt AS raw_ship, r.sls_due_dt AS raw_due,
+           r.sls_sales AS raw_sales, r.sls_quantity AS raw_quantity, r.sls_price AS raw_price,
+           CASE WHEN r.sls_order_dt = 0 OR length(CAST(r.sls_order_dt AS VARCHAR)) <> 8 THEN NULL
+                ELSE CAST(strptime(CAST(r.sls_order_dt AS VARCHAR), '%Y%m%d') AS DATE) END AS new_order,
+           CASE WHEN r.sls_ship_dt = 0 OR length(CAST(r.sls_ship_dt AS VARCHAR)) <> 8 THEN NULL
+                ELSE CAST(strptime(CAST(r.sls_ship_dt AS VARCHAR), '%Y%m%d') AS DATE) END AS new_ship,
+           CASE WHEN r.sls_due_dt = 0 OR length(CAST(r.sls_due_dt AS VARCHAR)) <> 8 THEN NULL
+                ELSE CAST(strptime(CAST(r.sls_due_dt AS VARCHAR), '%Y%m%d') AS DATE) END AS new_due,
+           CASE WHEN r.sls_sales IS NULL OR r.sls_sales <= 0 OR r.sls_sales <> r.sls_quantity * r.sls_price
+                THEN r.sls_quantity * abs(r.sls_price) ELSE r.sls_sales END AS new_sales,
+           CASE WHEN r.sls_quantity IS NULL OR r.sls_quantity <= 0
+                THEN CASE WHEN r.sls_price <> 0 THEN CAST(trunc(r.sls_sales / r.sls_price) AS INTEGER) END
+                ELSE r.sls_quantity END AS new_quantity,
+           CASE WHEN r.sls_price IS NULL OR r.sls_price <= 0
+                THEN CASE WHEN r.sls_quantity <> 0 THEN CAST(trunc(r.sls_sales / r.sls_quantity) AS INTEGER) END
+                ELSE r.sls_price END AS new_price
+    FROM crm_sales_details r)
+SELECT 'order_date' AS rule, count(*) FILTER (WHERE raw_order IS NOT NULL AND new_order IS NULL) AS line_count FROM audited
+UNION ALL SELECT 'ship_date', count(*) FILTER (WHERE raw_ship IS NOT NULL AND new_ship IS NULL) FROM audited
+UNION ALL SELECT 'due_date', count(*) FILTER (WHERE raw_due IS NOT NULL AND new_due IS NULL) FROM audited
+UNION ALL SELECT 'amount', count(*) FILTER (WHERE raw_sales IS DISTINCT FROM new_sales) FROM audited
+UNION ALL SELECT 'quantity', count(*) FILTER (WHERE raw_quantity IS DISTINCT FROM new_quantity) FROM audited
+UNION ALL SELECT 'price', count(*) FILTER (WHERE raw_price IS DISTINCT FROM new_price) FROM audited

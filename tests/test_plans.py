@@ -36,4 +36,5 @@ def test_filters_and_columns_pushed_to_scan(spark, sf001):
 
 def test_top_n_per_country_limits_before_the_shuffle(spark, sf001):
     plan = physical(jobs.top_customers_per_country(spark, sf001))
-    assert "WindowGroupLimit" in plan
+    partial = plan.index("row_number(), 3, Partial")
+    assert "Exchange hashpartitioning(country" in plan[:partial]  # the limit runs below the shuffle
