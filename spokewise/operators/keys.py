@@ -33,17 +33,19 @@ def with_gap_free_key(
 
     ``order`` holds sort expressions such as ``F.col("a").asc_nulls_last()``. Rows tied on
     the whole order take consecutive keys in an arbitrary order. ``partitions`` sets the
-    parallelism of the numbering (default: ``spark.sql.shuffle.partitions``); the offset
-    table broadcast back has at most that many rows.
+    parallelism of the numbering (default: ``spark.sql.shuffle.partitions``, coalesced
+    adaptively); the offset table broadcast back has at most that many rows.
     """
     spark = df.sparkSession
     shared_dir(spark)  # checkpoints go to the session's shared folder
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     columns = df.columns
     full_order = [*order, F.col(_TIE).asc()]
+    with_tie = df.withColumn(_TIE, F.rand(seed))
+    # Without an explicit count adaptive execution may coalesce neighbouring ranges, which
+    # keeps partitions (and so the ordering) contiguous.
+    ranged = with_tie.repartitionByRange(partitions, *full_order) if partitions else with_tie.repartitionByRange(*full_order)
     tagged = (
-        df.withColumn(_TIE, F.rand(seed))
-        .repartitionByRange(n, *full_order)
+        ranged
         .sortWithinPartitions(*full_order)
         .withColumn(_PART, F.spark_partition_id())
         # Within one partition the generated id is (partition << 33) + row index.

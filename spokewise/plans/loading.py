@@ -40,16 +40,26 @@ def bucket_count(spark: SparkSession, buckets: int | None = None) -> int:
 
 def key_bucket(key: str, buckets: int):
     """Bucket of a key: the same Murmur3 hash and modulus Spark's hash partitioning uses, so
-    ``repartition(buckets, key)`` puts exactly one bucket in each task."""
+    a hash repartitioning on the key into ``buckets`` partitions gives each bucket to exactly
+    one task (adaptive execution may hand one task several neighbouring buckets)."""
     return F.pmod(F.hash(key), F.lit(buckets))
 
 
+def by_key(df: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Hash-repartition on the key into ``buckets`` partitions. When that is the session's
+    shuffle parallelism the count is left implicit, so adaptive execution may coalesce small
+    partitions (it never coalesces an explicit count)."""
+    if buckets == int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return df.repartition(key)
+    return df.repartition(buckets, key)
+
+
 def bucketed(table: str, df: DataFrame, buckets: int) -> tuple[DataFrame, list[str] | None]:
     """The rows to store for a table and the columns its folders are partitioned by."""
     if table not in BUCKETED:
         return df, None
     key, column = BUCKETED[table]
-    return df.repartition(buckets, key).withColumn(column, key_bucket(key, buckets)), [column]
+    return by_key(df, key, buckets).withColumn(column, key_bucket(key, buckets)), [column]
 
 
 # Tables stored clustered by a date: range-partitioned on it (with a random tie-breaker so a
@@ -58,16 +68,17 @@ def bucketed(table: str, df: DataFrame, buckets: int) -> tuple[DataFrame, list[s
 CLUSTERED = {schemas.CRM_SALES_DETAILS: "sls_order_dt"}
 
 
-def clustered(df: DataFrame, column: str, partitions: int, seed: int = 29) -> DataFrame:
+def clustered(df: DataFrame, column: str, seed: int = 29) -> DataFrame:
+    """Range-partition on ``column`` (session parallelism, coalesced adaptively)."""
     order = [F.col(column).asc_nulls_last(), F.col("_cluster_tie")]
-    return df.withColumn("_cluster_tie", F.rand(seed)).repartitionByRange(partitions, *order).drop("_cluster_tie")
+    return df.withColumn("_cluster_tie", F.rand(seed)).repartitionByRange(*order).drop("_cluster_tie")
 
 
 def store(warehouse: Warehouse, layer: str, table: str, df: DataFrame, buckets: int | None = None) -> tuple:
     """Full refresh of one table in its stored layout."""
     count = bucket_count(warehouse.spark, buckets)
     if table in CLUSTERED:
-        df = clustered(df, CLUSTERED[table], count)
+        df = clustered(df, CLUSTERED[table])
     rows, partition_by = bucketed(table, df, count)
     return warehouse.replace(layer, table, rows, partition_by, count if partition_by else None)
 
