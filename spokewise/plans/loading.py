@@ -9,6 +9,8 @@ still load, and a stopped run can simply be started again. Each step returns aud
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,6 +85,14 @@ def store(warehouse: Warehouse, layer: str, table: str, df: DataFrame, buckets:
     return warehouse.replace(layer, table, rows, partition_by, count if partition_by else None)
 
 
+def concurrently(tasks: dict[str, Callable[[], tuple]], workers: int = 6) -> dict[str, tuple]:
+    """Run independent table loads as concurrent Spark jobs (one driver thread each), so
+    small tables do not leave the cluster idle while a large one loads; results by name."""
+    with ThreadPoolExecutor(max_workers=min(workers, max(len(tasks), 1))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def read_layer(warehouse: Warehouse, layer: str, table: str) -> DataFrame:
     """A stored table with its declared columns only (storage-only columns dropped)."""
     ddl = {BRONZE: schemas.BRONZE_DDL, SILVER: schemas.SILVER_DDL}[layer][table]
@@ -96,13 +106,16 @@ def load_bronze(warehouse: Warehouse, feed_dir: str, multi_line: bool = True) ->
     A feed with a value that does not parse as its column type fails alone and its bronze
     table keeps its previous rows.
     """
-    rows = []
-    with warehouse.publishing():
-        for feed in schemas.FEEDS:
+    def load(feed: str) -> Callable[[], tuple]:
+        def run() -> tuple:
             df = read_csv_feed(warehouse.spark, feed_path(feed_dir, feed), schemas.BRONZE_DDL[feed], multi_line)
-            rows.append(warehouse.replace(BRONZE, feed, df))
+            return warehouse.replace(BRONZE, feed, df)
+        return run
+
+    with warehouse.publishing():
+        results = concurrently({feed: load(feed) for feed in schemas.FEEDS})
     warehouse.register(BRONZE)
-    return warehouse.audit(rows)
+    return warehouse.audit([results[feed] for feed in schemas.FEEDS])
 
 
 # -- silver --------------------------------------------------------------------------------
@@ -128,16 +141,18 @@ def load_silver(
     they are read from the warehouse. A table whose job fails (say an impossible sales
     date) keeps its previous rows; the run itself does not fail.
     """
-    rows = []
-    with warehouse.publishing():
-        for table, job in SILVER_JOBS.items():
+    def load(table: str) -> Callable[[], tuple]:
+        def run() -> tuple:
             try:
                 source = bronze[table] if bronze is not None else read_layer(warehouse, BRONZE, table)
-            except KeyError:
-                rows.append((SILVER, table, "failed", warehouse.row_count(SILVER, table)))
-                continue
-            rows.append(store(warehouse, SILVER, table, job(source, as_of), buckets))
-    return warehouse.audit(rows)
+            except KeyError:  # no bronze table yet
+                return (SILVER, table, "failed", warehouse.row_count(SILVER, table))
+            return store(warehouse, SILVER, table, SILVER_JOBS[table](source, as_of), buckets)
+        return run
+
+    with warehouse.publishing():
+        results = concurrently({table: load(table) for table in SILVER_JOBS})
+    return warehouse.audit([results[table] for table in SILVER_JOBS])
 
 
 def silver_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -161,29 +176,33 @@ def publish_gold(warehouse: Warehouse, as_of: dt.datetime, with_report: bool = T
     The fact looks its keys up in the dimensions as published, so fact and dimensions
     always agree; a relation that fails keeps its previous content.
     """
-    rows = []
-
-    def attempt(name: str, build) -> None:
-        try:
-            df = build()
-        except Exception:  # missing or broken inputs: keep what is published
-            rows.append((GOLD, name, "failed", warehouse.row_count(GOLD, name)))
-            return
-        rows.append(warehouse.replace(GOLD, name, df))
+    def attempt(name: str, build) -> Callable[[], tuple]:
+        def run() -> tuple:
+            try:
+                df = build()
+            except Exception:  # missing or broken inputs: keep what is published
+                return (GOLD, name, "failed", warehouse.row_count(GOLD, name))
+            return warehouse.replace(GOLD, name, df)
+        return run
 
     def silver(table: str) -> DataFrame:
         return read_layer(warehouse, SILVER, table)
 
     with warehouse.publishing():
-        attempt(schemas.DIM_CUSTOMERS, lambda: dim_customers(
-            silver(schemas.CRM_CUST_INFO), silver(schemas.ERP_CUST_AZ12), silver(schemas.ERP_LOC_A101)))
-        attempt(schemas.DIM_PRODUCT, lambda: dim_product(silver(schemas.CRM_PRD_INFO), silver(schemas.ERP_PX_CAT_G1V2)))
-        attempt(schemas.FACT_SALES, lambda: fact_sales(
+        # The two dimensions are independent; the fact needs both, the report needs all three.
+        results = concurrently({
+            schemas.DIM_CUSTOMERS: attempt(schemas.DIM_CUSTOMERS, lambda: dim_customers(
+                silver(schemas.CRM_CUST_INFO), silver(schemas.ERP_CUST_AZ12), silver(schemas.ERP_LOC_A101))),
+            schemas.DIM_PRODUCT: attempt(schemas.DIM_PRODUCT, lambda: dim_product(
+                silver(schemas.CRM_PRD_INFO), silver(schemas.ERP_PX_CAT_G1V2))),
+        })
+        rows = [results[schemas.DIM_CUSTOMERS], results[schemas.DIM_PRODUCT]]
+        rows.append(attempt(schemas.FACT_SALES, lambda: fact_sales(
             silver(schemas.CRM_SALES_DETAILS),
             warehouse.read(GOLD, schemas.DIM_PRODUCT),
-            warehouse.read(GOLD, schemas.DIM_CUSTOMERS)))
+            warehouse.read(GOLD, schemas.DIM_CUSTOMERS)))())
         if with_report:
-            attempt(schemas.CUSTOMER_REPORT, lambda: customer_report(read_star(warehouse), as_of))
+            rows.append(attempt(schemas.CUSTOMER_REPORT, lambda: customer_report(read_star(warehouse), as_of))())
     if register:
         warehouse.register(GOLD)
     return warehouse.audit(rows)

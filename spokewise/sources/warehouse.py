@@ -16,6 +16,7 @@ Row counts come from an ``Observation`` on the write itself, so no second pass i
 
 from __future__ import annotations
 
+import threading
 import time
 import uuid
 from contextlib import contextmanager
@@ -46,6 +47,7 @@ class Warehouse:
         self._current: dict[tuple[str, str], Published] = {}
         self.last_error: Exception | None = None
         self._pending: list[tuple] | None = None
+        self._lock = threading.Lock()  # loads of several tables may publish concurrently
         self._load_log()
 
     # -- publish log -------------------------------------------------------------
@@ -67,10 +69,12 @@ class Warehouse:
 
     def _append_log(self, layer: str, name: str, entry: Published) -> None:
         row = (layer, name, entry.location, entry.row_count, entry.published_at, entry.buckets)
-        self._current[(layer, name)] = entry
-        if self._pending is not None:
-            self._pending.append(row)
-        else:
+        with self._lock:
+            self._current[(layer, name)] = entry
+            deferred = self._pending is not None
+            if deferred:
+                self._pending.append(row)
+        if not deferred:
             self._write_log([row])
 
     def _write_log(self, rows: list[tuple]) -> None:
