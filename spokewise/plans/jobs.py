@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,17 +42,41 @@ def _require_ok(audit: DataFrame) -> None:
         raise LoadFailed(f"tables failed to load: {', '.join(failed)}")
 
 
+@cache
+def code_fingerprint() -> str:
+    """Digest of this package's code and SQL: a warehouse built by other code is not reused."""
+    package = Path(__file__).resolve().parents[1]
+    digest = hashlib.sha1()
+    for path in sorted(p for p in package.rglob("*") if p.suffix in (".py", ".sql")):
+        digest.update(path.relative_to(package).as_posix().encode())
+        digest.update(path.read_bytes())
+    return digest.hexdigest()
+
+
+def feed_fingerprint(spark: SparkSession, source_dir: str) -> str:
+    """Digest of the feed files' paths, sizes and modification times. Only file metadata is
+    read (the content column is never selected) and one aggregate row reaches the driver."""
+    paths = [f"{source_dir.rstrip('/')}/{feed}.parquet" for feed in schemas.FEEDS]
+    files = spark.read.format("binaryFile").load(paths)
+    per_file = F.xxhash64("path", "length", "modificationTime")
+    stats = files.agg(F.count(F.lit(1)), F.sum(per_file.cast("decimal(38,0)"))).collect()[0]
+    return f"{stats[0]}-{stats[1]}"
+
+
 def feed_warehouse(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None) -> Warehouse:
-    """The session's warehouse for the feeds in ``source_dir``: silver written and gold
-    published on first use, then reused."""
+    """The warehouse for the feeds in ``source_dir``: silver written and gold published on
+    first use, then reused by later jobs of this and of later applications, as long as the
+    feed files, the reporting instant and this package's code are unchanged."""
     when = resolve_as_of(spark, as_of)
     key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), when.isoformat())
     built = _BUILT.get(key)
     if built is not None:
         return built
-    digest = hashlib.sha1("|".join(key[1:]).encode()).hexdigest()[:16]
+    identity = "|".join([*key[1:], feed_fingerprint(spark, source_dir), code_fingerprint()])
+    digest = hashlib.sha1(identity.encode()).hexdigest()[:20]
     warehouse = Warehouse(spark, f"{warehouse_dir(spark)}/feeds-{digest}")
-    if not all(warehouse.has(GOLD, name) for name in schemas.GOLD_RELATIONS):
+    published = [warehouse.has(SILVER, t) for t in schemas.FEEDS] + [warehouse.has(GOLD, r) for r in schemas.GOLD_RELATIONS]
+    if not all(published):
         _require_ok(loading.load_silver(warehouse, when, bronze=read_feeds(spark, source_dir)))
         _require_ok(loading.publish_gold(warehouse, when, register=False))
     _BUILT[key] = warehouse

@@ -52,8 +52,13 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def warehouse_dir(spark: SparkSession) -> str:
-    """Root folder of the session's warehouse layers."""
+    """Root folder for warehouses built by the jobs: ``spokewise.warehouse.dir`` if set, else
+    a folder under the configured checkpoint folder (shared by later applications), else
+    under this application's checkpoint folder."""
     configured = spark.conf.get(WAREHOUSE_CONF, None)
     if configured:
         return configured.rstrip("/")
+    base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if base:
+        return base.rstrip("/") + "/spokewise-warehouse"
     return shared_dir(spark) + "/warehouse"
