@@ -25,19 +25,25 @@ from spokewise.sources.warehouse import Warehouse
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 
 # Silver tables stored in hash buckets of a key, one folder per bucket, so that a merge
-# rewrites only the buckets its batch touches: table -> (key column, bucket column).
+# rewrites only the buckets its batch touches: table -> (key column, bucket column, most
+# buckets). Customers grow with the business; the product history stays small.
 CUSTOMER_BUCKET = "cst_bucket"
 PRODUCT_BUCKET = "prd_bucket"
 BUCKETED = {
-    schemas.CRM_CUST_INFO: ("cst_id", CUSTOMER_BUCKET),
-    schemas.CRM_PRD_INFO: (cleansing.SOURCE_KEY, PRODUCT_BUCKET),
+    schemas.CRM_CUST_INFO: ("cst_id", CUSTOMER_BUCKET, None),
+    schemas.CRM_PRD_INFO: (cleansing.SOURCE_KEY, PRODUCT_BUCKET, 64),
 }
 
 
-def bucket_count(spark: SparkSession, buckets: int | None = None) -> int:
+def bucket_count(spark: SparkSession, table: str, buckets: int | None = None) -> int:
     """Buckets for a new table: the argument, else the session's shuffle parallelism (which
-    a large cluster raises with the data, keeping each bucket a task-sized piece)."""
-    return buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    a large cluster raises with the data, keeping each bucket a task-sized piece), capped
+    for tables that do not grow."""
+    if buckets:
+        return buckets
+    count = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cap = BUCKETED.get(table, (None, None, None))[2]
+    return min(count, cap) if cap else count
 
 
 def key_bucket(key: str, buckets: int):
@@ -60,7 +66,7 @@ def bucketed(table: str, df: DataFrame, buckets: int) -> tuple[DataFrame, list[s
     """The rows to store for a table and the columns its folders are partitioned by."""
     if table not in BUCKETED:
         return df, None
-    key, column = BUCKETED[table]
+    key, column, _ = BUCKETED[table]
     return by_key(df, key, buckets).withColumn(column, key_bucket(key, buckets)), [column]
 
 
@@ -78,7 +84,7 @@ def clustered(df: DataFrame, column: str, seed: int = 29) -> DataFrame:
 
 def store(warehouse: Warehouse, layer: str, table: str, df: DataFrame, buckets: int | None = None) -> tuple:
     """Full refresh of one table in its stored layout."""
-    count = bucket_count(warehouse.spark, buckets)
+    count = bucket_count(warehouse.spark, table, buckets)
     if table in CLUSTERED:
         df = clustered(df, CLUSTERED[table])
     rows, partition_by = bucketed(table, df, count)

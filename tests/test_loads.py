@@ -122,3 +122,18 @@ def test_gap_free_keys_match_a_global_row_number(spark, odd):
 
     expected = sales.select(F.row_number().over(Window.orderBy(*order)).alias("k"), *sales.columns)
     assert keyed.exceptAll(expected).count() == 0
+
+
+def test_refresh_restarted_after_a_stop_matches_one_run(spark, scratch):
+    feeds = make_feed_dir(spark, f"{scratch}/feeds")
+    once = Warehouse(spark, f"{scratch}/once")
+    audit_once = sorted(tuple(r) for r in loading.refresh_warehouse(once, feeds, AS_OF).collect())
+    stopped = Warehouse(spark, f"{scratch}/stopped")
+    loading.load_bronze(stopped, feeds)  # the first run stops after its bronze step
+    restarted = Warehouse(spark, f"{scratch}/stopped")  # a new process attaches to the same root
+    audit_again = sorted(tuple(r) for r in loading.refresh_warehouse(restarted, feeds, AS_OF).collect())
+    assert audit_again == audit_once
+    assert once.tables() == restarted.tables()
+    for layer, name in once.tables():
+        a, b = once.read(layer, name), restarted.read(layer, name)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
