@@ -15,9 +15,10 @@ from spokewise.plans.analysis import order_year
 from spokewise.plans.exploration import dated
 from spokewise.plans.star import Star
 
-# Relative standard deviation asked of the distinct-count sketches; the promised bound
-# on the error is 5%, which this keeps several standard deviations away.
-DISTINCT_RSD = 0.01
+# Relative standard deviation asked of the distinct-count sketches. 0.0125 selects 2^13
+# registers (standard error 1.106 / sqrt(8192), about 1.2%), so the promised 5% bound is
+# more than four standard errors away; halving it again would double the sketch size.
+DISTINCT_RSD = 0.0125
 # Rank accuracy of the quantile summaries: the rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 QUANTILES = (0.5, 0.9, 0.99)
