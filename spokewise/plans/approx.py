@@ -17,10 +17,11 @@ from spokewise.plans.star import Star
 
 # Relative standard deviation asked of the distinct-count sketches. 0.0125 selects 2^13
 # registers (standard error 1.106 / sqrt(8192), about 1.2%), so the promised 5% bound is
-# more than four standard errors away; halving it again would double the sketch size.
+# more than four standard errors away; the next tighter size (rsd 0.01) doubles the registers.
 DISTINCT_RSD = 0.0125
-# Rank accuracy of the quantile summaries: the rank error is at most n / accuracy.
-QUANTILE_ACCURACY = 10_000
+# Rank accuracy of the quantile summaries: the rank error is at most n / accuracy, here a
+# tenth of the promised 0.01 * n, with summaries a tenth the size of Spark's default.
+QUANTILE_ACCURACY = 1_000
 QUANTILES = (0.5, 0.9, 0.99)
 
 
