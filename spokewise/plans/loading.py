@@ -158,6 +158,7 @@ def load_silver(
 
     with warehouse.publishing():
         results = concurrently({table: load(table) for table in SILVER_JOBS})
+    warehouse.register(SILVER)
     return warehouse.audit([results[table] for table in SILVER_JOBS])
 
 
