@@ -1,8 +1,11 @@
-"""Command line: run the warehouse refresh or any job under spark-submit.
+"""Command line: run the warehouse refresh or any job.
 
-    spark-submit -m spokewise refresh --feeds <csv feed folder> --warehouse <root> [--as-of 2025-07-01]
-    spark-submit -m spokewise run <job> --feeds <parquet feed folder> [--output <folder>]
+    python -m spokewise refresh --feeds <csv feed folder> --warehouse <root> [--as-of 2025-07-01]
+    python -m spokewise run <job> --feeds <parquet feed folder> [--output <folder>]
     python -m spokewise list
+
+On a cluster, ship the package with ``--py-files`` and submit this file:
+``spark-submit --py-files spokewise.zip spokewise/__main__.py refresh ...``.
 """
 
 from __future__ import annotations
