@@ -20,9 +20,10 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], ranking: Sequence[Column]
     ``ranking`` tuple. Remaining ties go to the greatest values of the row's columns in
     schema order, so the result is deterministic.
 
-    This is an aggregation (``max`` of a struct), not a window: the reduction runs partially
-    on the map side before the shuffle, so a key holding a large share of the rows is cut
-    down inside each input task instead of being sorted in one reducer.
+    This is an aggregation (``max`` of a struct), not a window. Spark runs it as a
+    sort-based aggregation with a partial step on the map side before the shuffle, so a key
+    holding a large share of the rows is cut down to one row per input task instead of
+    being sorted whole in one reducer; both steps spill to disk when memory runs short.
     """
     columns = df.columns
     ranked = F.struct(
