@@ -2,9 +2,9 @@
 
 ``row_number()`` over a window without ``PARTITION BY`` moves every row into a single task,
 and ``monotonically_increasing_id()`` leaves gaps. Here the rows are range-partitioned on
-the sort order (plus a random tie-breaker, so even one huge group of equal sort values is
-spread over many partitions), sorted within each partition and tagged with their partition
-and position. The tagged rows are checkpointed to the shared checkpoint folder, so the
+the sort order (plus a random tie-breaker, so even one huge group of equal sort values,
+identical copies included, is spread over many partitions), sorted within each partition
+and tagged with their partition and position. The tagged rows are checkpointed to the shared checkpoint folder, so the
 tags stay fixed even if tasks are retried or executors are lost. Partition sizes become a
 table of at most ``partitions`` rows, whose running sums give each partition's offset;
 that small table is broadcast back. Key = offset + position + 1.
@@ -40,7 +40,11 @@ def with_gap_free_key(
     shared_dir(spark)  # checkpoints go to the session's shared folder
     columns = df.columns
     full_order = [*order, F.col(_TIE).asc()]
-    with_tie = df.withColumn(_TIE, F.rand(seed))
+    # The random tie-breaker is drawn over rows sorted by all their columns within each input
+    # partition: a recomputed task then draws the same values for the same rows (identical
+    # rows are interchangeable), so a retry after a lost executor cannot move rows between
+    # ranges that were already read.
+    with_tie = df.sortWithinPartitions(*columns).withColumn(_TIE, F.rand(seed))
     # Without an explicit count adaptive execution may coalesce neighbouring ranges, which
     # keeps partitions (and so the ordering) contiguous.
     ranged = with_tie.repartitionByRange(partitions, *full_order) if partitions else with_tie.repartitionByRange(*full_order)

@@ -77,7 +77,9 @@ CLUSTERED = {schemas.CRM_SALES_DETAILS: "sls_order_dt"}
 
 
 def clustered(df: DataFrame, column: str, seed: int = 29) -> DataFrame:
-    """Range-partition on ``column`` (session parallelism, coalesced adaptively)."""
+    """Range-partition on ``column`` (session parallelism, coalesced adaptively). The input is
+    a projection of a file scan, whose row order per task is fixed, so the seeded random
+    tie-breaker is drawn the same way if a task is recomputed."""
     order = [F.col(column).asc_nulls_last(), F.col("_cluster_tie")]
     return df.withColumn("_cluster_tie", F.rand(seed)).repartitionByRange(*order).drop("_cluster_tie")
 
