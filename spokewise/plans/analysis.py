@@ -280,6 +280,17 @@ def customer_report(star: Star, as_of: dt.datetime, age_bands=AGE_BANDS) -> Data
     return report.select(*REPORT_COLUMNS)
 
 
+def with_age_bands(report: DataFrame, customers: DataFrame, as_of: dt.datetime, age_bands) -> DataFrame:
+    """A published customer report with its age groups recomputed under other bands: each
+    row takes its customer's birth date by ``customer_key`` (one dimension row per key), so
+    the sales are not aggregated again."""
+    births = customers.select(F.col("customer_key").alias("_key"), "birth_date")
+    joined = report.join(births, report["customer_key"] == births["_key"], "left")
+    age = dates.completed_years(F.col("birth_date"), dates.day_of(as_of))
+    relabelled = joined.withColumn("age_group", band(age, age_bands, AGE_BAND_ABOVE))
+    return relabelled.select(*REPORT_COLUMNS)
+
+
 def customer_report_summary(report: DataFrame) -> DataFrame:
     """Customers and revenue per (age group, segment) of the customer report."""
     return report.groupBy("age_group", "customer_segment").agg(

@@ -172,8 +172,12 @@ def customer_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_report_fixed_age_bands(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Customer report whose age groups follow their labels (30-39, then 40 and over)."""
-    return analysis.customer_report(feed_star(spark, source_dir), resolve_as_of(spark), analysis.AGE_BANDS_BY_LABEL)
+    """Customer report whose age groups follow their labels (30-39, then 40 and over),
+    derived from the published report and the customers' birth dates."""
+    return analysis.with_age_bands(
+        customer_report(spark, source_dir), feed_star(spark, source_dir).customers,
+        resolve_as_of(spark), analysis.AGE_BANDS_BY_LABEL,
+    )
 
 
 def customer_report_summary(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,9 +8,8 @@ FROM (
     SELECT CAST(row_number() OVER (
                ORDER BY ci.cst_id ASC NULLS LAST, ci.cst_key ASC NULLS LAST, ci.cst_firstname ASC NULLS LAST,
                         ci.cst_lastname ASC NULLS LAST, la.cntry ASC NULLS LAST, ci.cst_marital_status ASC NULLS LAST,
-                        CASE WHEN ci.cst_gndr IN ('Male', 'Female') THEN ci.cst_gndr
-                             WHEN ca.gen IN ('Male', 'Female') THEN ca.gen ELSE 'N/A' END ASC NULLS LAST,
-                        ca.bdate ASC NULLS LAST, ci.cst_create_date ASC NULLS LAST) AS BIGINT) AS customer_key,
+                        ci.cst_gndr ASC NULLS LAST, ca.bdate ASC NULLS LAST, ci.cst_create_date ASC NULLS LAST,
+                        ca.gen ASC NULLS LAST) AS BIGINT) AS customer_key,
            ci.cst_id AS customer_id, ci.cst_key AS customer_number, ci.cst_firstname AS first_name,
            ci.cst_lastname AS last_name, la.cntry AS country, ci.cst_marital_status AS marital_status,
            ci.cst_gndr AS gender, ca.gen AS erp_gen, ca.bdate AS birth_date, ci.cst_create_date AS create_date

@@ -63,11 +63,6 @@ def dim_customers(
         cu.join(az, F.col("cu.cst_key") == F.col("az_cid"), "left")
         .join(lo, F.col("cu.cst_key") == F.col("lo_cid"), "left")
     )
-    crm_gender = F.col("cst_gndr")
-    if gender_fallback:
-        gender = F.coalesce(codes.known_gender(crm_gender), codes.known_gender(F.col("erp_gen")), F.lit(codes.CRM_UNKNOWN))
-    else:
-        gender = crm_gender
     rows = joined.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
@@ -75,13 +70,20 @@ def dim_customers(
         F.col("cst_lastname").alias("last_name"),
         F.col("cntry").alias("country"),
         F.col("cst_marital_status").alias("marital_status"),
-        gender.alias("gender"),
+        F.col("cst_gndr").alias("gender"),
         F.col("bdate").alias("birth_date"),
         F.col("cst_create_date").alias("create_date"),
+        F.col("erp_gen"),
     )
-    # Ties on the id (ERP duplicates, NULL ids) are broken by the other columns in order.
-    order = [F.col(c).asc_nulls_last() for c in CUSTOMER_COLUMNS[1:]]
+    # Ties on the id (ERP duplicates, NULL ids) are broken by the other columns in order,
+    # the ERP gender last; the fallback variant is numbered exactly like the plain one.
+    order = [F.col(c).asc_nulls_last() for c in (*CUSTOMER_COLUMNS[1:], "erp_gen")]
     keyed = with_gap_free_key(rows, order, "customer_key", key_partitions)
+    if gender_fallback:
+        fallback = F.coalesce(
+            codes.known_gender(F.col("gender")), codes.known_gender(F.col("erp_gen")), F.lit(codes.CRM_UNKNOWN)
+        )
+        keyed = keyed.withColumn("gender", fallback)
     return keyed.select(*CUSTOMER_COLUMNS)
 
 

@@ -48,6 +48,7 @@ class Warehouse:
         self.last_error: Exception | None = None
         self._pending: list[tuple] | None = None
         self._lock = threading.Lock()  # loads of several tables may publish concurrently
+        self._frames: dict[tuple, DataFrame] = {}
         self._load_log()
 
     # -- publish log -------------------------------------------------------------
@@ -119,7 +120,15 @@ class Warehouse:
         return entry.buckets if entry else None
 
     def read(self, layer: str, name: str, columns: list[str] | None = None) -> DataFrame:
-        df = self.spark.read.parquet(self.location(layer, name))
+        """The published rows of ``layer.name``. A published version never changes, so the
+        resolved relation (file listing and schema) is kept and reused by later reads."""
+        entry = self._current.get((layer, name))
+        if entry is None:
+            self.location(layer, name)  # raises the not-published error
+        key = (entry.location, entry.published_at)
+        df = self._frames.get(key)
+        if df is None:
+            df = self._frames[key] = self.spark.read.parquet(entry.location)
         return df.select(*columns) if columns else df
 
     def tables(self) -> list[tuple[str, str]]:

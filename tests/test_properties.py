@@ -80,3 +80,12 @@ def test_fact_keeps_every_silver_line(spark, sf001):
     # Every line appears at least once; only duplicate dimension rows repeat it.
     assert star.sales.select("order_number").distinct().count() == sales.select("sls_ord_num").distinct().count()
     assert star.sales.count() >= sales.count()
+
+
+def test_gender_fallback_keeps_the_dimension_keys(spark, odd):
+    plain = jobs.dim_customers(spark, odd)
+    fallback = jobs.dim_customers_gender_fallback(spark, odd)
+    others = [c for c in plain.columns if c != "gender"]
+    assert plain.select(*others).exceptAll(fallback.select(*others)).count() == 0
+    changed = plain.alias("p").join(fallback.alias("f"), "customer_key").filter(F.col("p.gender") != F.col("f.gender"))
+    assert changed.filter(F.col("p.gender") != "N/A").count() == 0  # only unknown CRM genders change
