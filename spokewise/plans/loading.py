@@ -90,7 +90,9 @@ def store(warehouse: Warehouse, layer: str, table: str, df: DataFrame, buckets:
     if table in CLUSTERED:
         df = clustered(df, CLUSTERED[table])
     rows, partition_by = bucketed(table, df, count)
-    return warehouse.replace(layer, table, rows, partition_by, count if partition_by else None)
+    declared = {BRONZE: schemas.BRONZE_DDL, SILVER: schemas.SILVER_DDL}.get(layer, {}).get(table)
+    published = [f.name for f in schemas.struct(declared).fields] if declared and partition_by else None
+    return warehouse.replace(layer, table, rows, partition_by, count if partition_by else None, published)
 
 
 def concurrently(tasks: dict[str, Callable[[], tuple]], workers: int = 6) -> dict[str, tuple]:

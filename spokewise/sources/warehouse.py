@@ -27,7 +27,10 @@ from pyspark.sql import functions as F
 
 from spokewise.sources.schemas import AUDIT_DDL
 
-LOG_DDL = "layer string, table_name string, location string, row_count bigint, published_at bigint, buckets int"
+LOG_DDL = (
+    "layer string, table_name string, location string, row_count bigint, published_at bigint, "
+    "buckets int, columns string"
+)
 
 
 @dataclass(frozen=True)
@@ -36,6 +39,7 @@ class Published:
     row_count: int
     published_at: int
     buckets: int | None = None
+    columns: str | None = None  # comma-separated published columns; NULL: all stored columns
 
 
 class Warehouse:
@@ -62,14 +66,16 @@ class Warehouse:
         self.spark.createDataFrame([], LOG_DDL).coalesce(1).write.mode("append").json(self._log_dir)
         log = self.spark.read.schema(LOG_DDL).json(self._log_dir)
         latest = log.groupBy("layer", "table_name").agg(
-            F.max(F.struct("published_at", "location", "row_count", "buckets")).alias("last")
+            F.max(F.struct("published_at", "location", "row_count", "buckets", "columns")).alias("last")
         )
         rows = latest.select("layer", "table_name", "last.*").collect()  # one row per table
         for r in rows:
-            self._current[(r.layer, r.table_name)] = Published(r.location, r.row_count, r.published_at, r.buckets)
+            self._current[(r.layer, r.table_name)] = Published(
+                r.location, r.row_count, r.published_at, r.buckets, r.columns
+            )
 
     def _append_log(self, layer: str, name: str, entry: Published) -> None:
-        row = (layer, name, entry.location, entry.row_count, entry.published_at, entry.buckets)
+        row = (layer, name, entry.location, entry.row_count, entry.published_at, entry.buckets, entry.columns)
         with self._lock:
             self._current[(layer, name)] = entry
             deferred = self._pending is not None
@@ -139,12 +145,20 @@ class Warehouse:
         return f"{self.root}/{layer}/{name}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
     def replace(
-        self, layer: str, name: str, df: DataFrame, partition_by: list[str] | None = None, buckets: int | None = None
+        self,
+        layer: str,
+        name: str,
+        df: DataFrame,
+        partition_by: list[str] | None = None,
+        buckets: int | None = None,
+        published_columns: list[str] | None = None,
     ) -> tuple:
         """Full refresh of ``layer.name`` with the rows of ``df``.
 
         ``partition_by`` stores the rows in one folder per value of those columns;
-        ``buckets`` records how many key buckets such a layout has, for later merges.
+        ``buckets`` records how many key buckets such a layout has, for later merges;
+        ``published_columns`` names the columns readers see by name (storage-only columns
+        such as bucket ids are left out).
         Returns the audit row ``(layer, table_name, status, row_count)``: 'ok' and the new
         count, or 'failed' and the count of the rows still published.
         """
@@ -159,22 +173,34 @@ class Warehouse:
         except Exception as error:  # the previous version stays published
             self.last_error = error
             return (layer, name, "failed", self.row_count(layer, name))
-        self._append_log(layer, name, Published(location, rows, time.time_ns(), buckets))
+        columns = ",".join(published_columns) if published_columns else None
+        self._append_log(layer, name, Published(location, rows, time.time_ns(), buckets, columns))
         return (layer, name, "ok", rows)
 
     def republish(self, layer: str, name: str, location: str, row_count: int) -> None:
         """Publish an already written folder (for example one updated in place by a merge)."""
-        self._append_log(layer, name, Published(location, row_count, time.time_ns(), self.buckets(layer, name)))
+        previous = self._current[(layer, name)]
+        self._append_log(
+            layer, name, Published(location, row_count, time.time_ns(), previous.buckets, previous.columns)
+        )
 
     # -- catalog -----------------------------------------------------------------
     def register(self, layer: str | None = None) -> None:
-        """Expose published tables as ``<layer>.<table>`` in the session catalog."""
+        """Expose published tables as ``<layer>.<table>`` in the session catalog.
+
+        Each name is a view over the table's current version folder, replaced in one
+        catalog operation when a new version is published; partition folders are found
+        when the view is read, and storage-only columns are not part of it.
+        """
         for lay, name in self.tables():
             if layer is not None and lay != layer:
                 continue
+            entry = self._current[(lay, name)]
+            columns = ", ".join(f"`{c}`" for c in entry.columns.split(",")) if entry.columns else "*"
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {lay} LOCATION '{self.root}/_catalog/{lay}.db'")
-            self.spark.sql(f"DROP TABLE IF EXISTS {lay}.{name}")
-            self.spark.sql(f"CREATE TABLE {lay}.{name} USING parquet LOCATION '{self.location(lay, name)}'")
+            self.spark.sql(
+                f"CREATE OR REPLACE VIEW {lay}.{name} AS SELECT {columns} FROM parquet.`{entry.location}`"
+            )
 
     def audit(self, rows: list[tuple]) -> DataFrame:
         """Audit rows as a DataFrame with the columns ``layer, table_name, status, row_count``."""

@@ -77,6 +77,9 @@ def test_impossible_sales_date_fails_only_that_silver_table(spark, scratch):
     audit = {r.table_name: r.status for r in loading.load_silver(warehouse, AS_OF).collect()}
     assert audit["crm_sales_details"] == "failed" and audit["crm_cust_info"] == "ok"
     assert [r.sls_ord_num for r in loading.read_layer(warehouse, "silver", "crm_sales_details").collect()] == ["SO1"]
+    customers = spark.table("silver.crm_cust_info")  # bucketed on disk, published by name
+    assert customers.columns == [f.name for f in schemas.struct(schemas.SILVER_DDL["crm_cust_info"]).fields]
+    assert customers.count() == warehouse.row_count("silver", "crm_cust_info") == 2
     gold = {r.table_name: r for r in loading.publish_gold(warehouse, AS_OF).collect()}
     assert all(r.status == "ok" for r in gold.values())
     assert spark.table("gold.fact_sales").count() == gold["fact_sales"].row_count
