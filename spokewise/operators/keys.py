@@ -28,6 +28,7 @@ def with_gap_free_key(
     key: str,
     partitions: int | None = None,
     seed: int = 17,
+    input_order_fixed: bool = False,
 ) -> DataFrame:
     """``df`` with a ``bigint`` column ``key`` numbering its rows 1..N in ``order``.
 
@@ -35,6 +36,8 @@ def with_gap_free_key(
     the whole order take consecutive keys in an arbitrary order. ``partitions`` sets the
     parallelism of the numbering (default: ``spark.sql.shuffle.partitions``, coalesced
     adaptively); the offset table broadcast back has at most that many rows.
+    ``input_order_fixed`` says that every input task yields its rows in the same order on
+    every attempt (a plain file scan does), which makes the pre-sort below unnecessary.
     """
     spark = df.sparkSession
     shared_dir(spark)  # checkpoints go to the session's shared folder
@@ -44,7 +47,8 @@ def with_gap_free_key(
     # partition: a recomputed task then draws the same values for the same rows (identical
     # rows are interchangeable), so a retry after a lost executor cannot move rows between
     # ranges that were already read.
-    with_tie = df.sortWithinPartitions(*columns).withColumn(_TIE, F.rand(seed))
+    stable = df if input_order_fixed else df.sortWithinPartitions(*columns)
+    with_tie = stable.withColumn(_TIE, F.rand(seed))
     # Without an explicit count adaptive execution may coalesce neighbouring ranges, which
     # keeps partitions (and so the ordering) contiguous.
     ranged = with_tie.repartitionByRange(partitions, *full_order) if partitions else with_tie.repartitionByRange(*full_order)

@@ -376,7 +376,7 @@ def gap_free_surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     # Lines tied on both columns are ordered by their remaining columns, so keys are stable.
     first = ["sls_order_dt", "sls_ord_num"]
     order = [F.col(c).asc_nulls_last() for c in first + [c for c in sales.columns if c not in first]]
-    return with_gap_free_key(sales, order, "line_key")
+    return with_gap_free_key(sales, order, "line_key", input_order_fixed=True)  # a plain file scan
 
 
 # -- further reports ---------------------------------------------------------------------------
