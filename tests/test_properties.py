@@ -89,3 +89,26 @@ def test_gender_fallback_keeps_the_dimension_keys(spark, odd):
     assert plain.select(*others).exceptAll(fallback.select(*others)).count() == 0
     changed = plain.alias("p").join(fallback.alias("f"), "customer_key").filter(F.col("p.gender") != F.col("f.gender"))
     assert changed.filter(F.col("p.gender") != "N/A").count() == 0  # only unknown CRM genders change
+
+
+text_values = st.one_of(
+    st.none(),
+    st.text(alphabet=st.sampled_from(list('ab ,"\n\té\'x')), max_size=8),
+)
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(text_values, text_values, st.one_of(st.none(), st.integers(-5, 5))), min_size=1, max_size=25))
+def test_csv_feed_round_trip_keeps_text_exactly(spark, rows, tmp_path_factory):
+    from spokewise.sources.csv_feeds import read_csv_feed
+
+    ddl = "a string, b string, n int"
+    df = spark.createDataFrame(rows, ddl)
+    path = str(tmp_path_factory.mktemp("csv") / "feed.csv")
+    (
+        df.coalesce(1).write.option("header", "true").option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+    )
+    back = read_csv_feed(spark, path, ddl)
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
