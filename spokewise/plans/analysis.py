@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from spokewise.functions import dates
 from spokewise.functions.numeric import ratio_rounded, percent_text, trunc_div
 from spokewise.functions.text import full_name
-from spokewise.plans.exploration import dated, revenue_by_product_key, with_customer, with_product
+from spokewise.plans.exploration import dated, revenue_by_product_key, sorted_small, with_customer, with_product
 from spokewise.plans.star import Star
 
 # Customer segments: at least this many months between first and last order, and spend
@@ -73,7 +73,7 @@ def yearly_totals(star: Star) -> DataFrame:
 
 def sales_by_year(star: Star) -> DataFrame:
     totals = yearly_totals(star).select("order_year", F.col("total").alias("total_order"))
-    return totals.orderBy("order_year")
+    return sorted_small(totals, "order_year")
 
 
 def cumulative_sales(star: Star) -> DataFrame:
@@ -172,7 +172,7 @@ def cost_segments(star: Star) -> DataFrame:
     """Current products per cost band, most first."""
     banded = star.products.select(band(F.col("cost"), COST_BANDS, COST_BAND_ABOVE).alias("cost_range"))
     counts = banded.groupBy("cost_range").agg(F.count(F.lit(1)).alias("total_product"))
-    return counts.select("total_product", "cost_range").orderBy(F.desc("total_product"))
+    return sorted_small(counts.select("total_product", "cost_range"), F.desc("total_product"))
 
 
 def customer_spending(star: Star) -> DataFrame:
@@ -197,7 +197,7 @@ def customer_segments(star: Star) -> DataFrame:
     spending = customer_spending(star)
     labelled = spending.select("customer_id", segment(F.col("lifespan_months"), F.col("spend")).alias("customer_segment"))
     counts = labelled.groupBy("customer_segment").agg(F.count("customer_id").alias("total_cust"))
-    return counts.select("total_cust", "customer_segment").orderBy(F.desc("total_cust"))
+    return sorted_small(counts.select("total_cust", "customer_segment"), F.desc("total_cust"))
 
 
 # -- geography ---------------------------------------------------------------------------

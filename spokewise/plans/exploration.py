@@ -46,6 +46,13 @@ def dated(fact: DataFrame) -> DataFrame:
     return fact.filter(F.col("order_date").isNotNull())
 
 
+def sorted_small(df: DataFrame, *order) -> DataFrame:
+    """Order a result that has one row per value of a small dimension (country, category,
+    gender, year, month, band, segment) in a single task. Its input is already reduced by
+    partial aggregation, and a global sort would first run a job to sample range bounds."""
+    return df.coalesce(1).orderBy(*order)
+
+
 # -- dimensions --------------------------------------------------------------------------
 def distinct_countries(star: Star) -> DataFrame:
     return star.customers.select("country").distinct()
@@ -57,22 +64,22 @@ def distinct_categories(star: Star) -> DataFrame:
 
 def customers_by_country(star: Star) -> DataFrame:
     counts = star.customers.groupBy("country").agg(F.count("customer_key").alias("total_cust"))
-    return counts.orderBy(F.desc("total_cust"))
+    return sorted_small(counts, F.desc("total_cust"))
 
 
 def customers_by_gender(star: Star) -> DataFrame:
     counts = star.customers.groupBy("gender").agg(F.count("customer_key").alias("total_cust"))
-    return counts.orderBy(F.desc("total_cust"))
+    return sorted_small(counts, F.desc("total_cust"))
 
 
 def products_by_category(star: Star) -> DataFrame:
     counts = star.products.groupBy("category").agg(F.count("product_key").alias("total_product"))
-    return counts.orderBy(F.desc("total_product"))
+    return sorted_small(counts, F.desc("total_product"))
 
 
 def average_cost_by_category(star: Star) -> DataFrame:
     means = star.products.groupBy("category").agg(mean_rounded(F.col("cost"), 2).alias("average_cost"))
-    return means.orderBy(F.desc_nulls_last("average_cost"))
+    return sorted_small(means, F.desc_nulls_last("average_cost"))
 
 
 # -- dates ---------------------------------------------------------------------------------
@@ -155,7 +162,7 @@ def revenue_by_category(star: Star) -> DataFrame:
     per_product = revenue_by_product_key(star.sales)
     joined = with_product(per_product, star.products, "category")
     totals = joined.groupBy("category").agg(F.sum("revenue").alias("total_revenue"))
-    return totals.orderBy(F.desc_nulls_first("total_revenue"))
+    return sorted_small(totals, F.desc_nulls_first("total_revenue"))
 
 
 def revenue_by_customer(star: Star) -> DataFrame:
@@ -169,7 +176,7 @@ def order_lines_by_country(star: Star) -> DataFrame:
     per_customer = star.sales.groupBy("customer_id").agg(F.count("order_number").alias("lines"))
     joined = with_customer(per_customer, star.customers, "country")
     totals = joined.groupBy("country").agg(F.sum("lines").alias("order_count"))
-    return totals.orderBy(F.desc("order_count"))
+    return sorted_small(totals, F.desc("order_count"))
 
 
 # -- rankings ------------------------------------------------------------------------------
