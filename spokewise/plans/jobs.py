@@ -2,11 +2,12 @@
 DataFrame.
 
 The folder holds the six feeds as Parquet (``<feed>.parquet``); they serve as the bronze
-layer. The first job that needs silver or gold tables builds them once for the session:
-the silver tables are written, the gold star schema is published, and every later job
-reads the stored tables. Repeated questions therefore never recompute the dimensions'
-windows and joins, and the stored tables cut the lineage, so a lost executor never forces
-a replay of the whole pipeline.
+layer. The first job that needs silver or gold tables builds them: the silver tables are
+written and the gold star schema is published. Every later job, in this application or a
+later one, reads the stored tables for as long as the feed files, the reporting instant and
+this package's code stay the same (see ``feed_warehouse``). Repeated questions therefore
+never recompute the dimensions' windows and joins, and the stored tables cut the lineage,
+so a lost executor never forces a replay of the whole pipeline.
 """
 
 from __future__ import annotations
