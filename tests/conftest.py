@@ -18,6 +18,7 @@ def spark():
         .appName("spokewise-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="spokewise-catalog-"))
         .config("spark.sql.session.timeZone", "UTC")
         .getOrCreate()
     )
