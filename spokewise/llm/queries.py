@@ -9,9 +9,11 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spokewise.llm import exact_dedup, packing, simhash, token_counts, token_files
+from spokewise.llm import decontamination, exact_dedup, extraction, labelled, packing, quality, simhash, token_counts, token_files, toxicity
+from spokewise.llm.rows import ROW_KEY
 from spokewise.settings import shared_dir
 
 
@@ -53,3 +55,34 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """For every document its SimHash fingerprint and group of near-duplicates."""
     return simhash.near_duplicates(table(spark, folder, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document by a model fitted on two thirds of the labelled ones."""
+    documents = table(spark, folder, "documents")
+    held_out = labelled.id_fold(3) == 1
+    model = toxicity.fit_on_labels(documents, table(spark, folder, "labels"), held_out)
+    return scored(documents, held_out, toxicity.toxicity(model, F.col("text")), toxicity.THRESHOLD)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document by a model fitted on four fifths of the labelled ones."""
+    documents = table(spark, folder, "documents")
+    held_out = labelled.id_fold(5) == 0
+    weights = quality.fit_on_labels(documents, table(spark, folder, "labels"), held_out)
+    return scored(documents, held_out, quality.quality(weights, F.col("text")), quality.THRESHOLD)
+
+
+def scored(documents: DataFrame, held_out: Column, score: Column, threshold: float) -> DataFrame:
+    rows = documents.select(F.col("doc_id").cast("bigint"), held_out.alias("held_out"), score.alias("score"))
+    return rows.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that contain benchmark items, with those items."""
+    return decontamination.leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark")).drop(ROW_KEY)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return extraction.main_text(table(spark, folder, "pages"))
