@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # A classifier is fitted on at most this many texts of each class, none of them longer than this,
 # so that the training rows always fit into the fitting process.
 TEXTS_PER_CLASS = 3_000
-TEXT_LENGTH = 20_000
+TEXT_LENGTH = 8_000
 
 
 def id_fold(folds: int) -> Column:

@@ -97,25 +97,28 @@ def fit(texts: Sequence[str], labels: Sequence[int], steps: int = 80, rate: floa
     Steps are scaled by the steepest slope, not per n-gram: what many texts have in common is
     learnt first, and n-grams of a single text hardly move.
     """
-    kept = [(found, label) for text, label in zip(texts, labels, strict=True) if (found := words(text))]
-    if len({label for _, label in kept}) < 2:  # nothing to tell apart: call everything clean
+    types: dict[str, int] = {}
+    tokens, labelled = [], []
+    for text, label in zip(texts, labels, strict=True):
+        if found := words(text):
+            tokens.append(np.fromiter((types.setdefault(word, len(types)) for word in found), np.int32, len(found)))
+            labelled.append(label)
+    truth = np.array(labelled, float)
+    if len(set(labelled)) < 2:  # nothing to tell apart: call everything clean
         return ToxicityModel(np.zeros(BUCKETS), 1.0, -5.0)
-    types = {word: i for i, word in enumerate(dict.fromkeys(chain.from_iterable(found for found, _ in kept)))}
-    grams = [subwords(word) for word in types]
-    gram = np.fromiter(chain.from_iterable(grams), np.int32)
-    per_type = np.fromiter(map(len, grams), np.int32)
+    gram = np.fromiter(chain.from_iterable(map(subwords, types)), np.int32)
+    per_type = np.fromiter((len(subwords(word)) for word in types), np.int32, len(types))
     type_start = np.cumsum(per_type) - per_type
-    token = np.fromiter((types[word] for found, _ in kept for word in found), np.int32)
-    lengths = np.array([len(found) for found, _ in kept])
+    lengths = np.array([len(found) for found in tokens])
+    token = np.concatenate(tokens)
     starts = [passage_starts(n) for n in lengths]
     passage = np.concatenate([s + at for s, at in zip(starts, np.cumsum(lengths) - lengths, strict=True)])
     size = np.diff(passage, append=len(token))
     per_text = np.array([len(s) for s in starts])
     text_start = np.cumsum(per_text) - per_text
-    truth = np.array([label for _, label in kept], float)
     weight = np.where(truth == 1, 0.5 / truth.sum(), 0.5 / (len(truth) - truth.sum()))
 
-    pairs = np.unique(np.repeat(np.arange(len(kept)), lengths) * len(types) + token) % len(types)
+    pairs = np.unique(np.repeat(np.arange(len(tokens)), lengths) * len(types) + token) % len(types)
     texts_with = np.bincount(gram, np.repeat(np.bincount(pairs, minlength=len(types)), per_type), BUCKETS)
     common = texts_with >= MIN_TEXTS
 
