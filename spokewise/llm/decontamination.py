@@ -30,7 +30,7 @@ from spokewise.llm.rows import ROW_KEY, row_key
 from spokewise.settings import shared_dir
 
 TERMS = 1 << 15
-RANK = 48
+RANK = 40
 PASSAGE_WORDS = 32
 # Words in more than this share of passages carry no topic and get no weight.
 COMMON_SHARE = 0.03
@@ -40,7 +40,7 @@ ITEM_WORDS = 56
 # Shorter items would match ordinary prose and aren't searched for.
 SHORTEST_ITEM = 8
 ITEMS_PER_BLOCK = 4_000
-MIN_COSINE = 0.6
+MIN_COSINE = 0.55
 MIN_COMMON = 0.6
 MIN_ANSWER = 0.5
 ANSWER_WORDS = 4
@@ -84,7 +84,7 @@ def _sum_over(encoded: DataFrame, add: Callable[[np.ndarray, np.ndarray, np.ndar
         for batch in batches:
             for texts in working_sets([np.frombuffer(words, np.uint16) for words in batch["words"]]):
                 starts = block_starts([len(text) for text in texts], PASSAGE_WORDS)[0]
-                add(total, np.concatenate(texts).astype(np.int64) % TERMS, starts)
+                add(total, np.concatenate(texts) % TERMS, starts)
         yield pd.DataFrame({"total": [total.tobytes()]})
 
     parts = encoded.select("words").mapInPandas(task, "total binary").rdd.map(lambda row: np.frombuffer(row["total"], dtype))
@@ -113,12 +113,24 @@ def block_starts(lengths: list[int], words: int) -> tuple[np.ndarray, np.ndarray
     return starts, np.repeat(np.cumsum(blocks), blocks)
 
 
+def block_sums(vectors: np.ndarray, terms: np.ndarray, starts: np.ndarray, weighty: np.ndarray) -> np.ndarray:
+    """Sum of the vectors of each block's terms; terms that aren't ``weighty`` have zero vectors."""
+    sums = np.zeros((len(starts), vectors.shape[1]), np.float32)
+    useful = np.flatnonzero(weighty[terms])
+    if len(useful):
+        block = np.searchsorted(starts, useful, side="right") - 1
+        first = np.flatnonzero(np.diff(block, prepend=-1))
+        sums[block[first]] = np.add.reduceat(vectors[terms[useful]], first)
+    return sums
+
+
 @dataclass
 class LatentSpace:
-    """``vectors``: latent vector per term; ``passages``: number of passages with each term."""
+    """``weighty``: terms whose vector isn't zero; ``vectors``: latent vector per term; ``passages``: number of passages with each term."""
 
     vectors: np.ndarray
     passages: np.ndarray
+    weighty: np.ndarray
 
 
 def fit_latent_space(encoded: DataFrame, rank: int = RANK, seed: int = 11) -> LatentSpace | None:
@@ -126,7 +138,7 @@ def fit_latent_space(encoded: DataFrame, rank: int = RANK, seed: int = 11) -> La
 
     def count(total: np.ndarray, terms: np.ndarray, starts: np.ndarray) -> None:
         passage = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(terms)))
-        total[:TERMS] += np.bincount(np.unique(passage * TERMS + terms) % TERMS, minlength=TERMS)
+        total[:TERMS] += np.bincount(np.unique(passage * TERMS + terms.astype(np.int64)) % TERMS, minlength=TERMS)
         total[TERMS] += len(starts)
 
     *passages, n = _sum_over(encoded, count, (TERMS + 1,), np.int64)
@@ -138,17 +150,15 @@ def fit_latent_space(encoded: DataFrame, rank: int = RANK, seed: int = 11) -> La
 
     def project(total: np.ndarray, terms: np.ndarray, starts: np.ndarray) -> None:
         # Adds M'(M R) for the passages' rows M: each term collects the projections of its passages.
-        passage = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(terms)))
-        useful = weight[terms] > 0
-        terms, passage = terms[useful], passage[useful]
-        if not len(terms):
+        projected = block_sums(weighted, terms, starts, weight > 0)
+        useful = np.flatnonzero(weight[terms] > 0)
+        if not len(useful):
             return
-        first = np.flatnonzero(np.diff(passage, prepend=-1))
-        projected = np.add.reduceat(weighted[terms], first)
-        order = np.argsort(terms, kind="stable")
-        row = (np.cumsum(np.diff(passage, prepend=passage[0]) > 0))[order]
-        runs = np.flatnonzero(np.diff(terms[order], prepend=-1))
-        total[terms[order][runs]] += np.add.reduceat(projected[row], runs)
+        passage = np.searchsorted(starts, useful, side="right") - 1
+        order = np.argsort(terms[useful], kind="stable")
+        sorted_terms = terms[useful][order]
+        runs = np.flatnonzero(np.diff(sorted_terms.astype(np.int32), prepend=-1))
+        total[sorted_terms[runs]] += np.add.reduceat(projected[passage[order]], runs)
 
     sketch = _sum_over(encoded, project, (TERMS, rank), np.float32).astype(float) * weight[:, None]
     if not sketch.any():
@@ -160,7 +170,7 @@ def fit_latent_space(encoded: DataFrame, rank: int = RANK, seed: int = 11) -> La
     values, basis = np.linalg.eigh((core + core.T) / 2)
     useful = values > values[-1] * 1e-9
     vectors, singular, _ = np.linalg.svd(sketch @ (basis[:, useful] / np.sqrt(values[useful])), full_matrices=False)
-    return LatentSpace((weight[:, None] * vectors / singular).astype(np.float32), passages)
+    return LatentSpace((weight[:, None] * vectors / singular).astype(np.float32), passages, weight > 0)
 
 
 @dataclass
@@ -210,7 +220,7 @@ def find_leaks(texts: list[np.ndarray], items: Items, space: LatentSpace) -> lis
     starts, end_block = block_starts(lengths, BLOCK_WORDS)
     text_of = np.repeat(np.arange(len(texts)), [-(-n // BLOCK_WORDS) for n in lengths])
     text_start = np.cumsum([0, *lengths])
-    sums = np.add.reduceat(space.vectors[words % TERMS], starts)
+    sums = block_sums(space.vectors, words % TERMS, starts, space.weighty)
     upto = np.concatenate([np.zeros((1, sums.shape[1])), np.cumsum(sums, axis=0, dtype=float)])
     found = []
     for size in np.unique(items.blocks):

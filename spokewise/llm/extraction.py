@@ -24,11 +24,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokewise.llm.labelled import in_sample
+
 PATH_SLOTS = 128
 WORD_SLOTS = 32
 MEASURES = 5
 HIDDEN = 16
-# The labeller is fitted on at most this many pages, none of them longer than this.
+# The labeller is fitted on about this many pages at most, none of them longer than this.
 TRAINING_PAGES = 400
 TRAINING_LENGTH = 50_000
 
@@ -280,9 +282,9 @@ def training_pages(pages: Sequence[list[Block]], seed: int = 8) -> Iterator[tupl
 
 
 def fit_labeller(pages: DataFrame) -> BlockLabeller:
-    """Fit on a bounded sample of ``pages``, chosen by a hash of their content."""
-    usable = pages.where(F.length("html").between(1, TRAINING_LENGTH)).select("html")
-    sample = usable.orderBy(F.xxhash64("html")).limit(TRAINING_PAGES).collect()
+    """Fit on a bounded sample of ``pages``, chosen by a hash of their ids and addresses."""
+    usable = pages.where(F.length("html").between(1, TRAINING_LENGTH)).select("html", F.struct("page_id", "url").alias("key"))
+    sample = usable.where(in_sample(F.col("key"), TRAINING_PAGES, pages.count())).select("html").collect()
     examples = [blocks for row in sample if (blocks := blocks_of(row["html"]))]
     labeller = BlockLabeller()
     return labeller.fit(*zip(*training_pages(examples), strict=True)) if examples else labeller
