@@ -1,11 +1,10 @@
-"""In-place merges into bucketed Parquet tables.
-
-A table stored with ``partitionBy(bucket)`` (bucket = hash of its merge key modulo a
-fixed count) can take a batch of changes by rewriting only the bucket folders the batch
-touches: read those buckets, combine them with the batch, and write the result back with
-dynamic partition overwrite, which replaces exactly the partitions present in the new
-rows. The combined rows are checkpointed first, so the write never reads the folders it
-is replacing and a retried task recomputes from the checkpoint, not from the old files.
+"""Merges into bucketed Parquet tables.
+
+A table stored with ``partitionBy(bucket)`` (bucket = hash of its merge key modulo a fixed
+count) takes a batch of changes by rewriting only the buckets the batch touches: their stored
+rows are combined with the batch and written to a new folder. The new folder is published for
+those buckets only after the write succeeded, so readers and stopped merges never meet a
+half-written table.
 """
 
 from __future__ import annotations
@@ -40,22 +39,11 @@ def rewrite_buckets(
     the touched buckets. Untouched buckets are neither read nor written. Returns the audit
     row ``(layer, table, status, row_count)``.
     """
-    spark = warehouse.spark
-    shared_dir(spark)
-    location = warehouse.location(layer, table)
+    shared_dir(warehouse.spark)
     buckets = touched_buckets(batch, bucket)
     if not buckets:
         return (layer, table, "ok", warehouse.row_count(layer, table))
-    stored = spark.read.parquet(location).filter(F.col(bucket).isin(buckets))
-    merged = combine(stored, batch).checkpoint(eager=True)
-    (
-        # One task per touched bucket writes that bucket's folder.
-        merged.repartition(warehouse.buckets(layer, table), key)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(bucket)
-        .parquet(location)
-    )
-    rows = spark.read.parquet(location).count()
-    warehouse.republish(layer, table, location, rows)
-    return (layer, table, "ok", rows)
+    stored = warehouse.read(layer, table).filter(F.col(bucket).isin(buckets))
+    # One task per touched bucket writes that bucket's folder.
+    merged = combine(stored, batch).repartition(warehouse.buckets(layer, table), key)
+    return warehouse.replace_buckets(layer, table, bucket, buckets, merged)

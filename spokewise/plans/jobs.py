@@ -2,20 +2,17 @@
 DataFrame.
 
 The folder holds the six feeds as Parquet (``<feed>.parquet``); they serve as the bronze
-layer. The first job that needs silver or gold tables builds them: the silver tables are
-written and the gold star schema is published. Every later job, in this application or a
-later one, reads the stored tables for as long as the feed files, the reporting instant and
-this package's code stay the same (see ``feed_warehouse``). Repeated questions therefore
-never recompute the dimensions' windows and joins, and the stored tables cut the lineage,
-so a lost executor never forces a replay of the whole pipeline.
+layer. A job builds and stores just the silver and gold tables it needs, so a broken feed
+stops only the jobs that read it. Later jobs of the same application read the stored tables
+again, after checking that the feeds behind them haven't changed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
-from functools import cache
-from pathlib import Path
+import uuid
+from collections.abc import Sequence
+from functools import cached_property, lru_cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,102 +27,140 @@ from spokewise.sources import schemas
 from spokewise.sources.tables import read_feed, read_feeds
 from spokewise.sources.warehouse import Warehouse
 
-_BUILT: dict[tuple[str, str, str], Warehouse] = {}
+# The feeds that each gold relation is built from.
+_CUSTOMER_FEEDS = (schemas.CRM_CUST_INFO, schemas.ERP_CUST_AZ12, schemas.ERP_LOC_A101)
+_PRODUCT_FEEDS = (schemas.CRM_PRD_INFO, schemas.ERP_PX_CAT_G1V2)
+_GOLD_FEEDS = {
+    schemas.DIM_CUSTOMERS: _CUSTOMER_FEEDS,
+    schemas.DIM_PRODUCT: _PRODUCT_FEEDS,
+    schemas.FACT_SALES: (schemas.CRM_SALES_DETAILS, *_CUSTOMER_FEEDS, *_PRODUCT_FEEDS),
+    schemas.CUSTOMER_REPORT: (schemas.CRM_SALES_DETAILS, *_CUSTOMER_FEEDS, *_PRODUCT_FEEDS),
+}
 
 
 class LoadFailed(RuntimeError):
-    """A layer load reported a failed table."""
-
-
-def _require_ok(audit: DataFrame) -> None:
-    failed = [r.table_name for r in audit.collect() if r.status != "ok"]
-    if failed:
-        raise LoadFailed(f"tables failed to load: {', '.join(failed)}")
-
-
-@cache
-def code_fingerprint() -> str:
-    """Digest of this package's code and SQL: a warehouse built by other code is not reused."""
-    package = Path(__file__).resolve().parents[1]
-    digest = hashlib.sha1()
-    for path in sorted(p for p in package.rglob("*") if p.suffix in (".py", ".sql")):
-        digest.update(path.relative_to(package).as_posix().encode())
-        digest.update(path.read_bytes())
-    return digest.hexdigest()
-
-
-def feed_fingerprint(spark: SparkSession, source_dir: str) -> str:
-    """Digest of the feed files' paths, sizes and modification times. Only file metadata is
-    read (the content column is never selected) and one aggregate row reaches the driver."""
-    paths = [f"{source_dir.rstrip('/')}/{feed}.parquet" for feed in schemas.FEEDS]
-    files = spark.read.format("binaryFile").load(paths)
-    per_file = F.xxhash64("path", "length", "modificationTime")
-    stats = files.agg(F.count(F.lit(1)), F.sum(per_file.cast("decimal(38,0)"))).collect()[0]
-    return f"{stats[0]}-{stats[1]}"
-
-
-def feed_warehouse(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None) -> Warehouse:
-    """The warehouse for the feeds in ``source_dir``: silver written and gold published on
-    first use, then reused by later jobs of this and of later applications, as long as the
-    feed files, the reporting instant and this package's code are unchanged."""
-    when = resolve_as_of(spark, as_of)
-    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), when.isoformat())
-    built = _BUILT.get(key)
-    if built is not None:
-        return built
-    identity = "|".join([*key[1:], feed_fingerprint(spark, source_dir), code_fingerprint()])
-    digest = hashlib.sha1(identity.encode()).hexdigest()[:20]
-    warehouse = Warehouse(spark, f"{warehouse_dir(spark)}/feeds-{digest}")
-    published = [warehouse.has(SILVER, t) for t in schemas.FEEDS] + [warehouse.has(GOLD, r) for r in schemas.GOLD_RELATIONS]
-    if not all(published):
-        _require_ok(loading.load_silver(warehouse, when, bronze=read_feeds(spark, source_dir)))
-        _require_ok(loading.publish_gold(warehouse, when, register=False))
-    _BUILT[key] = warehouse
-    return warehouse
-
-
-def feed_star(spark: SparkSession, source_dir: str) -> star.Star:
-    return loading.read_star(feed_warehouse(spark, source_dir))
+    """A table that a job needs could not be built."""
 
 
-def _silver(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    return loading.read_layer(feed_warehouse(spark, source_dir), SILVER, table)
+def feed_states(spark: SparkSession, source_dir: str, feeds: Sequence[str]) -> dict[str, tuple]:
+    """Per feed a digest of its files' paths, sizes and modification times; no content is read."""
+    paths = {feed: f"{source_dir.rstrip('/')}/{feed}.parquet" for feed in feeds}
+    files = spark.read.format("binaryFile").load(list(paths.values()))
+    feed = F.coalesce(*(F.when(F.col("path").contains(f"/{name}.parquet"), name) for name in feeds))
+    state = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
+    return {r[0]: tuple(r[1:]) for r in files.groupBy(feed).agg(F.count(F.lit(1)), state).collect()}
+
+
+class FeedTables:
+    """The silver and gold tables of one feed folder, each built when a job first needs it."""
+
+    def __init__(self, spark: SparkSession, source_dir: str, as_of: dt.datetime):
+        self.spark, self.source_dir, self.as_of = spark, source_dir, as_of
+        self.warehouse = Warehouse(spark, f"{warehouse_dir(spark)}/feeds-{uuid.uuid4().hex[:12]}")
+        self._built: dict[tuple[str, str], tuple] = {}
+
+    def read(self, layer: str, table: str) -> DataFrame:
+        """The table as the feeds stand now."""
+        states = feed_states(self.spark, self.source_dir, _GOLD_FEEDS.get(table, (table,)))
+        with self.warehouse.publishing():
+            self._refresh(layer, table, states)
+        return loading.read_layer(self.warehouse, layer, table) if layer == SILVER else self.warehouse.read(layer, table)
+
+    def _refresh(self, layer: str, table: str, states: dict[str, tuple]) -> None:
+        feeds = _GOLD_FEEDS.get(table, (table,))
+        wanted = tuple(states.get(feed) for feed in feeds)
+        if self._built.get((layer, table)) == wanted:
+            return
+        if layer == SILVER:
+            cleaned = loading.SILVER_JOBS[table](read_feed(self.spark, self.source_dir, table), self.as_of)
+            status = loading.store(self.warehouse, SILVER, table, cleaned)
+        else:
+            loading.concurrently({feed: partial(self._refresh, SILVER, feed, states) for feed in feeds})
+            status = self.warehouse.replace(GOLD, table, self._plan(table, states))
+        if status[2] != "ok":
+            raise LoadFailed(f"{layer}.{table} could not be built") from self.warehouse.errors.get((layer, table))
+        self._built[(layer, table)] = wanted
+
+    def _plan(self, table: str, states: dict[str, tuple]) -> DataFrame:
+        def silver(name: str) -> DataFrame:
+            return loading.read_layer(self.warehouse, SILVER, name)
+
+        def gold(name: str) -> DataFrame:
+            self._refresh(GOLD, name, states)
+            return self.warehouse.read(GOLD, name)
+
+        if table == schemas.DIM_CUSTOMERS:
+            return star.dim_customers(*map(silver, _CUSTOMER_FEEDS))
+        if table == schemas.DIM_PRODUCT:
+            return star.dim_product(*map(silver, _PRODUCT_FEEDS))
+        if table == schemas.FACT_SALES:
+            return star.fact_sales(silver(schemas.CRM_SALES_DETAILS), gold(schemas.DIM_PRODUCT), gold(schemas.DIM_CUSTOMERS))
+        return analysis.customer_report(
+            star.Star(gold(schemas.DIM_CUSTOMERS), gold(schemas.DIM_PRODUCT), gold(schemas.FACT_SALES)), self.as_of
+        )
+
+
+class FeedStar:
+    """The star schema over a feed folder; a relation is built only when a report asks for it."""
 
+    def __init__(self, tables: FeedTables):
+        self._tables = tables
 
-def _refresh_silver(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    """Run one silver job: cleanse the feed, refresh its silver table, return the table."""
-    warehouse = feed_warehouse(spark, source_dir)
-    when = resolve_as_of(spark)
-    cleaned = loading.SILVER_JOBS[table](read_feed(spark, source_dir, table), when)
-    status = loading.store(warehouse, SILVER, table, cleaned)
-    if status[2] != "ok":
-        raise LoadFailed(f"silver {table} failed") from warehouse.last_error
-    return loading.read_layer(warehouse, SILVER, table)
+    @cached_property
+    def customers(self) -> DataFrame:
+        return self._tables.read(GOLD, schemas.DIM_CUSTOMERS)
+
+    @cached_property
+    def products(self) -> DataFrame:
+        return self._tables.read(GOLD, schemas.DIM_PRODUCT)
+
+    @cached_property
+    def sales(self) -> DataFrame:
+        return self._tables.read(GOLD, schemas.FACT_SALES)
+
+
+@lru_cache(maxsize=16)
+def _tables_of(application: str, source_dir: str, as_of: dt.datetime) -> FeedTables:
+    return FeedTables(SparkSession.active(), source_dir, as_of)
+
+
+def feed_tables(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None) -> FeedTables:
+    """The tables of ``source_dir``, shared by the jobs of this application."""
+    return _tables_of(spark.sparkContext.applicationId, source_dir.rstrip("/"), resolve_as_of(spark, as_of))
+
+
+def feed_star(spark: SparkSession, source_dir: str) -> FeedStar:
+    return FeedStar(feed_tables(spark, source_dir))
+
+
+def _silver(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    """The cleansed table, built from its feed alone."""
+    return feed_tables(spark, source_dir).read(SILVER, table)
 
 
 # -- silver ----------------------------------------------------------------------------------
 def silver_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _refresh_silver(spark, source_dir, schemas.CRM_CUST_INFO)
+    return _silver(spark, source_dir, schemas.CRM_CUST_INFO)
 
 
 def silver_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _refresh_silver(spark, source_dir, schemas.CRM_PRD_INFO)
+    return _silver(spark, source_dir, schemas.CRM_PRD_INFO)
 
 
 def silver_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _refresh_silver(spark, source_dir, schemas.CRM_SALES_DETAILS)
+    return _silver(spark, source_dir, schemas.CRM_SALES_DETAILS)
 
 
 def silver_demographics(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _refresh_silver(spark, source_dir, schemas.ERP_CUST_AZ12)
+    return _silver(spark, source_dir, schemas.ERP_CUST_AZ12)
 
 
 def silver_locations(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _refresh_silver(spark, source_dir, schemas.ERP_LOC_A101)
+    return _silver(spark, source_dir, schemas.ERP_LOC_A101)
 
 
 def silver_categories(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _refresh_silver(spark, source_dir, schemas.ERP_PX_CAT_G1V2)
+    return _silver(spark, source_dir, schemas.ERP_PX_CAT_G1V2)
 
 
 def silver_sales_lenient(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -136,14 +171,15 @@ def silver_sales_lenient(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def silver_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild all six silver tables from the feeds; one audit row per table."""
-    warehouse = feed_warehouse(spark, source_dir)
+    warehouse = feed_tables(spark, source_dir).warehouse
     return loading.load_silver(warehouse, resolve_as_of(spark), bronze=read_feeds(spark, source_dir))
 
 
 # -- gold ------------------------------------------------------------------------------------
 def gold_publish(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rebuild and publish the four gold relations by name; one audit row per relation."""
-    return loading.publish_gold(feed_warehouse(spark, source_dir), resolve_as_of(spark))
+    """Rebuild the four gold relations from the feeds and publish them by name; one audit row each."""
+    silver_load(spark, source_dir).collect()
+    return loading.publish_gold(feed_tables(spark, source_dir).warehouse, resolve_as_of(spark))
 
 
 def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -169,7 +205,7 @@ def dim_customers_gender_fallback(spark: SparkSession, source_dir: str) -> DataF
 
 
 def customer_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return feed_warehouse(spark, source_dir).read(GOLD, schemas.CUSTOMER_REPORT)
+    return feed_tables(spark, source_dir).read(GOLD, schemas.CUSTOMER_REPORT)
 
 
 def customer_report_fixed_age_bands(spark: SparkSession, source_dir: str) -> DataFrame:

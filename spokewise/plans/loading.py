@@ -20,7 +20,7 @@ from spokewise.plans.analysis import customer_report
 from spokewise.plans.star import Star, dim_customers, dim_product, fact_sales
 from spokewise.sources import schemas
 from spokewise.sources.csv_feeds import feed_path, read_csv_feed
-from spokewise.sources.warehouse import Warehouse
+from spokewise.sources.warehouse import Published, Warehouse
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 
@@ -70,25 +70,9 @@ def bucketed(table: str, df: DataFrame, buckets: int) -> tuple[DataFrame, list[s
     return by_key(df, key, buckets).withColumn(column, key_bucket(key, buckets)), [column]
 
 
-# Tables stored clustered by a date: range-partitioned on it (with a random tie-breaker so a
-# single hot day is still spread over several files). Files then carry narrow min/max
-# statistics for date filters, and every reader gets one task per file.
-CLUSTERED = {schemas.CRM_SALES_DETAILS: "sls_order_dt"}
-
-
-def clustered(df: DataFrame, column: str, seed: int = 29) -> DataFrame:
-    """Range-partition on ``column`` (session parallelism, coalesced adaptively). The input is
-    a projection of a file scan, whose row order per task is fixed, so the seeded random
-    tie-breaker is drawn the same way if a task is recomputed."""
-    order = [F.col(column).asc_nulls_last(), F.col("_cluster_tie")]
-    return df.withColumn("_cluster_tie", F.rand(seed)).repartitionByRange(*order).drop("_cluster_tie")
-
-
 def store(warehouse: Warehouse, layer: str, table: str, df: DataFrame, buckets: int | None = None) -> tuple:
     """Full refresh of one table in its stored layout."""
     count = bucket_count(warehouse.spark, table, buckets)
-    if table in CLUSTERED:
-        df = clustered(df, CLUSTERED[table])
     rows, partition_by = bucketed(table, df, count)
     declared = {BRONZE: schemas.BRONZE_DDL, SILVER: schemas.SILVER_DDL}.get(layer, {}).get(table)
     published = [f.name for f in schemas.struct(declared).fields] if declared and partition_by else None
@@ -156,7 +140,7 @@ def load_silver(
             try:
                 source = bronze[table] if bronze is not None else read_layer(warehouse, BRONZE, table)
             except KeyError:  # no bronze table yet
-                return (SILVER, table, "failed", warehouse.row_count(SILVER, table))
+                return warehouse.failed(SILVER, table)
             return store(warehouse, SILVER, table, SILVER_JOBS[table](source, as_of), buckets)
         return run
 
@@ -181,39 +165,46 @@ def read_star(warehouse: Warehouse) -> Star:
 
 
 def publish_gold(warehouse: Warehouse, as_of: dt.datetime, with_report: bool = True, register: bool = True) -> DataFrame:
-    """Build and publish ``dim_customers``, ``dim_product``, ``fact_sales`` and
-    ``customer_report`` from the silver tables.
+    """Build ``dim_customers``, ``dim_product``, ``fact_sales`` and ``customer_report`` from the
+    silver tables and publish them as one set.
 
-    The fact looks its keys up in the dimensions as published, so fact and dimensions
-    always agree; a relation that fails keeps its previous content.
+    Surrogate keys are numbered anew on every build, so relations of different builds don't fit
+    together: if any relation fails, all of them keep their previous content.
     """
-    def attempt(name: str, build) -> Callable[[], tuple]:
-        def run() -> tuple:
-            try:
-                df = build()
-            except Exception:  # missing or broken inputs: keep what is published
-                return (GOLD, name, "failed", warehouse.row_count(GOLD, name))
-            return warehouse.replace(GOLD, name, df)
-        return run
+    staged: dict[str, Published] = {}
+
+    def build(name: str, plan: Callable[[], DataFrame]) -> None:
+        try:
+            version = warehouse.stage(GOLD, name, plan())
+        except Exception as error:  # missing or broken inputs
+            warehouse.errors[(GOLD, name)] = error
+            version = None
+        if version:
+            staged[name] = version
 
     def silver(table: str) -> DataFrame:
         return read_layer(warehouse, SILVER, table)
 
+    def built(name: str) -> DataFrame:
+        return warehouse.spark.read.parquet(staged[name].location)
+
+    # The two dimensions are independent; the fact needs both, the report needs all three.
+    concurrently({
+        schemas.DIM_CUSTOMERS: lambda: build(schemas.DIM_CUSTOMERS, lambda: dim_customers(
+            silver(schemas.CRM_CUST_INFO), silver(schemas.ERP_CUST_AZ12), silver(schemas.ERP_LOC_A101))),
+        schemas.DIM_PRODUCT: lambda: build(schemas.DIM_PRODUCT, lambda: dim_product(
+            silver(schemas.CRM_PRD_INFO), silver(schemas.ERP_PX_CAT_G1V2))),
+    })
+    build(schemas.FACT_SALES, lambda: fact_sales(
+        silver(schemas.CRM_SALES_DETAILS), built(schemas.DIM_PRODUCT), built(schemas.DIM_CUSTOMERS)))
+    names = [schemas.DIM_CUSTOMERS, schemas.DIM_PRODUCT, schemas.FACT_SALES]
+    if with_report:
+        build(schemas.CUSTOMER_REPORT, lambda: customer_report(
+            Star(*(built(name) for name in names)), as_of))
+        names.append(schemas.CUSTOMER_REPORT)
     with warehouse.publishing():
-        # The two dimensions are independent; the fact needs both, the report needs all three.
-        results = concurrently({
-            schemas.DIM_CUSTOMERS: attempt(schemas.DIM_CUSTOMERS, lambda: dim_customers(
-                silver(schemas.CRM_CUST_INFO), silver(schemas.ERP_CUST_AZ12), silver(schemas.ERP_LOC_A101))),
-            schemas.DIM_PRODUCT: attempt(schemas.DIM_PRODUCT, lambda: dim_product(
-                silver(schemas.CRM_PRD_INFO), silver(schemas.ERP_PX_CAT_G1V2))),
-        })
-        rows = [results[schemas.DIM_CUSTOMERS], results[schemas.DIM_PRODUCT]]
-        rows.append(attempt(schemas.FACT_SALES, lambda: fact_sales(
-            silver(schemas.CRM_SALES_DETAILS),
-            warehouse.read(GOLD, schemas.DIM_PRODUCT),
-            warehouse.read(GOLD, schemas.DIM_CUSTOMERS)))())
-        if with_report:
-            rows.append(attempt(schemas.CUSTOMER_REPORT, lambda: customer_report(read_star(warehouse), as_of))())
+        complete = len(staged) == len(names)
+        rows = [warehouse.publish(GOLD, name, staged[name]) if complete else warehouse.failed(GOLD, name) for name in names]
     if register:
         warehouse.register(GOLD)
     return warehouse.audit(rows)

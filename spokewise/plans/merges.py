@@ -1,5 +1,5 @@
 """Incremental loads into the silver layer: new CRM customer records and new product
-versions merged into the stored tables in place, idempotently."""
+versions merged into the stored tables, idempotently."""
 
 from __future__ import annotations
 
@@ -41,10 +41,11 @@ def upsert_customers(warehouse: Warehouse, crm_cust_info: DataFrame, as_of: dt.d
 
     def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         candidates = stored.unionByName(incoming).drop(CUSTOMER_BUCKET)
-        ranking = newest_first("cst_create_date")
-        winners = latest_per_key(candidates.drop(cleansing.STAMP), ["cst_id"], ranking)
-        stamped = winners.select("*", instant(as_of).alias(cleansing.STAMP))
-        return stamped.withColumn(CUSTOMER_BUCKET, key_bucket("cst_id", buckets))
+        record = [name for name in candidates.columns if name != cleansing.STAMP]
+        # A record that arrives again keeps the time of its first load.
+        distinct = candidates.groupBy(*record).agg(F.min(cleansing.STAMP).alias(cleansing.STAMP))
+        winners = latest_per_key(distinct, ["cst_id"], newest_first("cst_create_date"))
+        return winners.withColumn(CUSTOMER_BUCKET, key_bucket("cst_id", buckets))
 
     return rewrite_buckets(warehouse, SILVER, CUSTOMERS, "cst_id", CUSTOMER_BUCKET, batch, combine)
 
@@ -70,11 +71,13 @@ def merge_product_versions(warehouse: Warehouse, crm_prd_info: DataFrame, as_of:
     batch = cleansing.clean_products(crm_prd_info, as_of).withColumn(PRODUCT_BUCKET, key_bucket(source, buckets))
 
     def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        tagged = stored.select(*_VERSION, F.lit(1).alias("_s"), F.lit(0).alias("_b")).unionByName(
-            incoming.select(*_VERSION, F.lit(0).alias("_s"), F.lit(1).alias("_b"))
+        stamp = cleansing.STAMP
+        tagged = stored.select(*_VERSION, stamp, F.lit(1).alias("_s"), F.lit(0).alias("_b")).unionByName(
+            incoming.select(*_VERSION, stamp, F.lit(0).alias("_s"), F.lit(1).alias("_b"))
         )
-        counts = tagged.groupBy(*_VERSION).agg(F.greatest(F.sum("_s"), F.sum("_b")).alias("_n"))
-        versions = counts.select(*_VERSION, F.explode(F.array_repeat(F.lit(0), F.col("_n").cast("int"))).alias("_copy"))
+        # A version that arrives again keeps the time of its first load.
+        counts = tagged.groupBy(*_VERSION).agg(F.greatest(F.sum("_s"), F.sum("_b")).alias("_n"), F.min(stamp).alias(stamp))
+        versions = counts.select(*_VERSION, stamp, F.explode(F.array_repeat(F.lit(0), F.col("_n").cast("int"))).alias("_copy"))
         c = F.col
         end = cleansing.product_version_end(
             c(cleansing.SOURCE_KEY), c("prd_start_dt"), c("prd_id"), c("prd_nm"), c("prd_cost"), c("prd_line")
@@ -82,7 +85,7 @@ def merge_product_versions(warehouse: Warehouse, crm_prd_info: DataFrame, as_of:
         return versions.select(
             "prd_id", "cat_id", "prd_key", "prd_nm", "prd_cost", "prd_line", "prd_start_dt",
             end.alias("prd_end_dt"),
-            instant(as_of).alias(cleansing.STAMP),
+            stamp,
             cleansing.SOURCE_KEY,
         ).withColumn(PRODUCT_BUCKET, key_bucket(source, buckets))
 

@@ -16,20 +16,24 @@ Row counts come from an ``Observation`` on the write itself, so no second pass i
 
 from __future__ import annotations
 
+import json
 import threading
 import time
 import uuid
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass, replace
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spokewise.sources.schemas import AUDIT_DDL
 
 LOG_DDL = (
     "layer string, table_name string, location string, row_count bigint, published_at bigint, "
-    "buckets int, columns string"
+    "buckets int, columns string, schema string, overlays string"
 )
 
 
@@ -40,6 +44,18 @@ class Published:
     published_at: int
     buckets: int | None = None
     columns: str | None = None  # comma-separated published columns; NULL: all stored columns
+    schema: str | None = None  # JSON schema of the stored rows, so that an empty table can be read
+    # JSON object: the bucket column, and folders that hold the current rows of some buckets.
+    overlays: str | None = None
+
+    def sources(self) -> list[tuple[str, str]]:
+        """Folders of the current rows, each with the condition that picks them."""
+        if not self.overlays:
+            return [(self.location, "true")]
+        stored = json.loads(self.overlays)
+        pick = {folder: ", ".join(map(str, buckets)) for folder, buckets in stored["folders"].items()}
+        base = f"coalesce({stored['column']} NOT IN ({', '.join(pick.values())}), true)"
+        return [(self.location, base), *((folder, f"{stored['column']} IN ({buckets})") for folder, buckets in pick.items())]
 
 
 class Warehouse:
@@ -49,7 +65,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._current: dict[tuple[str, str], Published] = {}
-        self.last_error: Exception | None = None
+        self.errors: dict[tuple[str, str], Exception] = {}  # why a table's last refresh failed
         self._pending: list[tuple] | None = None
         self._lock = threading.Lock()  # loads of several tables may publish concurrently
         self._frames: dict[tuple, DataFrame] = {}
@@ -61,21 +77,19 @@ class Warehouse:
         return f"{self.root}/_published"
 
     def _load_log(self) -> None:
-        # Appending nothing creates the log folder of a new warehouse and leaves an existing
-        # log unchanged, so the read below never meets a missing path.
-        self.spark.createDataFrame([], LOG_DDL).coalesce(1).write.mode("append").json(self._log_dir)
-        log = self.spark.read.schema(LOG_DDL).json(self._log_dir)
-        latest = log.groupBy("layer", "table_name").agg(
-            F.max(F.struct("published_at", "location", "row_count", "buckets", "columns")).alias("last")
-        )
-        rows = latest.select("layer", "table_name", "last.*").collect()  # one row per table
-        for r in rows:
-            self._current[(r.layer, r.table_name)] = Published(
-                r.location, r.row_count, r.published_at, r.buckets, r.columns
-            )
+        try:
+            log = self.spark.read.schema(LOG_DDL).json(self._log_dir)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return  # a new warehouse; opening one never writes
+        fields = ("location", "row_count", "published_at", "buckets", "columns", "schema", "overlays")
+        latest = log.groupBy("layer", "table_name").agg(F.max(F.struct(F.col("published_at").alias("newest"), *fields)).alias("last"))
+        for r in latest.select("layer", "table_name", *(f"last.{name}" for name in fields)).collect():  # one row per table
+            self._current[(r.layer, r.table_name)] = Published(*r[2:])
 
     def _append_log(self, layer: str, name: str, entry: Published) -> None:
-        row = (layer, name, entry.location, entry.row_count, entry.published_at, entry.buckets, entry.columns)
+        row = (layer, name, *astuple(entry))
         with self._lock:
             self._current[(layer, name)] = entry
             deferred = self._pending is not None
@@ -134,7 +148,9 @@ class Warehouse:
         key = (entry.location, entry.published_at)
         df = self._frames.get(key)
         if df is None:
-            df = self._frames[key] = self.spark.read.parquet(entry.location)
+            reader = self.spark.read.schema(StructType.fromJson(json.loads(entry.schema))) if entry.schema else self.spark.read
+            parts = [reader.parquet(folder).where(condition) for folder, condition in entry.sources()]
+            df = self._frames[key] = reduce(DataFrame.unionByName, parts)
         return df.select(*columns) if columns else df
 
     def tables(self) -> list[tuple[str, str]]:
@@ -144,7 +160,7 @@ class Warehouse:
     def new_location(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
-    def replace(
+    def stage(
         self,
         layer: str,
         name: str,
@@ -152,37 +168,63 @@ class Warehouse:
         partition_by: list[str] | None = None,
         buckets: int | None = None,
         published_columns: list[str] | None = None,
-    ) -> tuple:
-        """Full refresh of ``layer.name`` with the rows of ``df``.
+    ) -> Published | None:
+        """Write the rows of ``df`` as a new version of ``layer.name`` that nobody sees yet.
 
         ``partition_by`` stores the rows in one folder per value of those columns;
         ``buckets`` records how many key buckets such a layout has, for later merges;
         ``published_columns`` names the columns readers see by name (storage-only columns
-        such as bucket ids are left out).
-        Returns the audit row ``(layer, table_name, status, row_count)``: 'ok' and the new
-        count, or 'failed' and the count of the rows still published.
+        such as bucket ids are left out). Returns None if the write fails; the reason is then
+        kept in ``errors``.
         """
+        self.errors.pop((layer, name), None)
         location = self.new_location(layer, name)
         observation = Observation(f"{layer}_{name}_{uuid.uuid4().hex[:8]}")
-        writer = df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
         try:
-            writer.parquet(location)
+            writer = df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+            (writer.partitionBy(*partition_by) if partition_by else writer).parquet(location)
             rows = int(observation.get["rows"])
         except Exception as error:  # the previous version stays published
-            self.last_error = error
-            return (layer, name, "failed", self.row_count(layer, name))
+            self.errors[(layer, name)] = error
+            return None
         columns = ",".join(published_columns) if published_columns else None
-        self._append_log(layer, name, Published(location, rows, time.time_ns(), buckets, columns))
-        return (layer, name, "ok", rows)
+        return Published(location, rows, time.time_ns(), buckets, columns, df.schema.json())
+
+    def publish(self, layer: str, name: str, version: Published) -> tuple:
+        """Make a written version current; returns its audit row."""
+        self._append_log(layer, name, version)
+        return (layer, name, "ok", version.row_count)
+
+    def failed(self, layer: str, name: str) -> tuple:
+        """Audit row of a table that keeps the rows it had."""
+        return (layer, name, "failed", self.row_count(layer, name))
+
+    def replace(self, layer: str, name: str, df: DataFrame, *layout) -> tuple:
+        """Full refresh of ``layer.name``: :meth:`stage` the rows of ``df`` and publish them.
 
-    def republish(self, layer: str, name: str, location: str, row_count: int) -> None:
-        """Publish an already written folder (for example one updated in place by a merge)."""
-        previous = self._current[(layer, name)]
-        self._append_log(
-            layer, name, Published(location, row_count, time.time_ns(), previous.buckets, previous.columns)
-        )
+        Returns the audit row ``(layer, table_name, status, row_count)``: 'ok' and the new
+        count, or 'failed' and the count of the rows still published.
+        """
+        version = self.stage(layer, name, df, *layout)
+        return self.publish(layer, name, version) if version else self.failed(layer, name)
+
+    def replace_buckets(self, layer: str, name: str, column: str, buckets: list[int], df: DataFrame) -> tuple:
+        """Publish ``df`` as the new content of some buckets; all others stay where they are.
+
+        The rows go to a new folder, so a failed or stopped write loses nothing.
+        """
+        old = self._current[(layer, name)]
+        version = self.stage(layer, name, df, [column], old.buckets, old.columns.split(",") if old.columns else None)
+        if version is None:
+            return self.failed(layer, name)
+        folders = json.loads(old.overlays)["folders"] if old.overlays else {}
+        folders = {folder: [b for b in held if b not in buckets] for folder, held in folders.items()}
+        folders = {folder: held for folder, held in folders.items() if held} | {version.location: buckets}
+        overlays = json.dumps({"column": column, "folders": folders})
+        merged = Published(old.location, 0, version.published_at, old.buckets, old.columns, version.schema, overlays)
+        reader = self.spark.read.schema(StructType.fromJson(json.loads(merged.schema)))
+        rows = sum(reader.parquet(folder).where(condition).count() for folder, condition in merged.sources())
+        return self.publish(layer, name, replace(merged, row_count=rows))
 
     # -- catalog -----------------------------------------------------------------
     def register(self, layer: str | None = None) -> None:
@@ -198,9 +240,14 @@ class Warehouse:
             entry = self._current[(lay, name)]
             columns = ", ".join(f"`{c}`" for c in entry.columns.split(",")) if entry.columns else "*"
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {lay} LOCATION '{self.root}/_catalog/{lay}.db'")
-            self.spark.sql(
-                f"CREATE OR REPLACE VIEW {lay}.{name} AS SELECT {columns} FROM parquet.`{entry.location}`"
-            )
+            if entry.row_count or not entry.schema:
+                parts = [f"SELECT {columns} FROM parquet.`{folder}` WHERE {condition}" for folder, condition in entry.sources()]
+            else:  # files of an empty table may be missing, so the view states its columns
+                fields = StructType.fromJson(json.loads(entry.schema)).fields
+                shown = entry.columns.split(",") if entry.columns else [field.name for field in fields]
+                nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in fields if field.name in shown]
+                parts = [f"SELECT {', '.join(nulls)} WHERE false"]
+            self.spark.sql(f"CREATE OR REPLACE VIEW {lay}.{name} AS {' UNION ALL '.join(parts)}")
 
     def audit(self, rows: list[tuple]) -> DataFrame:
         """Audit rows as a DataFrame with the columns ``layer, table_name, status, row_count``."""

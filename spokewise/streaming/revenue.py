@@ -39,7 +39,9 @@ def start_revenue_by_year(
         status = warehouse.replace(RESULT_LAYER, RESULT_TABLE, batch)
         if status[2] != "ok":
             # Fail the micro-batch: the stream restarts from its checkpoint and retries it.
-            raise RuntimeError(f"publishing micro-batch {batch_id} failed") from warehouse.last_error
+            raise RuntimeError(f"publishing micro-batch {batch_id} failed") from warehouse.errors.get(
+                (RESULT_LAYER, RESULT_TABLE)
+            )
 
     writer = (
         revenue_by_year(sales_stream).writeStream.outputMode("complete")
