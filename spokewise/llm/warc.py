@@ -8,6 +8,7 @@ little more than the damaged records themselves.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import re
 from collections.abc import Iterator
@@ -50,9 +51,9 @@ def records(pages: DataFrame) -> DataFrame:
 
 
 def write_archives(stored: DataFrame, path: str) -> None:
-    """Store records under ``path``, one file per archive. Spark's line separator ends each record."""
+    """Store records under ``path``, one gzip file per archive. Spark's line separator ends each record."""
     ordered = stored.repartition("archive").sortWithinPartitions("archive", "place")
-    ordered.select("archive", "record").write.partitionBy("archive").option("lineSep", RECORD_END).text(path)
+    ordered.select("archive", "record").write.partitionBy("archive").options(lineSep=RECORD_END, compression="gzip").text(path)
 
 
 def parse(data: bytes) -> Iterator[tuple[int, int, str | None]]:
@@ -74,11 +75,14 @@ def parse(data: bytes) -> Iterator[tuple[int, int, str | None]]:
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """One row per stored record: ``archive``, ``offset``, ``length``, ``uri`` and ``sha256``."""
+    """One row per stored record: ``archive``, ``offset``, ``length``, ``uri`` and ``sha256``.
+
+    Offsets count from the start of the uncompressed archive.
+    """
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for archive, data in zip(batch["archive"], batch["content"], strict=True):
+            for archive, data in zip(batch["archive"], map(gzip.decompress, batch["content"]), strict=True):
                 rows = [(archive, at, length, uri, hashlib.sha256(data[at : at + length]).hexdigest()) for at, length, uri in parse(data)]
                 yield pd.DataFrame(rows, columns=["archive", "offset", "length", "uri", "sha256"])
 
