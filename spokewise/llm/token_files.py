@@ -42,16 +42,21 @@ def pack_bits(ids: np.ndarray, bits: int) -> bytes:
     """``ids`` as one run of ``bits``-wide numbers."""
     width = -(-bits // 8)
     low = ids.astype(">u4").view(np.uint8).reshape(-1, 4)[:, 4 - width :]
+    if bits == 8 * width:
+        return low.tobytes()
     return np.packbits(np.unpackbits(low, axis=1)[:, 8 * width - bits :]).tobytes()
 
 
 def unpack_bits(packed: np.ndarray, bits: int, count: int) -> np.ndarray:
     """The first ``count`` numbers of a run written by :func:`pack_bits`."""
     width = -(-bits // 8)
-    spread = np.zeros((count, 8 * width), np.uint8)
-    spread[:, 8 * width - bits :] = np.unpackbits(packed, count=count * bits).reshape(count, bits)
     wide = np.zeros((count, 4), np.uint8)
-    wide[:, 4 - width :] = np.packbits(spread, axis=1)
+    if bits == 8 * width:
+        wide[:, 4 - width :] = packed[: count * width].reshape(count, width)
+    else:
+        spread = np.zeros((count, 8 * width), np.uint8)
+        spread[:, 8 * width - bits :] = np.unpackbits(packed, count=count * bits).reshape(count, bits)
+        wide[:, 4 - width :] = np.packbits(spread, axis=1)
     return wide.view(">u4").ravel().astype(ID_TYPE)
 
 
