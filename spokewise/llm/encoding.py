@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import json
 import re
+import struct
 from functools import lru_cache
 from pathlib import Path
+from string import ascii_letters, ascii_lowercase
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -26,6 +28,17 @@ _MARKS = ".,;:!?|%$&*#()"
 _TWO_SPACES = re.compile(r"\s\s")
 # Python treats these four control characters as white space, the tokenizers do not.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
+# Byte-level tokenizers write visible Latin-1 characters for the bytes of the same number, and the
+# characters from 256 on, in order, for all other bytes.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(sorted({*range(256)} - _VISIBLE))}
+# Letters before this one are letters in every version of Unicode.
+_LATIN_END = "\u0250"
+
+
+def byte_letters(text: str) -> str:
+    """``text`` in the byte alphabet of byte-level tokenizers."""
+    return text.encode().decode("latin-1").translate(_BYTE_LETTERS)
 
 
 class WordIds(dict):
@@ -33,22 +46,39 @@ class WordIds(dict):
 
     The first words met stay: in running text those are the frequent ones. A word followed by
     punctuation is looked up as those two parts, since no tokenizer here merges across them.
+    Rare words make up most of the work. Those of Latin letters alone skip the splitting rule, and
+    lower-case ones of a to z the normaliser too, if the tokenizer is seen to leave them whole.
     """
 
     def __init__(self, tokenizer: Tokenizer, marks: WordIds | None = None, prefix: str = ""):
         super().__init__()
         self.normalizer, self.splitter, self.model = tokenizer.normalizer, tokenizer.pre_tokenizer, tokenizer.model
         self.marks, self.prefix = marks if marks is not None else self, prefix
+        self.byte_prefix = byte_letters(prefix)
+        probe = f"{prefix}{ascii_letters}é"
+        self.joins_letters = [piece for piece, _ in self.splitter.pre_tokenize_str(probe)] == [byte_letters(probe)]
+        self.keeps_lower = self.joins_letters and self.normalized(ascii_lowercase) == ascii_lowercase
+
+    def normalized(self, text: str) -> str:
+        return self.normalizer.normalize_str(text) if self.normalizer else text
+
+    def pieces(self, word: str) -> list[str]:
+        """What the splitting rule makes of ``word``, in the byte alphabet."""
+        text = self.normalized(self.prefix + word)
+        letters = text[len(self.prefix) :]
+        if self.joins_letters and letters.isalpha() and max(letters) < _LATIN_END:
+            return [byte_letters(text)]
+        return [piece for piece, _ in self.splitter.pre_tokenize_str(text)]
 
     def __missing__(self, word: str) -> bytes:
-        letters = word.rstrip(_MARKS)
-        if len(letters) < len(word) and letters.isalpha():
-            return self[letters] + self.marks[word[len(letters) :]]
-        text = self.prefix + word
-        if self.normalizer:
-            text = self.normalizer.normalize_str(text)
-        found = [token.id for piece, _ in self.splitter.pre_tokenize_str(text) for token in self.model.tokenize(piece)]
-        ids = np.array(found, dtype=ID_TYPE).tobytes()
+        if self.keeps_lower and word.isascii() and word.isalpha() and word.islower():
+            found = [token.id for token in self.model.tokenize(self.byte_prefix + word)]
+        else:
+            letters = word.rstrip(_MARKS)
+            if len(letters) < len(word) and letters.isalpha():
+                return self[letters] + self.marks[word[len(letters) :]]
+            found = [token.id for piece in self.pieces(word) for token in self.model.tokenize(piece)]
+        ids = struct.pack(f"<{len(found)}I", *found)
         if len(self) < CACHED_WORDS and len(word) <= CACHED_LENGTH:
             self[word] = ids
         return ids
