@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from spokewise.functions import dates
 from spokewise.functions.numeric import ratio_rounded, percent_text, trunc_div
 from spokewise.functions.text import full_name
+from spokewise.operators.history import validity_end, version_valid_on
 from spokewise.plans.exploration import dated, revenue_by_product_key, sorted_small, with_customer, with_product
 from spokewise.plans.star import Star
 
@@ -362,3 +363,78 @@ def shipping_lead_times(sales: DataFrame) -> DataFrame:
         F.max("lead_days").alias("max_ship_days"),
         F.count_if(F.col("late")).alias("late_lines"),
     )
+
+
+# -- retention and price mix -----------------------------------------------------------------
+def cohort_retention(star: Star) -> DataFrame:
+    """Customers by year of first order, and the share of them who bought in each year since.
+
+    Years up to the latest one with sales are listed even if nobody of the cohort bought. Lines
+    are first reduced to the few years each customer bought in, so a busy customer costs no more
+    than a quiet one after that.
+    """
+    bought = dated(star.sales).where(F.col("customer_id").isNotNull()).groupBy("customer_id")
+    years = bought.agg(F.collect_set(F.year("order_date")).alias("years"))
+    active = years.select(F.array_min("years").alias("cohort_year"), F.explode("years").alias("order_year"))
+    counts = active.groupBy("cohort_year", "order_year").agg(F.count(F.lit(1)).alias("customers"))
+    cohorts = counts.groupBy("cohort_year").agg(
+        F.map_from_entries(F.collect_list(F.struct("order_year", "customers"))).alias("active"),
+        F.max("order_year").alias("last_year"),
+    )
+    spans = cohorts.withColumn("last_year", F.max("last_year").over(Window.partitionBy()))
+    rows = spans.select("cohort_year", "active", F.explode(F.sequence("cohort_year", "last_year")).alias("order_year"))
+    size = F.try_element_at("active", F.col("cohort_year"))
+    still = F.coalesce(F.try_element_at("active", F.col("order_year")), F.lit(0).cast("bigint"))
+    return rows.select(
+        "cohort_year", "order_year", size.alias("cohort_customers"), still.alias("active_customers"),
+        (still / size).alias("retention"),
+    )
+
+
+def category_price_bands(star: Star) -> DataFrame:
+    """Units and revenue per category, order year and band of the line's unit price.
+
+    The bands are those of the product costs. A line without a price has no band, and lines
+    without a known product or category form one group.
+    """
+    price_band = F.when(F.col("price").isNotNull(), band(F.col("price"), COST_BANDS, COST_BAND_ABOVE)).alias("price_band")
+    per_product = dated(star.sales).groupBy("product_key", order_year(), price_band).agg(
+        F.sum("quantity").alias("units"), F.sum("sales_amount").alias("revenue")
+    )
+    joined = with_product(per_product, star.products, "category")
+    return joined.groupBy("category", "order_year", "price_band").agg(
+        F.sum("units").alias("units"), F.sum("revenue").alias("revenue")
+    )
+
+
+def product_margins(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Yearly margin per product number, at the cost valid on each line's order date.
+
+    ``sales`` and ``products`` are the cleansed tables. A version counts from its start until the
+    next start of the same product number, whatever its category; of versions with one start the
+    dearest counts. Lines without an amount, a quantity or a known cost are left out of the margin.
+    Lines are summed per product and day before they meet the versions.
+    """
+    amount, quantity = F.col("sls_sales"), F.col("sls_quantity")
+    complete = amount.isNotNull() & quantity.isNotNull()
+    daily = sales.where(F.col("sls_order_dt").isNotNull()).groupBy("sls_prd_key", "sls_order_dt").agg(
+        F.sum(amount).alias("total"),
+        F.sum(F.when(complete, amount)).alias("complete_sales"),
+        F.sum(F.when(complete, quantity)).alias("complete_units"),
+    )
+    starts = products.where(F.col("prd_start_dt").isNotNull()).groupBy("prd_key", "prd_start_dt").agg(F.max("prd_cost").alias("cost"))
+    versions = starts.withColumn("prd_end_dt", validity_end(F.col("prd_key"), F.col("prd_start_dt")))
+    matched = version_valid_on(daily, versions, "sls_prd_key", "sls_order_dt", "prd_key", "prd_start_dt", "prd_end_dt")
+
+    def total(value: Column) -> Column:
+        return F.coalesce(F.sum(value), F.lit(0)).cast("bigint")
+
+    known = F.col("cost") > 0
+    yearly = matched.groupBy(F.col("sls_prd_key").alias("product_number"), order_year("sls_order_dt")).agg(
+        total(F.col("total")).alias("total_sales"),
+        total(F.when(known, F.col("complete_sales"))).alias("costed_sales"),
+        total(F.when(known, F.col("complete_units") * F.col("cost"))).alias("cost_of_sales"),
+    )
+    margin = F.col("costed_sales") - F.col("cost_of_sales")
+    share = F.when(F.col("costed_sales") != 0, 100 * margin / F.col("costed_sales"))
+    return yearly.select("*", margin.alias("margin"), share.cast("double").alias("margin_pct"))

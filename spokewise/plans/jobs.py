@@ -425,3 +425,26 @@ def product_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def shipping_lead_times(spark: SparkSession, source_dir: str) -> DataFrame:
     """Days from order to shipment and late shipments per order year."""
     return analysis.shipping_lead_times(_silver(spark, source_dir, schemas.CRM_SALES_DETAILS))
+
+
+def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers by year of first order and the share still buying in each later year."""
+    return analysis.cohort_retention(feed_star(spark, source_dir))
+
+
+def category_price_bands(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units and revenue per category, year and unit-price band."""
+    return analysis.category_price_bands(feed_star(spark, source_dir))
+
+
+def product_margins(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly margin per product at the cost valid when each line was ordered."""
+    sales = _silver(spark, source_dir, schemas.CRM_SALES_DETAILS)
+    return analysis.product_margins(sales, _silver(spark, source_dir, schemas.CRM_PRD_INFO))
+
+
+def customer_source_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer numbers on which the CRM and the two ERP feeds disagree."""
+    crm = read_feed(spark, source_dir, schemas.CRM_CUST_INFO)
+    demographics = _silver(spark, source_dir, schemas.ERP_CUST_AZ12)
+    return quality.customer_source_mismatches(crm, demographics, _silver(spark, source_dir, schemas.ERP_LOC_A101))

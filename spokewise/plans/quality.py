@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokewise.functions import codes
 from spokewise.plans.cleansing import repair_sales_columns
 
 
@@ -68,3 +69,36 @@ def sales_repair_audit(crm_sales_details: DataFrame) -> DataFrame:
         checks.append(F.count_if(changed).alias(rule))
     counts = both.agg(*checks)
     return counts.unpivot([], list(REPAIR_RULES), "rule", "line_count")
+
+
+def customer_source_mismatches(crm_cust_info: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """Customer numbers that don't occur exactly once in the CRM and in both ERP tables, or
+    whose gender differs between CRM and ERP; unknown genders never differ.
+
+    Takes the raw CRM feed and the cleansed ERP tables. Each is counted per number on its own,
+    so the three never multiply each other's rows.
+    """
+
+    def counted(rows: DataFrame, number: str, column: str, count: Column, gender: Column) -> DataFrame:
+        said = [F.coalesce(F.max(gender == value), F.lit(False)).alias(f"{column}_{value}") for value in ("Male", "Female")]
+        return rows.where(F.col(number).isNotNull()).groupBy(F.col(number).alias("customer_number")).agg(count.alias(column), *said)
+
+    ids = F.count_distinct("cst_id") + F.max(F.col("cst_id").isNull().cast("int"))
+    rows = F.count(F.lit(1))
+    parts = [
+        counted(crm_cust_info, "cst_key", "crm_customers", ids, codes.crm_gender(F.col("cst_gndr"))),
+        counted(demographics, "cid", "demographics_rows", rows, F.col("gen")),
+        counted(locations, "cid", "location_rows", rows, F.lit(None).cast("string")),
+    ]
+    merged = parts[0].unionByName(parts[1], True).unionByName(parts[2], True).groupBy("customer_number")
+    counts = ["crm_customers", "demographics_rows", "location_rows"]
+    genders = [f"{source}_{value}" for source in counts[:2] for value in ("Male", "Female")]
+    found = merged.agg(
+        *(F.coalesce(F.sum(name), F.lit(0)).cast("bigint").alias(name) for name in counts),
+        *(F.coalesce(F.max(name), F.lit(False)).alias(name) for name in genders),
+    )
+    crm_male, crm_female, erp_male, erp_female = map(F.col, genders)
+    conflict = (crm_male & erp_female) | (crm_female & erp_male)
+    listed = found.select("customer_number", *counts, conflict.alias("gender_conflict"))
+    once = (F.col(counts[0]) == 1) & (F.col(counts[1]) == 1) & (F.col(counts[2]) == 1)
+    return listed.where(~once | F.col("gender_conflict"))

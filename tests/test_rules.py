@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from spokewise.functions import codes, dates, numeric
-from spokewise.plans import analysis, cleansing
+from spokewise.plans import analysis, cleansing, quality
 from spokewise.plans.star import Star, dim_customers, dim_product, fact_sales
 from spokewise.sources.schemas import BRONZE_DDL
 
@@ -215,3 +215,44 @@ def test_star_keeps_unmatched_and_multiplies_duplicates(spark):
     assert len([r for r in fact if r.order_number == "SO1"]) == 4  # two products x two customer rows
     unknown = [r for r in fact if r.order_number == "SO2"]
     assert len(unknown) == 2 and all(r.customer_id is None for r in unknown)
+
+
+def test_cohort_retention_lists_years_without_buyers(spark):
+    lines = [(1, 1, D(2020, 1, 1), 5), (1, 1, D(2020, 3, 1), 5), (1, 1, D(2022, 1, 1), 5), (1, 2, D(2020, 1, 1), 5), (1, 3, D(2023, 1, 1), 5)]
+    lines += [(1, None, D(2019, 1, 1), 5), (1, 2, None, 5)]
+    got = {tuple(r) for r in analysis.cohort_retention(small_star(spark, lines)).collect()}
+    assert got == {(2020, 2020, 2, 2, 1.0), (2020, 2021, 2, 0, 0.0), (2020, 2022, 2, 1, 0.5), (2020, 2023, 2, 0, 0.0), (2023, 2023, 1, 1, 1.0)}
+
+
+def test_price_bands_keep_unknown_products_and_prices(spark):
+    day = D(2020, 1, 1)
+    lines = [(1, 1, day, 99), (1, 1, day, 100), (1, 1, day, 500), (2, 1, day, 1001), (None, 1, day, None), (9, 1, day, 501), (1, 1, None, 7)]
+    got = {tuple(r) for r in analysis.category_price_bands(small_star(spark, lines)).collect()}
+    assert got == {
+        ("Bicycles", 2020, "Below 100", 1, 99), ("Bicycles", 2020, "100-500", 2, 600), ("Accessories", 2020, "Above 1000", 1, 1001),
+        (None, 2020, None, 1, None), (None, 2020, "500-1000", 1, 501),
+    }
+
+
+def test_margins_use_the_cost_of_the_order_date(spark):
+    products = spark.createDataFrame(
+        [("P", D(2020, 1, 1), 3), ("P", D(2020, 1, 1), 4), ("P", D(2020, 6, 1), 6), ("Q", D(2020, 1, 1), 0), ("P", None, 50)],
+        "prd_key string, prd_start_dt date, prd_cost int",
+    )
+    sales = spark.createDataFrame(
+        [("P", D(2020, 5, 31), 10, 1), ("P", D(2020, 6, 1), 20, 2), ("P", D(2020, 6, 1), 7, None), ("P", D(2019, 1, 1), 8, 1),
+         ("Q", D(2020, 2, 1), 5, 1), (None, D(2020, 2, 1), None, 1), ("P", None, 9, 1)],
+        "sls_prd_key string, sls_order_dt date, sls_sales int, sls_quantity int",
+    )
+    got = {tuple(r) for r in analysis.product_margins(sales, products).collect()}
+    assert got == {
+        ("P", 2020, 37, 30, 16, 14, 100 * 14 / 30), ("P", 2019, 8, 0, 0, 0, None), ("Q", 2020, 5, 0, 0, 0, None), (None, 2020, 0, 0, 0, 0, None),
+    }
+
+
+def test_customer_numbers_on_which_feeds_disagree(spark):
+    crm = spark.createDataFrame([(1, "A", "M"), (1, "A", "m "), (2, "B", "F"), (3, "C", "M"), (None, "C", "M"), (4, None, "M"), (5, "E", None)], "cst_id long, cst_key string, cst_gndr string")
+    demographics = spark.createDataFrame([("A", "Male"), ("B", "Male"), ("C", "Male"), ("D", "n/a"), ("D", "Male"), ("E", "Male")], "cid string, gen string")
+    locations = spark.createDataFrame([("A",), ("B",), ("C",), ("E",), (None,)], "cid string")
+    got = {tuple(r) for r in quality.customer_source_mismatches(crm, demographics, locations).collect()}
+    assert got == {("B", 1, 1, 1, True), ("C", 2, 1, 1, False), ("D", 0, 2, 0, False)}
