@@ -32,14 +32,14 @@ from spokewise.settings import shared_dir
 TERMS = 1 << 15
 RANK = 40
 PASSAGE_WORDS = 32
-# Words in more than this share of passages carry no topic and get no weight.
-COMMON_SHARE = 0.03
 # Windows start at every block of this many words. Items longer than ITEM_WORDS are cut up.
 BLOCK_WORDS = 8
 ITEM_WORDS = 56
 # Shorter items would match ordinary prose and aren't searched for.
 SHORTEST_ITEM = 8
 ITEMS_PER_BLOCK = 4_000
+# Weight of a word that every passage has.
+LEAST_WEIGHT = 0.05
 MIN_COSINE = 0.55
 MIN_COMMON = 0.6
 MIN_ANSWER = 0.5
@@ -143,7 +143,8 @@ def fit_latent_space(encoded: DataFrame, rank: int = RANK, seed: int = 11) -> La
 
     *passages, n = _sum_over(encoded, count, (TERMS + 1,), np.int64)
     passages = np.array(passages)
-    weight = np.where(passages <= max(COMMON_SHARE * n, 20), np.log((n + 1) / (passages + 1)), 0)
+    # Even a word of every passage keeps some weight: copies of one document can make all words of an item common.
+    weight = np.where(passages > 0, np.maximum(np.log((n + 1) / (passages + 1)), LEAST_WEIGHT), 0)
     weight = np.minimum(weight, np.log(max(n / 20, 2))).astype(np.float32)
     random = np.random.default_rng(seed).normal(size=(TERMS, rank)).astype(np.float32)
     weighted = weight[:, None] * random
@@ -222,6 +223,7 @@ def find_leaks(texts: list[np.ndarray], items: Items, space: LatentSpace) -> lis
     text_start = np.cumsum([0, *lengths])
     sums = block_sums(space.vectors, words % TERMS, starts, space.weighty)
     upto = np.concatenate([np.zeros((1, sums.shape[1])), np.cumsum(sums, axis=0, dtype=float)])
+    shared = np.zeros(len(words) + 1, np.int32)
     found = []
     for size in np.unique(items.blocks):
         members = np.flatnonzero(items.blocks == size)
@@ -237,23 +239,25 @@ def find_leaks(texts: list[np.ndarray], items: Items, space: LatentSpace) -> lis
             continue
         width = (size + 3) * BLOCK_WORDS
         begin = np.maximum(starts[at] - BLOCK_WORDS, text_start[text_of[at]])
-        place = begin[:, None] + np.arange(width)
-        inside = place < text_start[text_of[at] + 1][:, None]
-        for piece in np.unique(which):
-            mine = which == piece
-            target = items.words[members[piece]]
-            seen = np.where(inside[mine], words[np.minimum(place[mine], len(words) - 1)].astype(np.int32), -1)
+        end = np.minimum(begin + width, text_start[text_of[at] + 1])
+        order = np.argsort(which, kind="stable")
+        for mine in np.split(order, np.flatnonzero(np.diff(which[order])) + 1):
+            piece = int(members[which[mine[0]]])
+            target, answer = items.words[piece], items.answers[piece]
             member = np.zeros(1 << 16, bool)
             member[target] = True
-            likely = (member[seen] & (seen >= 0)).sum(axis=1) >= MIN_COMMON * len(target)
-            if not likely.any():
+            np.cumsum(member[words], out=shared[1:])
+            mine = mine[shared[end[mine]] - shared[begin[mine]] >= MIN_COMMON * len(target)]
+            # The answer is looked for first: it costs less than the order of the words.
+            place = begin[mine, None] + np.arange(width)
+            seen = np.where(place < end[mine, None], words[np.minimum(place, len(words) - 1)].astype(np.int32), -1)
+            answered = np.mean([(seen == word).any(axis=1) for word in answer], axis=0) >= MIN_ANSWER
+            if not answered.any():
                 continue
-            seen, where = seen[likely], text_of[at[mine][likely]]
+            seen, where = seen[answered], text_of[at[mine[answered]]]
             share = common_subsequence(seen, np.broadcast_to(target, (len(seen), len(target)))) / len(target)
-            answer = items.answers[members[piece]]
-            answered = (seen[:, :, None] == answer).any(axis=1).mean(axis=1)
-            good = (share >= MIN_COMMON) & (answered >= MIN_ANSWER)
-            found += zip(where[good].tolist(), [int(members[piece])] * int(good.sum()), share[good].tolist(), strict=True)
+            good = share >= MIN_COMMON
+            found += zip(where[good].tolist(), [piece] * int(good.sum()), share[good].tolist(), strict=True)
     return found
 
 

@@ -162,6 +162,16 @@ def test_benchmark_leaks(spark, none):
     assert decontamination.leaks(none, benchmark).count() == decontamination.leaks(docs, benchmark.where("false")).count() == 0
 
 
+def test_leaks_of_an_item_whose_copies_fill_a_third_of_the_rows(spark):
+    random = np.random.default_rng(6)
+    texts = [" ".join(random.choice(["term%d" % i for i in range(900)], 150)) for _ in range(120)]
+    item = " ".join("item%d" % i for i in range(24))
+    texts[5] += " " + item + " " + texts[6]
+    docs = spark.createDataFrame([*enumerate(texts + [item] * 60)], "doc_id bigint, text string")
+    rows = decontamination.leaks(docs, spark.createDataFrame([(1, item)], "item_id bigint, text string")).collect()
+    assert {r.doc_id for r in rows} == {5, *range(120, 180)}
+
+
 def test_toxicity_of_unseen_forms():
     random = np.random.default_rng(3)
     plain = ["river", "stone", "cloud", "paper", "window", "garden", "letter", "summer", "bridge", "forest"]
