@@ -14,7 +14,7 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokewise.settings import shared_dir
@@ -57,20 +57,21 @@ def write_archives(stored: DataFrame, path: str) -> None:
 
 
 def parse(data: bytes) -> Iterator[tuple[int, int, str | None]]:
-    """(offset, length, target URI) of each record; bytes that aren't a record have no URI."""
+    """(offset, length, target URI) of each record; bytes without a readable header have no URI."""
     at, end = 0, len(RECORD_END)
     while at < len(data):
         header = _HEADER.match(data, at)
         length = header and _LENGTH.search(header[0])
         stop = header.end() + int(length[1]) if length else -1
+        found = header and _URI.search(header[0])
+        uri = found[1].decode("utf-8", "replace") if found else "" if header else None
         if length and data[stop : stop + end] == RECORD_END.encode():
-            uri = _URI.search(header[0])
-            yield at, stop + end - at, uri[1].decode("utf-8", "replace") if uri else ""
+            yield at, stop + end - at, uri
             at = stop + end
         else:  # damaged: go on at the next record
             found = data.find(b"\r\n\r\nWARC/1.", at)
             after = found + end if found >= 0 else len(data)
-            yield at, after - at, None
+            yield at, after - at, uri
             at = after
 
 
@@ -110,8 +111,9 @@ def hash_tree(stored: DataFrame, levels: int) -> list[DataFrame]:
 def audit(first: DataFrame, second: DataFrame) -> DataFrame:
     """Records (from :func:`read_archives`) that two copies don't share.
 
-    ``state`` is ``changed``, ``missing`` (from the second copy) or ``added`` (to it), per archive
-    and offset. Equal copies, empty ones included, give no rows.
+    ``state`` is ``changed``, ``missing`` (from the second copy) or ``added`` (to it). Offsets are
+    those of the first copy, for added records of the second. A record that only moved within its
+    archive is shared. Equal copies, empty ones included, give no rows.
     """
     longest = first.select("offset").union(second.select("offset")).agg(F.max("offset")).head()[0] or 0
     levels = 1
@@ -122,11 +124,26 @@ def audit(first: DataFrame, second: DataFrame) -> DataFrame:
     for level in range(levels - 1, -1, -1):
         ours, theirs = (_within(tree[level], suspects, level + 1) for tree in trees)
         suspects = _differing(ours, theirs).select("archive", _range(level))
-    ours, theirs = (_within(copy, suspects, 0) for copy in (first, second))
-    state = F.when(F.col("theirs.sha256").isNull(), "missing").when(F.col("ours.sha256").isNull(), "added").otherwise("changed")
-    columns = [F.coalesce(f"ours.{name}", f"theirs.{name}").alias(name) for name in ("length", "uri")]
+    record = F.struct("offset", "length", "uri", "sha256")
+    ours, theirs = (_within(copy, suspects, 0).select("archive", record.alias("record")) for copy in (first, second))
+    none = F.lit(None).cast(ours.schema["record"].dataType)
+    rows = ours.select("archive", F.col("record").alias("ours"), none.alias("theirs")).union(theirs.select("archive", none, "record"))
+    # Lost or added bytes move all later records, so equal ones are matched wherever they are.
+    rows = _match(rows, "sha256").where("ours IS NULL OR theirs IS NULL")
+    rows = _match(_match(rows, "uri"), "offset")
+    state = F.when(F.col("theirs").isNull(), "missing").when(F.col("ours").isNull(), "added").otherwise("changed")
+    columns = [F.coalesce(f"ours.{name}", f"theirs.{name}").alias(name) for name in ("offset", "length", "uri")]
     sums = [F.col("ours.sha256").alias("first_sha256"), F.col("theirs.sha256").alias("second_sha256")]
-    return _differing(ours, theirs).select("archive", "offset", *columns, state.alias("state"), *sums)
+    return rows.select("archive", *columns, state.alias("state"), *sums)
+
+
+def _match(rows: DataFrame, name: str) -> DataFrame:
+    """Join records without a counterpart to the other copy's that agree in ``name``, in order of offset."""
+    single = F.col("ours").isNull() | F.col("theirs").isNull()
+    rows = rows.select("*", single.alias("single"), F.coalesce("ours", "theirs").alias("record")).withColumn("value", F.col(f"record.{name}"))
+    same = Window.partitionBy("archive", "single", "value", F.col("ours").isNull()).orderBy("record.offset")
+    numbered = rows.withColumn("number", F.row_number().over(same))
+    return numbered.groupBy("archive", "single", "value", "number").agg(F.max("ours").alias("ours"), F.max("theirs").alias("theirs")).drop("single", "value", "number")
 
 
 def _within(nodes: DataFrame, suspects: DataFrame | None, level: int) -> DataFrame:

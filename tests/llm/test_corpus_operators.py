@@ -230,4 +230,16 @@ def test_archive_audit(spark, scratch):
     assert copies[0].count() == 301 and copies[0].where("uri IS NULL").count() == 0
     assert {(r.uri, r.state) for r in warc.audit(copies[0], copies[1]).collect()} == {("http://x/7", "changed"), ("http://x/123", "changed")}
     assert warc.audit(copies[0], copies[0]).count() == 0
-    assert "missing" in {r.state for r in warc.audit(copies[0], copies[2]).collect()}
+    assert [(r.uri, r.state) for r in warc.audit(copies[0], copies[2]).collect()] == [("http://x/299", "missing")]
+    assert [(r.uri, r.state) for r in warc.audit(copies[2], copies[0]).collect()] == [("http://x/299", "added")]
+
+
+def test_archive_audit_after_lost_bytes(spark):
+    # Made-up records; the second copy lost a byte of one and the whole of another.
+    data = [f"WARC/1.1\r\nWARC-Target-URI: u{i}\r\nContent-Length: 5\r\n\r\npag{i:02}\r\n\r\n".encode() for i in range(40)]
+    copies = []
+    for parts in (data, [*data[:4], data[4].replace(b"pag", b"pa"), *data[5:20], *data[21:]]):
+        whole = b"".join(parts)
+        rows = [(0, at, length, uri, hashlib.sha256(whole[at : at + length]).hexdigest()) for at, length, uri in warc.parse(whole)]
+        copies.append(spark.createDataFrame(rows, "archive int, offset bigint, length bigint, uri string, sha256 string"))
+    assert {(r.uri, r.state) for r in warc.audit(*copies).collect()} == {("u4", "changed"), ("u20", "missing")}
