@@ -48,6 +48,8 @@ BLOCK_TAGS = {
     "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "html", "li", "main", "nav", "ol", "option",
     "p", "pre", "section", "table", "td", "th", "tr", "ul",
 }
+# What a head may hold. Anything else ends it, for its end tag may be left out.
+HEAD_TAGS = {"html", "head", "base", "link", "meta", "title", "noframes", "style", "noscript", "script", "template"}
 _NAME = re.compile(r"[a-z]+")
 
 
@@ -83,7 +85,12 @@ class BlockParser(HTMLParser):
                 del self.open[at:]
                 return
 
+    def in_head(self) -> bool:
+        return bool(self.open) and self.open[-1][0] == "head"
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or tag not in HEAD_TAGS and self.in_head():
+            self.close_to("head")
         if tag in BLOCK_TAGS:
             self.flush()
             # A paragraph ends where the next block begins, and so does a list item or cell.
@@ -102,6 +109,8 @@ class BlockParser(HTMLParser):
         self.close_to(tag)
 
     def handle_data(self, data: str) -> None:
+        if data.strip() and self.in_head():
+            self.close_to("head")
         tags = [tag for tag, _ in self.open]
         if HIDDEN_TAGS.isdisjoint(tags):
             self.parts.append(data)

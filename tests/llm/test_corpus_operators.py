@@ -219,6 +219,14 @@ def test_page_text(spark):
     assert texts[None].text == texts[99].text == "" and len(texts) == 62
 
 
+def test_head_without_end_tag():
+    whole = extraction.blocks_of(page(5))
+    assert whole and extraction.blocks_of(page(5).replace("</head>", "")) == whole
+    for start in ("<p>", "<span>", ""):
+        blocks = extraction.blocks_of(f"<html><head><meta charset=utf-8><title>t</title><noscript><img src=x>off</noscript>\n{start}Some text")
+        assert [block.text for block in blocks] == ["Some text"]
+
+
 def test_archive_audit(spark, scratch):
     pages = spark.createDataFrame([(i, f"http://x/{i}", page(i % 7) * (i % 5)) for i in range(300)] + [(None, None, None)], "page_id bigint, url string, html string")
     records = warc.records(pages)
