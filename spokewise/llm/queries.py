@@ -12,7 +12,10 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.llm import decontamination, exact_dedup, extraction, labelled, packing, quality, simhash, token_counts, token_files, toxicity
+from spokewise.llm import (
+    decontamination, exact_dedup, extraction, labelled, lexical_search, packing, quality, sharding, simhash, token_counts,
+    token_files, toxicity,
+)
 from spokewise.llm.rows import ROW_KEY
 from spokewise.settings import shared_dir
 
@@ -86,3 +89,21 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return extraction.main_text(table(spark, folder, "pages"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Shard and slot of every document among 24 shards of equal row counts, with its size and checksum.
+
+    A shard's row count is all that counts, so no shard exists only for a later, larger number of them.
+    """
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    sizes = table(spark, folder, "documents").select(
+        F.col("doc_id").cast("bigint"), (F.octet_length(text) + 8).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32")
+    )
+    placed = sharding.assign_shards(sizes, 24)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item."""
+    return lexical_search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
