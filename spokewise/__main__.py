@@ -1,6 +1,7 @@
-"""Command line: run the warehouse refresh or any job.
+"""Command line: run the warehouse refresh, the stored reports or any job.
 
     python -m spokewise refresh --feeds <csv feed folder> --warehouse <root> [--as-of 2025-07-01]
+    python -m spokewise reports --warehouse <root> [--as-of 2025-07-01]
     python -m spokewise run <job> --feeds <parquet feed folder> [--output <folder>]
     python -m spokewise list
 
@@ -15,7 +16,7 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from spokewise.plans import jobs, loading
+from spokewise.plans import jobs, loading, reports
 from spokewise.settings import resolve_as_of
 from spokewise.sources.warehouse import Warehouse
 
@@ -37,6 +38,9 @@ def main(argv: list[str] | None = None) -> None:
     refresh.add_argument("--feeds", required=True, help="folder holding <feed>.csv for the six feeds")
     refresh.add_argument("--warehouse", required=True, help="warehouse root folder")
     refresh.add_argument("--as-of", help="reporting instant (ISO date or timestamp)")
+    stored = commands.add_parser("reports", help="run all reports on a loaded warehouse and store them there")
+    stored.add_argument("--warehouse", required=True, help="warehouse root folder")
+    stored.add_argument("--as-of", help="reporting instant (ISO date or timestamp)")
     run = commands.add_parser("run", help="run one job over Parquet feeds")
     run.add_argument("job", choices=job_names())
     run.add_argument("--feeds", required=True, help="folder holding <feed>.parquet for the six feeds")
@@ -50,7 +54,10 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"spokewise-{args.command}").getOrCreate()
     if args.command == "refresh":
         warehouse = Warehouse(spark, args.warehouse)
-        loading.refresh_warehouse(warehouse, args.feeds, resolve_as_of(spark, args.as_of)).show(truncate=False)
+        loading.refresh_warehouse(warehouse, args.feeds, resolve_as_of(spark, args.as_of)).show(100, truncate=False)
+        loading.load_report(warehouse).where("error IS NOT NULL").show(100, truncate=False)
+    elif args.command == "reports":
+        reports.store_reports(loading.open_warehouse(spark, args.warehouse), resolve_as_of(spark, args.as_of)).show(100, truncate=False)
     else:
         result = getattr(jobs, args.job)(spark, args.feeds)
         if args.output:

@@ -2,38 +2,26 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PROFILE_DDL = "column_name string, position int, data_type string, null_count bigint, distinct_count bigint"
-
 
 def column_profile(df: DataFrame) -> DataFrame:
-    """One row per column of ``df``.
+    """One row per column of ``df``: ``column_name``, ``position``, ``data_type``, ``null_count``, ``distinct_count``.
 
-    All columns are profiled in one aggregation: a NULL count (rows minus non-NULL values)
-    and an exact distinct count per column. Spark plans the several distinct counts as one
-    expanded, two-level aggregation with map-side combining. The single wide result row is
-    then unpivoted into one row per column and joined with the schema facts.
+    Every column is counted by a scan of its own, which reads only that column from a columnar
+    source. Its values are counted per value first, in every task before the shuffle, so neither a
+    frequent value nor a wide table makes the profile expensive.
     """
-    fields = df.schema.fields
-    stats = []
-    for i, f in enumerate(fields):
-        col = F.col(f"`{f.name}`")
-        stats.append((F.count(F.lit(1)) - F.count(col)).alias(f"n{i}"))
-        stats.append(F.count_distinct(col).alias(f"d{i}"))
-    wide = df.agg(*stats)
-    per_column = wide.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(i).alias("i"), F.col(f"n{i}").alias("n"), F.col(f"d{i}").alias("d")) for i in range(len(fields))])
-        ).alias("s")
-    )
-    facts = df.sparkSession.createDataFrame(
-        [(i, f.name, i + 1, f.dataType.simpleString()) for i, f in enumerate(fields)],
-        "i int, column_name string, position int, data_type string",
+    return reduce(DataFrame.unionByName, [_profile(df, i, field) for i, field in enumerate(df.schema.fields, 1)]).orderBy("position")
+
+
+def _profile(df: DataFrame, position: int, field) -> DataFrame:
+    values = df.groupBy(F.col(f"`{field.name}`").alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+    nulls = F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("rows"))), F.lit(0))
+    return values.agg(nulls.alias("null_count"), F.count("value").alias("distinct_count")).select(
+        F.lit(field.name).alias("column_name"), F.lit(position).alias("position"),
+        F.lit(field.dataType.simpleString()).alias("data_type"), "null_count", "distinct_count",
     )
-    joined = per_column.join(F.broadcast(facts), F.col("s.i") == facts["i"])
-    return joined.select(
-        "column_name", "position", "data_type",
-        F.col("s.n").alias("null_count"), F.col("s.d").alias("distinct_count"),
-    ).orderBy("position")

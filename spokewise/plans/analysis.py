@@ -260,7 +260,7 @@ def customer_report(star: Star, as_of: dt.datetime, age_bands=AGE_BANDS) -> Data
     report = joined.select(
         "customer_key",
         "customer_number",
-        F.when(known, full_name(F.col("first_name"), F.col("last_name"))).alias("customer_name"),
+        full_name(F.col("first_name"), F.col("last_name")).alias("customer_name"),
         band(F.when(known, age), age_bands, AGE_BAND_ABOVE).alias("age_group"),
         segment(lifespan, sales).alias("customer_segment"),
         "total_orders",

@@ -3,15 +3,15 @@
 Each job is a pure DataFrame transform of one bronze table plus the load instant
 ``as_of``, stamped on every row as ``dwh_creation_date``. Row-wise repairs are a single
 ``select`` over the raw columns (every rule reads raw values, never another rule's
-output), so they run as one narrow, code-generated stage. Only the customer job
-(one record per id) and the product job (version end dates) shuffle, each on its key.
+output), so they run as one narrow, code-generated stage. Only the customer jobs
+(one record per id; the change history) and the product job (version end dates) shuffle.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions import codes, dates
@@ -56,6 +56,34 @@ def clean_customers(crm_cust_info: DataFrame, as_of: dt.datetime) -> DataFrame:
     return newest.select("*", _stamp(as_of))
 
 
+def customer_history(crm_cust_info: DataFrame) -> DataFrame:
+    """Change history of customers: every distinct cleaned record with its validity.
+
+    A record is valid from its create date to the day before the next later one of the same
+    customer (NULL ids being one customer); records of one date share their validity. Undated
+    records never end. The newest records are current: the undated ones if there are any.
+
+    Validity is worked out per customer and date, of which there are few even for an id that
+    holds a large share of all records, and then joined to the records.
+    """
+    records = standardise_customers(crm_cust_info).distinct()
+    created = F.col("cst_create_date")
+    dates_of_customer = records.select("cst_id", "cst_create_date").distinct()
+    undated = F.max(created.isNull()).over(Window.partitionBy("cst_id"))
+    later = F.lead(created).over(Window.partitionBy("cst_id").orderBy(created.asc_nulls_last()))
+    validity = dates_of_customer.select(
+        F.col("cst_id").alias("_id"), created.alias("_from"), F.date_sub(later, 1).alias("valid_to"),
+        (created.isNull() | (~undated & later.isNull())).alias("is_current"),
+    )
+    same = F.col("cst_id").eqNullSafe(F.col("_id")) & created.eqNullSafe(F.col("_from"))
+    return records.join(validity, same).select(
+        F.col("cst_id").alias("customer_id"), F.col("cst_key").alias("customer_number"),
+        F.col("cst_firstname").alias("first_name"), F.col("cst_lastname").alias("last_name"),
+        F.col("cst_marital_status").alias("marital_status"), F.col("cst_gndr").alias("gender"),
+        created.alias("valid_from"), "valid_to", "is_current",
+    )
+
+
 def clean_products(crm_prd_info: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Silver product versions.
 

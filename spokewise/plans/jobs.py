@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Sequence
 from functools import cached_property, lru_cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,37 +19,31 @@ from pyspark.sql import functions as F
 from spokewise.operators.history import version_valid_on
 from spokewise.operators.keys import with_gap_free_key
 from spokewise.operators.profile import column_profile as profile_columns
-from spokewise.plans import analysis, approx, cleansing, exploration, loading, quality, star
+from spokewise.plans import analysis, approx, baskets, cleansing, exploration, loading, quality, retention, star
 from spokewise.plans.loading import GOLD, SILVER
 from spokewise.settings import resolve_as_of, warehouse_dir
 from spokewise.sources import schemas
+from spokewise.sources.storage import content_state
 from spokewise.sources.tables import read_feed, read_feeds
 from spokewise.sources.warehouse import Warehouse
 
-# The feeds that each gold relation is built from.
+# The feeds that each relation built from more than its own feed, or from another one, depends on.
 _CUSTOMER_FEEDS = (schemas.CRM_CUST_INFO, schemas.ERP_CUST_AZ12, schemas.ERP_LOC_A101)
 _PRODUCT_FEEDS = (schemas.CRM_PRD_INFO, schemas.ERP_PX_CAT_G1V2)
-_GOLD_FEEDS = {
+_SOURCES = {
+    schemas.CUSTOMER_HISTORY: (schemas.CRM_CUST_INFO,),
     schemas.DIM_CUSTOMERS: _CUSTOMER_FEEDS,
     schemas.DIM_PRODUCT: _PRODUCT_FEEDS,
     schemas.FACT_SALES: (schemas.CRM_SALES_DETAILS, *_CUSTOMER_FEEDS, *_PRODUCT_FEEDS),
     schemas.CUSTOMER_REPORT: (schemas.CRM_SALES_DETAILS, *_CUSTOMER_FEEDS, *_PRODUCT_FEEDS),
 }
+_SILVER_JOBS = loading.SILVER_JOBS | {schemas.CUSTOMER_HISTORY: lambda feed, _: cleansing.customer_history(feed)}
 
 
 class LoadFailed(RuntimeError):
     """A table that a job needs could not be built."""
 
 
-def feed_states(spark: SparkSession, source_dir: str, feeds: Sequence[str]) -> dict[str, tuple]:
-    """Per feed a digest of its files' paths, sizes and modification times; no content is read."""
-    paths = {feed: f"{source_dir.rstrip('/')}/{feed}.parquet" for feed in feeds}
-    files = spark.read.format("binaryFile").load(list(paths.values()))
-    feed = F.coalesce(*(F.when(F.col("path").contains(f"/{name}.parquet"), name) for name in feeds))
-    state = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
-    return {r[0]: tuple(r[1:]) for r in files.groupBy(feed).agg(F.count(F.lit(1)), state).collect()}
-
-
 class FeedTables:
     """The silver and gold tables of one feed folder, each built when a job first needs it."""
 
@@ -59,64 +52,65 @@ class FeedTables:
         self.warehouse = Warehouse(spark, f"{warehouse_dir(spark)}/feeds-{uuid.uuid4().hex[:12]}")
         self._built: dict[tuple[str, str], tuple] = {}
 
-    def read(self, layer: str, table: str) -> DataFrame:
-        """The table as the feeds stand now."""
-        states = feed_states(self.spark, self.source_dir, _GOLD_FEEDS.get(table, (table,)))
-        with self.warehouse.publishing():
-            self._refresh(layer, table, states)
-        return loading.read_layer(self.warehouse, layer, table) if layer == SILVER else self.warehouse.read(layer, table)
-
-    def _refresh(self, layer: str, table: str, states: dict[str, tuple]) -> None:
-        feeds = _GOLD_FEEDS.get(table, (table,))
-        wanted = tuple(states.get(feed) for feed in feeds)
-        if self._built.get((layer, table)) == wanted:
-            return
-        if layer == SILVER:
-            cleaned = loading.SILVER_JOBS[table](read_feed(self.spark, self.source_dir, table), self.as_of)
-            status = loading.store(self.warehouse, SILVER, table, cleaned)
-        else:
-            loading.concurrently({feed: partial(self._refresh, SILVER, feed, states) for feed in feeds})
-            status = self.warehouse.replace(GOLD, table, self._plan(table, states))
-        if status[2] != "ok":
-            raise LoadFailed(f"{layer}.{table} could not be built") from self.warehouse.errors.get((layer, table))
-        self._built[(layer, table)] = wanted
-
-    def _plan(self, table: str, states: dict[str, tuple]) -> DataFrame:
-        def silver(name: str) -> DataFrame:
-            return loading.read_layer(self.warehouse, SILVER, name)
-
-        def gold(name: str) -> DataFrame:
-            self._refresh(GOLD, name, states)
-            return self.warehouse.read(GOLD, name)
-
+    def feed_state(self, feed: str) -> str:
+        return content_state(self.spark, f"{self.source_dir}/{feed}.parquet")
+
+    def read(self, layer: str, table: str, states: dict[str, str]) -> DataFrame:
+        """The table as built from feeds in the given states."""
+        feeds = _SOURCES.get(table, (table,))
+        wanted = tuple(states[feed] for feed in feeds)
+        if self._built.get((layer, table)) != wanted:
+            if layer == SILVER:
+                plan = _SILVER_JOBS[table](read_feed(self.spark, self.source_dir, feeds[0]), self.as_of)
+            else:
+                loading.concurrently({feed: partial(self.read, SILVER, feed, states) for feed in feeds})
+                plan = self._gold_plan(table, states)
+            if self.warehouse.replace(layer, table, plan)[2] != "ok":
+                raise LoadFailed(f"{layer}.{table} could not be built") from self.warehouse.errors.get((layer, table))
+            if layer == SILVER and self.feed_state(feeds[0]) != wanted[0]:
+                raise LoadFailed(f"{feeds[0]} changed while it was read; run the job again")
+            self._built[(layer, table)] = wanted
+        return self.warehouse.read(layer, table, schemas.published_columns(layer, table))
+
+    def _gold_plan(self, table: str, states: dict[str, str]) -> DataFrame:
         if table == schemas.DIM_CUSTOMERS:
-            return star.dim_customers(*map(silver, _CUSTOMER_FEEDS))
+            return star.dim_customers(*(self.read(SILVER, feed, states) for feed in _CUSTOMER_FEEDS))
         if table == schemas.DIM_PRODUCT:
-            return star.dim_product(*map(silver, _PRODUCT_FEEDS))
+            return star.dim_product(*(self.read(SILVER, feed, states) for feed in _PRODUCT_FEEDS))
+        customers, products = (self.read(GOLD, name, states) for name in (schemas.DIM_CUSTOMERS, schemas.DIM_PRODUCT))
         if table == schemas.FACT_SALES:
-            return star.fact_sales(silver(schemas.CRM_SALES_DETAILS), gold(schemas.DIM_PRODUCT), gold(schemas.DIM_CUSTOMERS))
-        return analysis.customer_report(
-            star.Star(gold(schemas.DIM_CUSTOMERS), gold(schemas.DIM_PRODUCT), gold(schemas.FACT_SALES)), self.as_of
-        )
+            return star.fact_sales(self.read(SILVER, schemas.CRM_SALES_DETAILS, states), products, customers)
+        return analysis.customer_report(star.Star(customers, products, self.read(GOLD, schemas.FACT_SALES, states)), self.as_of)
 
 
 class FeedStar:
-    """The star schema over a feed folder; a relation is built only when a report asks for it."""
+    """What one report sees of a feed folder: all its relations come from the same state of the feeds.
+
+    The feeds are looked at once; a relation is built only when the report asks for it.
+    """
 
     def __init__(self, tables: FeedTables):
         self._tables = tables
+        self._states = {feed: tables.feed_state(feed) for feed in schemas.FEEDS}
+
+    def silver(self, table: str) -> DataFrame:
+        return self._tables.read(SILVER, table, self._states)
 
     @cached_property
     def customers(self) -> DataFrame:
-        return self._tables.read(GOLD, schemas.DIM_CUSTOMERS)
+        return self._tables.read(GOLD, schemas.DIM_CUSTOMERS, self._states)
 
     @cached_property
     def products(self) -> DataFrame:
-        return self._tables.read(GOLD, schemas.DIM_PRODUCT)
+        return self._tables.read(GOLD, schemas.DIM_PRODUCT, self._states)
 
     @cached_property
     def sales(self) -> DataFrame:
-        return self._tables.read(GOLD, schemas.FACT_SALES)
+        return self._tables.read(GOLD, schemas.FACT_SALES, self._states)
+
+    @cached_property
+    def customer_report(self) -> DataFrame:
+        return self._tables.read(GOLD, schemas.CUSTOMER_REPORT, self._states)
 
 
 @lru_cache(maxsize=16)
@@ -135,7 +129,7 @@ def feed_star(spark: SparkSession, source_dir: str) -> FeedStar:
 
 def _silver(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """The cleansed table, built from its feed alone."""
-    return feed_tables(spark, source_dir).read(SILVER, table)
+    return feed_star(spark, source_dir).silver(table)
 
 
 # -- silver ----------------------------------------------------------------------------------
@@ -196,25 +190,19 @@ def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dim_customers_gender_fallback(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer dimension whose unknown CRM gender falls back to a known ERP gender."""
-    return star.dim_customers(
-        _silver(spark, source_dir, schemas.CRM_CUST_INFO),
-        _silver(spark, source_dir, schemas.ERP_CUST_AZ12),
-        _silver(spark, source_dir, schemas.ERP_LOC_A101),
-        gender_fallback=True,
-    )
+    tables = feed_star(spark, source_dir)
+    return star.dim_customers(*map(tables.silver, _CUSTOMER_FEEDS), gender_fallback=True)
 
 
 def customer_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return feed_tables(spark, source_dir).read(GOLD, schemas.CUSTOMER_REPORT)
+    return feed_star(spark, source_dir).customer_report
 
 
 def customer_report_fixed_age_bands(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer report whose age groups follow their labels (30-39, then 40 and over),
     derived from the published report and the customers' birth dates."""
-    return analysis.with_age_bands(
-        customer_report(spark, source_dir), feed_star(spark, source_dir).customers,
-        resolve_as_of(spark), analysis.AGE_BANDS_BY_LABEL,
-    )
+    s = feed_star(spark, source_dir)
+    return analysis.with_age_bands(s.customer_report, s.customers, resolve_as_of(spark), analysis.AGE_BANDS_BY_LABEL)
 
 
 def customer_report_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -379,7 +367,7 @@ def duplicate_customer_records(spark: SparkSession, source_dir: str) -> DataFram
 
 def orphan_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     s = feed_star(spark, source_dir)
-    return quality.orphan_sales_lines(_silver(spark, source_dir, schemas.CRM_SALES_DETAILS), s.products, s.customers)
+    return quality.orphan_sales_lines(s.silver(schemas.CRM_SALES_DETAILS), s.products, s.customers)
 
 
 def sales_repair_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -393,13 +381,14 @@ def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sales_at_product_version(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each silver sales line matched to the product version valid on its order date."""
-    sales = _silver(spark, source_dir, schemas.CRM_SALES_DETAILS).select(
+    tables = feed_star(spark, source_dir)
+    sales = tables.silver(schemas.CRM_SALES_DETAILS).select(
         F.col("sls_ord_num").alias("order_number"),
         F.col("sls_prd_key").alias("product_number"),
         F.col("sls_order_dt").alias("order_date"),
         F.col("sls_sales").alias("sales_amount"),
     )
-    versions = _silver(spark, source_dir, schemas.CRM_PRD_INFO).select(
+    versions = tables.silver(schemas.CRM_PRD_INFO).select(
         F.col("prd_key").alias("version_key"), "prd_start_dt", "prd_end_dt",
         F.col("prd_id").alias("product_id"), "cat_id", "prd_cost",
     )
@@ -439,12 +428,28 @@ def category_price_bands(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def product_margins(spark: SparkSession, source_dir: str) -> DataFrame:
     """Yearly margin per product at the cost valid when each line was ordered."""
-    sales = _silver(spark, source_dir, schemas.CRM_SALES_DETAILS)
-    return analysis.product_margins(sales, _silver(spark, source_dir, schemas.CRM_PRD_INFO))
+    tables = feed_star(spark, source_dir)
+    return analysis.product_margins(tables.silver(schemas.CRM_SALES_DETAILS), tables.silver(schemas.CRM_PRD_INFO))
+
+
+def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every distinct record of each customer with the days on which it was valid."""
+    return _silver(spark, source_dir, schemas.CUSTOMER_HISTORY)
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products that share orders, and how much more often than by chance."""
+    products = _silver(spark, source_dir, schemas.CRM_PRD_INFO)
+    return baskets.products_bought_together(read_feed(spark, source_dir, schemas.CRM_SALES_DETAILS), products)
+
+
+def repeat_purchase_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every customer of the years before 2024 the chance of buying again in 2024."""
+    return retention.repeat_purchase_scores(feed_star(spark, source_dir).sales, dt.date(2024, 1, 1))
 
 
 def customer_source_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer numbers on which the CRM and the two ERP feeds disagree."""
     crm = read_feed(spark, source_dir, schemas.CRM_CUST_INFO)
-    demographics = _silver(spark, source_dir, schemas.ERP_CUST_AZ12)
-    return quality.customer_source_mismatches(crm, demographics, _silver(spark, source_dir, schemas.ERP_LOC_A101))
+    tables = feed_star(spark, source_dir)
+    return quality.customer_source_mismatches(crm, tables.silver(schemas.ERP_CUST_AZ12), tables.silver(schemas.ERP_LOC_A101))

@@ -3,80 +3,32 @@
 Every step refreshes its tables through the warehouse store (new version, published only
 after a successful write), so a failed table keeps its previous rows while the others
 still load, and a stopped run can simply be started again. Each step returns audit rows
-``(layer, table_name, status, row_count)``.
+``(layer, table_name, status, row_count)``, and stores them with the reasons of failures
+(:func:`load_report`).
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spokewise.plans import cleansing
 from spokewise.plans.analysis import customer_report
 from spokewise.plans.star import Star, dim_customers, dim_product, fact_sales
 from spokewise.sources import schemas
 from spokewise.sources.csv_feeds import feed_path, read_csv_feed
-from spokewise.sources.warehouse import Published, Warehouse
+from spokewise.sources.warehouse import Staged, Warehouse
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
-
-# Silver tables stored in hash buckets of a key, one folder per bucket, so that a merge
-# rewrites only the buckets its batch touches: table -> (key column, bucket column, most
-# buckets). Customers grow with the business; the product history stays small.
-CUSTOMER_BUCKET = "cst_bucket"
-PRODUCT_BUCKET = "prd_bucket"
-BUCKETED = {
-    schemas.CRM_CUST_INFO: ("cst_id", CUSTOMER_BUCKET, None),
-    schemas.CRM_PRD_INFO: (cleansing.SOURCE_KEY, PRODUCT_BUCKET, 64),
-}
-
-
-def bucket_count(spark: SparkSession, table: str, buckets: int | None = None) -> int:
-    """Buckets for a new table: the argument, else the session's shuffle parallelism (which
-    a large cluster raises with the data, keeping each bucket a task-sized piece), capped
-    for tables that do not grow."""
-    if buckets:
-        return buckets
-    count = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cap = BUCKETED.get(table, (None, None, None))[2]
-    return min(count, cap) if cap else count
-
-
-def key_bucket(key: str, buckets: int):
-    """Bucket of a key: the same Murmur3 hash and modulus Spark's hash partitioning uses, so
-    a hash repartitioning on the key into ``buckets`` partitions gives each bucket to exactly
-    one task (adaptive execution may hand one task several neighbouring buckets)."""
-    return F.pmod(F.hash(key), F.lit(buckets))
-
-
-def by_key(df: DataFrame, key: str, buckets: int) -> DataFrame:
-    """Hash-repartition on the key into ``buckets`` partitions. When that is the session's
-    shuffle parallelism the count is left implicit, so adaptive execution may coalesce small
-    partitions (it never coalesces an explicit count)."""
-    if buckets == int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
-        return df.repartition(key)
-    return df.repartition(buckets, key)
-
-
-def bucketed(table: str, df: DataFrame, buckets: int) -> tuple[DataFrame, list[str] | None]:
-    """The rows to store for a table and the columns its folders are partitioned by."""
-    if table not in BUCKETED:
-        return df, None
-    key, column, _ = BUCKETED[table]
-    return by_key(df, key, buckets).withColumn(column, key_bucket(key, buckets)), [column]
-
-
-def store(warehouse: Warehouse, layer: str, table: str, df: DataFrame, buckets: int | None = None) -> tuple:
-    """Full refresh of one table in its stored layout."""
-    count = bucket_count(warehouse.spark, table, buckets)
-    rows, partition_by = bucketed(table, df, count)
-    declared = {BRONZE: schemas.BRONZE_DDL, SILVER: schemas.SILVER_DDL}.get(layer, {}).get(table)
-    published = [f.name for f in schemas.struct(declared).fields] if declared and partition_by else None
-    return warehouse.replace(layer, table, rows, partition_by, count if partition_by else None, published)
+# Where each layer's last load is reported, with the reasons of failures.
+AUDIT = "audit"
+REPORT_DDL = f"{schemas.AUDIT_DDL}, error string"
 
 
 def concurrently(tasks: dict[str, Callable[[], tuple]], workers: int = 6) -> dict[str, tuple]:
@@ -89,27 +41,58 @@ def concurrently(tasks: dict[str, Callable[[], tuple]], workers: int = 6) -> dic
 
 def read_layer(warehouse: Warehouse, layer: str, table: str) -> DataFrame:
     """A stored table with its declared columns only (storage-only columns dropped)."""
-    ddl = {BRONZE: schemas.BRONZE_DDL, SILVER: schemas.SILVER_DDL}[layer][table]
-    return warehouse.read(layer, table, [f.name for f in schemas.struct(ddl).fields])
+    return warehouse.read(layer, table, schemas.published_columns(layer, table))
 
 
 # -- bronze --------------------------------------------------------------------------------
-def load_bronze(warehouse: Warehouse, feed_dir: str, multi_line: bool = True) -> DataFrame:
+def load_bronze(warehouse: Warehouse, feed_dir: str, one_line_feeds: Collection[str] = ()) -> DataFrame:
     """Full refresh of the six bronze tables from ``<feed_dir>/<feed>.csv``.
 
     A feed with a value that does not parse as its column type fails alone and its bronze
-    table keeps its previous rows.
+    table keeps its previous rows. ``one_line_feeds`` names feeds whose text never holds line
+    breaks: Spark splits their files over many tasks, while other files are read by one task each.
     """
     def load(feed: str) -> Callable[[], tuple]:
         def run() -> tuple:
-            df = read_csv_feed(warehouse.spark, feed_path(feed_dir, feed), schemas.BRONZE_DDL[feed], multi_line)
+            try:
+                path, ddl = feed_path(feed_dir, feed), schemas.BRONZE_DDL[feed]
+                df = read_csv_feed(warehouse.spark, path, ddl, multi_line=feed not in one_line_feeds)
+            except AnalysisException as error:  # the feed wasn't delivered
+                warehouse.errors[(BRONZE, feed)] = error
+                return warehouse.failed(BRONZE, feed)
             return warehouse.replace(BRONZE, feed, df)
         return run
 
-    with warehouse.publishing():
-        results = concurrently({feed: load(feed) for feed in schemas.FEEDS})
-    warehouse.register(BRONZE)
-    return warehouse.audit([results[feed] for feed in schemas.FEEDS])
+    results = concurrently({feed: load(feed) for feed in schemas.FEEDS})
+    return _finished(warehouse, BRONZE, [results[feed] for feed in schemas.FEEDS])
+
+
+def _finished(warehouse: Warehouse, layer: str, rows: list[tuple], register: bool = True) -> DataFrame:
+    """The audit rows of a step, which is also stored together with the reasons of failures."""
+    reasons = [(*row, failure_reason(warehouse.errors.get(row[:2])) if row[2] == "failed" else None) for row in rows]
+    report = warehouse.spark.createDataFrame(reasons, REPORT_DDL).coalesce(1)
+    warehouse.replace(AUDIT, f"{layer}_load", report)
+    if register:
+        warehouse.register(layer)
+    return warehouse.audit(rows)
+
+
+def failure_reason(error: BaseException | None) -> str:
+    """The innermost message of an error, which names the rejected value."""
+    if error is None:
+        return "its input has not been loaded"
+    message = str(error)
+    causes = re.findall(r"(?:unparsable|impossible) [^\n]*", message)
+    return causes[-1] if causes else message.strip().split("\n")[0] or type(error).__name__
+
+
+def load_report(warehouse: Warehouse) -> DataFrame:
+    """What the last load of each layer did: status, current rows and reason of failure per table.
+
+    It is stored in the warehouse, so it outlives the process that ran the load.
+    """
+    steps = [warehouse.read(AUDIT, name) for layer, name in warehouse.tables() if layer == AUDIT]
+    return reduce(DataFrame.unionByName, steps, warehouse.spark.createDataFrame([], REPORT_DDL))
 
 
 # -- silver --------------------------------------------------------------------------------
@@ -127,7 +110,6 @@ def load_silver(
     warehouse: Warehouse,
     as_of: dt.datetime,
     bronze: dict[str, DataFrame] | None = None,
-    buckets: int | None = None,
 ) -> DataFrame:
     """Rebuild the six silver tables, every row stamped with the one load instant ``as_of``.
 
@@ -139,15 +121,14 @@ def load_silver(
         def run() -> tuple:
             try:
                 source = bronze[table] if bronze is not None else read_layer(warehouse, BRONZE, table)
-            except KeyError:  # no bronze table yet
+            except KeyError as error:  # no bronze table yet
+                warehouse.errors[(SILVER, table)] = error
                 return warehouse.failed(SILVER, table)
-            return store(warehouse, SILVER, table, SILVER_JOBS[table](source, as_of), buckets)
+            return warehouse.replace(SILVER, table, SILVER_JOBS[table](source, as_of))
         return run
 
-    with warehouse.publishing():
-        results = concurrently({table: load(table) for table in SILVER_JOBS})
-    warehouse.register(SILVER)
-    return warehouse.audit([results[table] for table in SILVER_JOBS])
+    results = concurrently({table: load(table) for table in SILVER_JOBS})
+    return _finished(warehouse, SILVER, [results[table] for table in SILVER_JOBS])
 
 
 def silver_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -171,22 +152,23 @@ def publish_gold(warehouse: Warehouse, as_of: dt.datetime, with_report: bool = T
     Surrogate keys are numbered anew on every build, so relations of different builds don't fit
     together: if any relation fails, all of them keep their previous content.
     """
-    staged: dict[str, Published] = {}
+    staged: dict[str, Staged] = {}
+    version = warehouse.new_version()
 
     def build(name: str, plan: Callable[[], DataFrame]) -> None:
         try:
-            version = warehouse.stage(GOLD, name, plan())
+            written = warehouse.stage(GOLD, name, plan(), version)
         except Exception as error:  # missing or broken inputs
             warehouse.errors[(GOLD, name)] = error
-            version = None
-        if version:
-            staged[name] = version
+            written = None
+        if written:
+            staged[name] = written
 
     def silver(table: str) -> DataFrame:
         return read_layer(warehouse, SILVER, table)
 
     def built(name: str) -> DataFrame:
-        return warehouse.spark.read.parquet(staged[name].location)
+        return warehouse.read_staged(staged[name])
 
     # The two dimensions are independent; the fact needs both, the report needs all three.
     concurrently({
@@ -202,27 +184,23 @@ def publish_gold(warehouse: Warehouse, as_of: dt.datetime, with_report: bool = T
         build(schemas.CUSTOMER_REPORT, lambda: customer_report(
             Star(*(built(name) for name in names)), as_of))
         names.append(schemas.CUSTOMER_REPORT)
-    with warehouse.publishing():
-        complete = len(staged) == len(names)
-        rows = [warehouse.publish(GOLD, name, staged[name]) if complete else warehouse.failed(GOLD, name) for name in names]
-    if register:
-        warehouse.register(GOLD)
-    return warehouse.audit(rows)
+    if len(staged) == len(names):
+        return _finished(warehouse, GOLD, warehouse.publish([staged[name] for name in names]), register)
+    return _finished(warehouse, GOLD, [warehouse.failed(GOLD, name) for name in names], register)
 
 
 # -- the whole refresh -----------------------------------------------------------------------
-def refresh_warehouse(warehouse: Warehouse, feed_dir: str, as_of: dt.datetime) -> DataFrame:
+def refresh_warehouse(warehouse: Warehouse, feed_dir: str, as_of: dt.datetime, one_line_feeds: Collection[str] = ()) -> DataFrame:
     """Bronze load, silver load and gold publication in order, each running even if an
     earlier table failed; returns the audit rows of all three layers."""
-    bronze = load_bronze(warehouse, feed_dir)
+    bronze = load_bronze(warehouse, feed_dir, one_line_feeds)
     silver = load_silver(warehouse, as_of)
     gold = publish_gold(warehouse, as_of)
     return bronze.unionByName(silver).unionByName(gold)
 
 
 def table_inventory(warehouse: Warehouse) -> DataFrame:
-    """Every published relation of the three layers with its kind and row count (counts
-    are those measured when each version was written)."""
+    """Every published relation of the three layers with its kind and row count."""
     rows = [
         (layer, name, "stored table", warehouse.row_count(layer, name))
         for layer, name in warehouse.tables()
@@ -231,6 +209,22 @@ def table_inventory(warehouse: Warehouse) -> DataFrame:
     return warehouse.spark.createDataFrame(rows, "layer string, table_name string, table_type string, row_count bigint")
 
 
+def remove_old_versions(warehouse: Warehouse, copies_kept: int = 1) -> DataFrame:
+    """Free the storage of superseded table copies that loads, streams and reports of this run left behind.
+
+    Keeps the newest ``copies_kept`` copies of every table. Returns ``layer``, ``table_name``,
+    ``copies_left`` and ``row_count`` of each bronze, silver and gold relation. Copies from earlier
+    runs are not deleted; ``Warehouse.superseded`` lists them for the storage's own clean-up.
+    """
+    warehouse.remove_superseded(copies_kept)
+    rows = [
+        (layer, name, warehouse.copies(layer, name), warehouse.row_count(layer, name))
+        for layer, name in warehouse.tables()
+        if layer in (BRONZE, SILVER, GOLD)
+    ]
+    return warehouse.spark.createDataFrame(rows, "layer string, table_name string, copies_left bigint, row_count bigint")
+
+
 def open_warehouse(spark: SparkSession, root: str) -> Warehouse:
     """Attach to the warehouse under ``root`` and expose its tables by name."""
     warehouse = Warehouse(spark, root)

@@ -1,5 +1,8 @@
 """Incremental loads into the silver layer: new CRM customer records and new product
-versions merged into the stored tables, idempotently."""
+versions merged into the stored tables.
+
+A merge writes the whole merged table as a new copy and then makes it the current one, so a failed
+or stopped merge changes nothing, and repeating a merge gives the same rows."""
 
 from __future__ import annotations
 
@@ -10,49 +13,37 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.dates import instant
 from spokewise.operators.dedup import latest_per_key, newest_first
-from spokewise.operators.merge import rewrite_buckets
 from spokewise.plans import cleansing
-from spokewise.plans.loading import CUSTOMER_BUCKET, PRODUCT_BUCKET, SILVER, key_bucket, read_layer, store
+from spokewise.plans.loading import SILVER, read_layer
 from spokewise.sources import schemas
 from spokewise.sources.warehouse import Warehouse
 
 CUSTOMERS, PRODUCTS = schemas.CRM_CUST_INFO, schemas.CRM_PRD_INFO
 
 
-def load_customers(warehouse: Warehouse, crm_cust_info: DataFrame, as_of: dt.datetime, buckets: int | None = None) -> tuple:
+def load_customers(warehouse: Warehouse, crm_cust_info: DataFrame, as_of: dt.datetime) -> tuple:
     """Full load of the silver customer table from a batch of raw CRM records."""
-    return store(warehouse, SILVER, CUSTOMERS, cleansing.clean_customers(crm_cust_info, as_of), buckets)
+    return warehouse.replace(SILVER, CUSTOMERS, cleansing.clean_customers(crm_cust_info, as_of))
 
 
 def upsert_customers(warehouse: Warehouse, crm_cust_info: DataFrame, as_of: dt.datetime) -> tuple:
     """Merge a batch of raw CRM customer records into the stored silver customer table.
 
     New ids are inserted; for a known id the stored record is replaced when a batch record
-    wins by the silver rule (newest create date, a NULL date counting as newest). Only the
-    buckets of the batch's ids are rewritten. Rerunning the same batch changes nothing,
-    since the stored winner competes with the batch again and wins again.
+    wins by the silver rule (newest create date, a NULL date counting as newest). Rerunning
+    the same batch changes nothing, since the stored winner wins against it again.
     """
-    buckets = warehouse.buckets(SILVER, CUSTOMERS)
-    batch = (
-        cleansing.standardise_customers(crm_cust_info)
-        .select("*", instant(as_of).alias(cleansing.STAMP))
-        .withColumn(CUSTOMER_BUCKET, key_bucket("cst_id", buckets))
-    )
-
-    def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        candidates = stored.unionByName(incoming).drop(CUSTOMER_BUCKET)
-        record = [name for name in candidates.columns if name != cleansing.STAMP]
-        # A record that arrives again keeps the time of its first load.
-        distinct = candidates.groupBy(*record).agg(F.min(cleansing.STAMP).alias(cleansing.STAMP))
-        winners = latest_per_key(distinct, ["cst_id"], newest_first("cst_create_date"))
-        return winners.withColumn(CUSTOMER_BUCKET, key_bucket("cst_id", buckets))
-
-    return rewrite_buckets(warehouse, SILVER, CUSTOMERS, "cst_id", CUSTOMER_BUCKET, batch, combine)
+    batch = cleansing.standardise_customers(crm_cust_info).select("*", instant(as_of).alias(cleansing.STAMP))
+    candidates = warehouse.read(SILVER, CUSTOMERS).unionByName(batch)
+    record = [name for name in candidates.columns if name != cleansing.STAMP]
+    # A record that arrives again keeps the time of its first load.
+    distinct = candidates.groupBy(*record).agg(F.min(cleansing.STAMP).alias(cleansing.STAMP))
+    return warehouse.replace(SILVER, CUSTOMERS, latest_per_key(distinct, ["cst_id"], newest_first("cst_create_date")))
 
 
-def load_products(warehouse: Warehouse, crm_prd_info: DataFrame, as_of: dt.datetime, buckets: int | None = None) -> tuple:
+def load_products(warehouse: Warehouse, crm_prd_info: DataFrame, as_of: dt.datetime) -> tuple:
     """Full load of the silver product table from a batch of raw product versions."""
-    return store(warehouse, SILVER, PRODUCTS, cleansing.clean_products(crm_prd_info, as_of), buckets)
+    return warehouse.replace(SILVER, PRODUCTS, cleansing.clean_products(crm_prd_info, as_of))
 
 
 _VERSION = ("prd_id", "cat_id", "prd_key", "prd_nm", "prd_cost", "prd_line", "prd_start_dt", cleansing.SOURCE_KEY)
@@ -63,33 +54,19 @@ def merge_product_versions(warehouse: Warehouse, crm_prd_info: DataFrame, as_of:
 
     A version already stored is not added again: per distinct version the merged table
     holds as many copies as the larger of the stored and the incoming count, so rerunning
-    a batch adds nothing while repeats inside one batch are kept. End dates of every raw
-    key in the touched buckets are recomputed over the merged history.
+    a batch adds nothing while repeats inside one batch are kept. End dates are recomputed
+    over the merged history.
     """
-    buckets = warehouse.buckets(SILVER, PRODUCTS)
-    source = cleansing.SOURCE_KEY
-    batch = cleansing.clean_products(crm_prd_info, as_of).withColumn(PRODUCT_BUCKET, key_bucket(source, buckets))
-
-    def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        stamp = cleansing.STAMP
-        tagged = stored.select(*_VERSION, stamp, F.lit(1).alias("_s"), F.lit(0).alias("_b")).unionByName(
-            incoming.select(*_VERSION, stamp, F.lit(0).alias("_s"), F.lit(1).alias("_b"))
-        )
-        # A version that arrives again keeps the time of its first load.
-        counts = tagged.groupBy(*_VERSION).agg(F.greatest(F.sum("_s"), F.sum("_b")).alias("_n"), F.min(stamp).alias(stamp))
-        versions = counts.select(*_VERSION, stamp, F.explode(F.array_repeat(F.lit(0), F.col("_n").cast("int"))).alias("_copy"))
-        c = F.col
-        end = cleansing.product_version_end(
-            c(cleansing.SOURCE_KEY), c("prd_start_dt"), c("prd_id"), c("prd_nm"), c("prd_cost"), c("prd_line")
-        )
-        return versions.select(
-            "prd_id", "cat_id", "prd_key", "prd_nm", "prd_cost", "prd_line", "prd_start_dt",
-            end.alias("prd_end_dt"),
-            stamp,
-            cleansing.SOURCE_KEY,
-        ).withColumn(PRODUCT_BUCKET, key_bucket(source, buckets))
-
-    return rewrite_buckets(warehouse, SILVER, PRODUCTS, source, PRODUCT_BUCKET, batch, combine)
+    stamp = cleansing.STAMP
+    stored = warehouse.read(SILVER, PRODUCTS).select(*_VERSION, stamp, F.lit(1).alias("_s"), F.lit(0).alias("_b"))
+    batch = cleansing.clean_products(crm_prd_info, as_of).select(*_VERSION, stamp, F.lit(0).alias("_s"), F.lit(1).alias("_b"))
+    # A version that arrives again keeps the time of its first load.
+    copies = F.greatest(F.sum("_s"), F.sum("_b"))
+    counts = stored.unionByName(batch).groupBy(*_VERSION).agg(copies.alias("_n"), F.min(stamp).alias(stamp))
+    versions = counts.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_n").cast("int"))))
+    key = [F.col(name) for name in (cleansing.SOURCE_KEY, "prd_start_dt", "prd_id", "prd_nm", "prd_cost", "prd_line")]
+    merged = versions.withColumn("prd_end_dt", cleansing.product_version_end(*key))
+    return warehouse.replace(SILVER, PRODUCTS, merged.select(*schemas.published_columns(SILVER, PRODUCTS), cleansing.SOURCE_KEY))
 
 
 def silver_customers_table(warehouse: Warehouse) -> DataFrame:

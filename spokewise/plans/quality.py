@@ -27,21 +27,17 @@ def orphan_sales_lines(sales: DataFrame, products: DataFrame, customers: DataFra
     """Silver sales lines whose product number or customer id has no dimension row
     (NULL keys included), as two rows ``unknown_product`` and ``unknown_customer``.
 
-    One pass over the lines: each is left-joined to the distinct dimension keys (which
-    cannot multiply lines) and both misses are counted in one aggregation.
+    Lines are counted per product number and per customer id first, so only one row per key
+    looks for its dimension row, however many lines a key has.
     """
-    known_products = products.select(F.col("product_number").alias("_pn")).distinct().withColumn("_p_hit", F.lit(True))
-    known_customers = customers.select(F.col("customer_id").alias("_cid")).distinct().withColumn("_c_hit", F.lit(True))
-    flagged = (
-        sales.select("sls_prd_key", "sls_cust_id")
-        .join(known_products, F.col("sls_prd_key") == F.col("_pn"), "left")
-        .join(known_customers, F.col("sls_cust_id") == F.col("_cid"), "left")
-    )
-    counts = flagged.agg(
-        F.count_if(F.col("_p_hit").isNull()).alias("unknown_product"),
-        F.count_if(F.col("_c_hit").isNull()).alias("unknown_customer"),
-    )
-    return counts.unpivot([], ["unknown_product", "unknown_customer"], "reason", "line_count")
+
+    def unmatched(reason: str, key: str, dimension: DataFrame, dimension_key: str) -> DataFrame:
+        lines = sales.groupBy(F.col(key).alias("key")).agg(F.count(F.lit(1)).alias("lines"))
+        missing = lines.join(dimension.select(F.col(dimension_key).alias("key")), "key", "leftanti")
+        return missing.agg(F.coalesce(F.sum("lines"), F.lit(0)).alias("line_count")).select(F.lit(reason).alias("reason"), "line_count")
+
+    by_product = unmatched("unknown_product", "sls_prd_key", products, "product_number")
+    return by_product.unionByName(unmatched("unknown_customer", "sls_cust_id", customers, "customer_id"))
 
 
 REPAIR_RULES = ("order_date", "ship_date", "due_date", "amount", "quantity", "price")

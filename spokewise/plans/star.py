@@ -56,12 +56,15 @@ def dim_customers(
     ``cst_id`` ascending, NULL last (ties broken by the remaining columns). Gender is the CRM gender; with ``gender_fallback`` an
     unknown CRM gender takes a known ERP gender instead.
     """
-    cu = customers.alias("cu")
+    # Customers without a number match nothing. They get different stand-ins for the join, which
+    # spreads them over all tasks; the number itself still decides what matches.
+    number = F.coalesce("cst_key", F.concat(F.lit("none-"), F.xxhash64(*customers.columns).cast("string")))
+    cu = customers.withColumn("_spread", number).alias("cu")
     az = demographics.select(F.col("cid").alias("az_cid"), "bdate", F.col("gen").alias("erp_gen"))
     lo = locations.select(F.col("cid").alias("lo_cid"), "cntry")
     joined = (
-        cu.join(az, F.col("cu.cst_key") == F.col("az_cid"), "left")
-        .join(lo, F.col("cu.cst_key") == F.col("lo_cid"), "left")
+        cu.join(az, (F.col("_spread") == F.col("az_cid")) & F.col("cst_key").isNotNull(), "left")
+        .join(lo, (F.col("_spread") == F.col("lo_cid")) & F.col("cst_key").isNotNull(), "left")
     )
     rows = joined.select(
         F.col("cst_id").alias("customer_id"),

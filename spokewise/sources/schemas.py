@@ -51,6 +51,15 @@ GOLD_RELATIONS = (DIM_CUSTOMERS, DIM_PRODUCT, FACT_SALES, CUSTOMER_REPORT)
 
 AUDIT_DDL = "layer string, table_name string, status string, row_count bigint"
 
+# Change history of customers, kept beside the silver tables.
+CUSTOMER_HISTORY = "customer_history"
+
+
+def published_columns(layer: str, table: str) -> list[str]:
+    """Declared columns of a bronze or silver table, without those that only storage needs; none if undeclared."""
+    declared = {"bronze": BRONZE_DDL, "silver": SILVER_DDL}.get(layer, {}).get(table)
+    return [field.name for field in struct(declared).fields] if declared else []
+
 
 def struct(ddl: str) -> T.StructType:
     """Parse a DDL column list into a StructType (needs a running session)."""

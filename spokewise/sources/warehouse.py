@@ -1,61 +1,48 @@
 """The warehouse store: bronze, silver and gold layers of Parquet tables under one root.
 
-A full refresh never overwrites rows in place. Each refresh writes the new rows into a
-fresh version folder ``<root>/<layer>/<table>/v<time>-<id>``; only after that write has
-committed is the version published, by appending one row to the publish log
-``<root>/_published`` (a JSON table). Readers follow the latest published version, so:
+A refresh never touches stored rows. It writes a new copy of a table into a folder of its own,
+``<root>/<layer>/<table>/<version>``, and publishes it by creating the empty file
+``<root>/_published/<version>``. The newest published copy of a table is the current one, so:
 
-* a failed or interrupted refresh leaves the previous rows readable (the new folder is
-  never published);
+* a failed or interrupted refresh leaves the previous rows readable;
 * rerunning a refresh replaces rows and never adds them;
-* later sessions see the same tables (``Warehouse(spark, root)`` reads the log), and
-  ``register()`` exposes them as ``<layer>.<table>`` in the session catalog.
+* tables written under one version, such as the gold relations, become current together;
+* later sessions see the same tables, and ``register()`` exposes them as ``<layer>.<table>``.
 
-Row counts come from an ``Observation`` on the write itself, so no second pass is made.
+Streams add rows to a table by versions that only hold more rows; a table is then its newest full
+copy and the additions since. One writer works on a warehouse at a time.
 """
 
 from __future__ import annotations
 
-import json
 import threading
 import time
 import uuid
-from contextlib import contextmanager
-from dataclasses import astuple, dataclass, replace
-from functools import reduce
+from bisect import insort
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from spokewise.sources.schemas import AUDIT_DDL
+from spokewise.sources import storage
+from spokewise.sources.schemas import AUDIT_DDL, published_columns
 
-LOG_DDL = (
-    "layer string, table_name string, location string, row_count bigint, published_at bigint, "
-    "buckets int, columns string, schema string, overlays string"
-)
+PUBLISHED = "_published"
+# Between a version's name and the key of what it adds.
+_ADDS = "+"
+# Folders written by this process; no others are ever removed.
+_WRITTEN_HERE: set[str] = set()
 
 
 @dataclass(frozen=True)
-class Published:
-    location: str
+class Staged:
+    """A written table that isn't published yet."""
+
+    layer: str
+    name: str
+    version: str
     row_count: int
-    published_at: int
-    buckets: int | None = None
-    columns: str | None = None  # comma-separated published columns; NULL: all stored columns
-    schema: str | None = None  # JSON schema of the stored rows, so that an empty table can be read
-    # JSON object: the bucket column, and folders that hold the current rows of some buckets.
-    overlays: str | None = None
-
-    def sources(self) -> list[tuple[str, str]]:
-        """Folders of the current rows, each with the condition that picks them."""
-        if not self.overlays:
-            return [(self.location, "true")]
-        stored = json.loads(self.overlays)
-        pick = {folder: ", ".join(map(str, buckets)) for folder, buckets in stored["folders"].items()}
-        base = f"coalesce({stored['column']} NOT IN ({', '.join(pick.values())}), true)"
-        return [(self.location, base), *((folder, f"{stored['column']} IN ({buckets})") for folder, buckets in pick.items())]
 
 
 class Warehouse:
@@ -64,190 +51,151 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._current: dict[tuple[str, str], Published] = {}
         self.errors: dict[tuple[str, str], Exception] = {}  # why a table's last refresh failed
-        self._pending: list[tuple] | None = None
         self._lock = threading.Lock()  # loads of several tables may publish concurrently
-        self._frames: dict[tuple, DataFrame] = {}
-        self._load_log()
-
-    # -- publish log -------------------------------------------------------------
-    @property
-    def _log_dir(self) -> str:
-        return f"{self.root}/_published"
-
-    def _load_log(self) -> None:
-        try:
-            log = self.spark.read.schema(LOG_DDL).json(self._log_dir)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return  # a new warehouse; opening one never writes
-        fields = ("location", "row_count", "published_at", "buckets", "columns", "schema", "overlays")
-        latest = log.groupBy("layer", "table_name").agg(F.max(F.struct(F.col("published_at").alias("newest"), *fields)).alias("last"))
-        for r in latest.select("layer", "table_name", *(f"last.{name}" for name in fields)).collect():  # one row per table
-            self._current[(r.layer, r.table_name)] = Published(*r[2:])
-
-    def _append_log(self, layer: str, name: str, entry: Published) -> None:
-        row = (layer, name, *astuple(entry))
-        with self._lock:
-            self._current[(layer, name)] = entry
-            deferred = self._pending is not None
-            if deferred:
-                self._pending.append(row)
-        if not deferred:
-            self._write_log([row])
-
-    def _write_log(self, rows: list[tuple]) -> None:
-        if rows:
-            self.spark.createDataFrame(rows, LOG_DDL).coalesce(1).write.mode("append").json(self._log_dir)
-
-    @contextmanager
-    def publishing(self):
-        """Group the publications of one load step into a single log append at the end.
-
-        Inside the block, published tables are visible to this process at once; other
-        sessions see them when the block ends. Tables published before a failure inside
-        the block are still logged on the way out.
-        """
-        if self._pending is not None:
-            yield self
-            return
-        self._pending = []
-        try:
-            yield self
-        finally:
-            rows, self._pending = self._pending, None
-            self._write_log(rows)
+        self._frames: dict[tuple[str, ...], DataFrame] = {}
+        self._published = set(storage.names(spark, f"{self.root}/{PUBLISHED}"))
+        self._versions: dict[tuple[str, str], list[str]] = {}
+        for layer in storage.names(spark, self.root):
+            if layer.startswith("_"):
+                continue
+            for name in storage.names(spark, f"{self.root}/{layer}"):
+                versions = [v for v in storage.names(spark, f"{self.root}/{layer}/{name}") if v in self._published]
+                if versions:
+                    self._versions[(layer, name)] = versions
 
     # -- reading -----------------------------------------------------------------
     def has(self, layer: str, name: str) -> bool:
-        return (layer, name) in self._current
+        return (layer, name) in self._versions
 
-    def location(self, layer: str, name: str) -> str:
-        try:
-            return self._current[(layer, name)].location
-        except KeyError:
-            raise KeyError(f"{layer}.{name} has not been published in {self.root}") from None
+    def tables(self) -> list[tuple[str, str]]:
+        return sorted(self._versions)
+
+    def _folder(self, layer: str, name: str, version: str) -> str:
+        return f"{self.root}/{layer}/{name}/{version}"
+
+    def _full_copies(self, layer: str, name: str) -> list[int]:
+        """Where full copies stand in the list of a table's versions."""
+        return [i for i, version in enumerate(self._versions.get((layer, name), [])) if _ADDS not in version]
+
+    def folders(self, layer: str, name: str) -> list[str]:
+        """Folders of the current rows: the newest full copy and what was added since."""
+        if not self.has(layer, name):
+            raise KeyError(f"{layer}.{name} has not been published in {self.root}")
+        newest = (self._full_copies(layer, name) or [0])[-1]
+        return [self._folder(layer, name, version) for version in self._versions[(layer, name)][newest:]]
+
+    def read(self, layer: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
+        """The current rows. Stored versions never change, so the resolved relation (file listing
+        and schema) is kept and reused by later reads."""
+        key = tuple(self.folders(layer, name))
+        frame = self._frames.get(key)
+        if frame is None:
+            frame = self._frames[key] = self.spark.read.parquet(*key)
+        return frame.select(*columns) if columns else frame
 
     def row_count(self, layer: str, name: str) -> int:
-        entry = self._current.get((layer, name))
-        return entry.row_count if entry else 0
-
-    def buckets(self, layer: str, name: str) -> int | None:
-        """Number of key buckets the table is stored in (None when not bucketed)."""
-        entry = self._current.get((layer, name))
-        return entry.buckets if entry else None
-
-    def read(self, layer: str, name: str, columns: list[str] | None = None) -> DataFrame:
-        """The published rows of ``layer.name``. A published version never changes, so the
-        resolved relation (file listing and schema) is kept and reused by later reads."""
-        entry = self._current.get((layer, name))
-        if entry is None:
-            self.location(layer, name)  # raises the not-published error
-        key = (entry.location, entry.published_at)
-        df = self._frames.get(key)
-        if df is None:
-            reader = self.spark.read.schema(StructType.fromJson(json.loads(entry.schema))) if entry.schema else self.spark.read
-            parts = [reader.parquet(folder).where(condition) for folder, condition in entry.sources()]
-            df = self._frames[key] = reduce(DataFrame.unionByName, parts)
-        return df.select(*columns) if columns else df
-
-    def tables(self) -> list[tuple[str, str]]:
-        return sorted(self._current)
+        """Number of current rows (from the files' footers); 0 for a table that doesn't exist."""
+        return self.read(layer, name).count() if self.has(layer, name) else 0
 
     # -- writing -----------------------------------------------------------------
-    def new_location(self, layer: str, name: str) -> str:
-        return f"{self.root}/{layer}/{name}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-
-    def stage(
-        self,
-        layer: str,
-        name: str,
-        df: DataFrame,
-        partition_by: list[str] | None = None,
-        buckets: int | None = None,
-        published_columns: list[str] | None = None,
-    ) -> Published | None:
-        """Write the rows of ``df`` as a new version of ``layer.name`` that nobody sees yet.
-
-        ``partition_by`` stores the rows in one folder per value of those columns;
-        ``buckets`` records how many key buckets such a layout has, for later merges;
-        ``published_columns`` names the columns readers see by name (storage-only columns
-        such as bucket ids are left out). Returns None if the write fails; the reason is then
-        kept in ``errors``.
+    def new_version(self, key: str = "") -> str:
+        """Name for a version; with a ``key`` its tables add rows to what is stored."""
+        return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}{_ADDS + key if key else ''}"
+
+    def stage(self, layer: str, name: str, df: DataFrame, version: str | None = None) -> Staged | None:
+        """Write the rows of ``df`` as a version of ``layer.name`` that nobody sees yet.
+
+        Returns None if the write fails; the reason is then kept in ``errors``.
         """
         self.errors.pop((layer, name), None)
-        location = self.new_location(layer, name)
+        version = version or self.new_version()
+        folder = self._folder(layer, name, version)
         observation = Observation(f"{layer}_{name}_{uuid.uuid4().hex[:8]}")
         try:
-            writer = df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
-            (writer.partitionBy(*partition_by) if partition_by else writer).parquet(location)
-            rows = int(observation.get["rows"])
+            _WRITTEN_HERE.add(folder)
+            df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(folder)
+            return Staged(layer, name, version, int(observation.get["rows"]))
         except Exception as error:  # the previous version stays published
             self.errors[(layer, name)] = error
             return None
-        columns = ",".join(published_columns) if published_columns else None
-        return Published(location, rows, time.time_ns(), buckets, columns, df.schema.json())
 
-    def publish(self, layer: str, name: str, version: Published) -> tuple:
-        """Make a written version current; returns its audit row."""
-        self._append_log(layer, name, version)
-        return (layer, name, "ok", version.row_count)
+    def read_staged(self, staged: Staged) -> DataFrame:
+        return self.spark.read.parquet(self._folder(staged.layer, staged.name, staged.version))
+
+    def publish(self, staged: Sequence[Staged]) -> list[tuple]:
+        """Make written tables of one version current, all at once; returns their audit rows."""
+        (version,) = {table.version for table in staged}
+        storage.create_marker(self.spark, f"{self.root}/{PUBLISHED}/{version}")
+        with self._lock:
+            self._published.add(version)
+            for table in staged:
+                insort(self._versions.setdefault((table.layer, table.name), []), version)
+        return [(table.layer, table.name, "ok", table.row_count) for table in staged]
+
+    def added(self, key: str) -> bool:
+        """Whether rows were added under this key before, in any session."""
+        return any(version.endswith(_ADDS + key) for version in self._published)
 
     def failed(self, layer: str, name: str) -> tuple:
         """Audit row of a table that keeps the rows it had."""
         return (layer, name, "failed", self.row_count(layer, name))
 
-    def replace(self, layer: str, name: str, df: DataFrame, *layout) -> tuple:
-        """Full refresh of ``layer.name``: :meth:`stage` the rows of ``df`` and publish them.
+    def replace(self, layer: str, name: str, df: DataFrame) -> tuple:
+        """Full refresh of ``layer.name`` with the rows of ``df``.
 
         Returns the audit row ``(layer, table_name, status, row_count)``: 'ok' and the new
         count, or 'failed' and the count of the rows still published.
         """
-        version = self.stage(layer, name, df, *layout)
-        return self.publish(layer, name, version) if version else self.failed(layer, name)
+        staged = self.stage(layer, name, df)
+        return self.publish([staged])[0] if staged else self.failed(layer, name)
+
+    # -- old copies ----------------------------------------------------------------
+    def copies(self, layer: str, name: str) -> int:
+        """Number of complete copies in storage, the current one included."""
+        return len(self._full_copies(layer, name))
 
-    def replace_buckets(self, layer: str, name: str, column: str, buckets: list[int], df: DataFrame) -> tuple:
-        """Publish ``df`` as the new content of some buckets; all others stay where they are.
+    def remove_superseded(self, copies_kept: int = 1, tables: Sequence[tuple[str, str]] | None = None) -> list[str]:
+        """Delete superseded copies of the given tables (default: all), keeping the newest ``copies_kept``.
 
-        The rows go to a new folder, so a failed or stopped write loses nothing.
+        Only folders that this process wrote are deleted; copies of earlier runs stay, and
+        :meth:`superseded` names them. Current rows are never touched, so the clean-up may stop
+        anywhere. Plans made over a deleted copy can no longer run.
         """
-        old = self._current[(layer, name)]
-        version = self.stage(layer, name, df, [column], old.buckets, old.columns.split(",") if old.columns else None)
-        if version is None:
-            return self.failed(layer, name)
-        folders = json.loads(old.overlays)["folders"] if old.overlays else {}
-        folders = {folder: [b for b in held if b not in buckets] for folder, held in folders.items()}
-        folders = {folder: held for folder, held in folders.items() if held} | {version.location: buckets}
-        overlays = json.dumps({"column": column, "folders": folders})
-        merged = Published(old.location, 0, version.published_at, old.buckets, old.columns, version.schema, overlays)
-        reader = self.spark.read.schema(StructType.fromJson(json.loads(merged.schema)))
-        rows = sum(reader.parquet(folder).where(condition).count() for folder, condition in merged.sources())
-        return self.publish(layer, name, replace(merged, row_count=rows))
+        removed = []
+        for layer, name, version in self.superseded(copies_kept, tables):
+            folder = self._folder(layer, name, version)
+            if folder in _WRITTEN_HERE:
+                storage.remove(self.spark, folder)
+                _WRITTEN_HERE.discard(folder)
+                self._versions[(layer, name)].remove(version)
+                removed.append(folder)
+        return removed
+
+    def superseded(self, copies_kept: int = 1, tables: Sequence[tuple[str, str]] | None = None) -> list[tuple[str, str, str]]:
+        """``(layer, table, version)`` of what is no longer needed, oldest first."""
+        if copies_kept < 1:
+            raise ValueError("the current copy is always kept")
+        found = []
+        for layer, name in self.tables() if tables is None else tables:
+            full = self._full_copies(layer, name)
+            if len(full) > copies_kept:
+                found += [(layer, name, version) for version in self._versions[(layer, name)][: full[-copies_kept]]]
+        return found
 
     # -- catalog -----------------------------------------------------------------
     def register(self, layer: str | None = None) -> None:
-        """Expose published tables as ``<layer>.<table>`` in the session catalog.
+        """Expose current tables as views ``<layer>.<table>`` with their declared columns.
 
-        Each name is a view over the table's current version folder, replaced in one
-        catalog operation when a new version is published; partition folders are found
-        when the view is read, and storage-only columns are not part of it.
+        A view is replaced in one catalog operation, so readers by name see the old rows or the new.
         """
-        for lay, name in self.tables():
-            if layer is not None and lay != layer:
+        for held, name in self.tables():
+            if layer is not None and held != layer:
                 continue
-            entry = self._current[(lay, name)]
-            columns = ", ".join(f"`{c}`" for c in entry.columns.split(",")) if entry.columns else "*"
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {lay} LOCATION '{self.root}/_catalog/{lay}.db'")
-            if entry.row_count or not entry.schema:
-                parts = [f"SELECT {columns} FROM parquet.`{folder}` WHERE {condition}" for folder, condition in entry.sources()]
-            else:  # files of an empty table may be missing, so the view states its columns
-                fields = StructType.fromJson(json.loads(entry.schema)).fields
-                shown = entry.columns.split(",") if entry.columns else [field.name for field in fields]
-                nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in fields if field.name in shown]
-                parts = [f"SELECT {', '.join(nulls)} WHERE false"]
-            self.spark.sql(f"CREATE OR REPLACE VIEW {lay}.{name} AS {' UNION ALL '.join(parts)}")
+            columns = ", ".join(f"`{column}`" for column in published_columns(held, name)) or "*"
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {held} LOCATION '{self.root}/_catalog/{held}.db'")
+            parts = [f"SELECT {columns} FROM parquet.`{folder}`" for folder in self.folders(held, name)]
+            self.spark.sql(f"CREATE OR REPLACE VIEW {held}.{name} AS {' UNION ALL '.join(parts)}")
 
     def audit(self, rows: list[tuple]) -> DataFrame:
         """Audit rows as a DataFrame with the columns ``layer, table_name, status, row_count``."""

@@ -42,6 +42,8 @@ def start_revenue_by_year(
             raise RuntimeError(f"publishing micro-batch {batch_id} failed") from warehouse.errors.get(
                 (RESULT_LAYER, RESULT_TABLE)
             )
+        # The last but one copy stays for whoever is reading it.
+        warehouse.remove_superseded(copies_kept=2, tables=[(RESULT_LAYER, RESULT_TABLE)])
 
     writer = (
         revenue_by_year(sales_stream).writeStream.outputMode("complete")

@@ -75,8 +75,8 @@ def test_gold_relations_are_published_together_or_not_at_all(spark, scratch):
 
 def test_a_repeated_merge_changes_nothing(spark, scratch):
     warehouse = Warehouse(spark, scratch)
-    merges.load_customers(warehouse, feed(spark, schemas.CRM_CUST_INFO, CUSTOMERS), JULY, buckets=4)
-    merges.load_products(warehouse, feed(spark, schemas.CRM_PRD_INFO, PRODUCTS), JULY, buckets=4)
+    merges.load_customers(warehouse, feed(spark, schemas.CRM_CUST_INFO, CUSTOMERS), JULY)
+    merges.load_products(warehouse, feed(spark, schemas.CRM_PRD_INFO, PRODUCTS), JULY)
     before = [sorted(map(str, t(warehouse).collect())) for t in (merges.silver_customers_table, merges.silver_products_table)]
     merges.upsert_customers(warehouse, feed(spark, schemas.CRM_CUST_INFO, CUSTOMERS[:1]), AUGUST)
     merges.merge_product_versions(warehouse, feed(spark, schemas.CRM_PRD_INFO, PRODUCTS[:1]), AUGUST)
@@ -86,7 +86,7 @@ def test_a_repeated_merge_changes_nothing(spark, scratch):
 
 def test_a_failed_merge_loses_nothing(spark, scratch, monkeypatch):
     warehouse = Warehouse(spark, scratch)
-    merges.load_customers(warehouse, feed(spark, schemas.CRM_CUST_INFO, CUSTOMERS), JULY, buckets=4)
+    merges.load_customers(warehouse, feed(spark, schemas.CRM_CUST_INFO, CUSTOMERS), JULY)
     broken = feed(spark, schemas.CRM_CUST_INFO, CUSTOMERS[:1])
     monkeypatch.setattr(merges, "latest_per_key", lambda df, *_: df.selectExpr("*", "raise_error('stopped') AS x").drop("cst_key").withColumnRenamed("x", "cst_key"))
     assert merges.upsert_customers(warehouse, broken, AUGUST)[2:] == ("failed", 20)

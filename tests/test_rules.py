@@ -190,7 +190,7 @@ def test_customer_report_row(spark):
     assert (sam.total_orders, sam.total_sales_amount, sam.total_products, sam.lifespan_months) == (2, 101, 2, 0)
     assert (sam.recency_years, sam.recency_months, sam.recency_days) == (0, 0, 1)
     assert sam.avg_sales_val == 50 and sam.avg_monthly_spend == Decimal("101.00")
-    assert report[None].customer_name is None and report[None].age_group == "Above 40"
+    assert report[None].customer_name == " " and report[None].age_group == "Above 40"
 
 
 def test_star_keeps_unmatched_and_multiplies_duplicates(spark):
