@@ -2,9 +2,8 @@
 
 import os
 
-from pyspark.sql import functions as F
-
-from spokewise.sources.tables import read_feed
+from spokewise.sources.csv_feeds import read_csv_feed
+from spokewise.sources.schemas import BRONZE_DDL
 from spokewise.sources.warehouse import Warehouse
 from spokewise.streaming import ingest, revenue
 
@@ -45,7 +44,14 @@ def test_running_revenue_counts_late_lines(spark, scratch):
     assert got == [(2023, 7, 1), (2024, 13, 2)]
 
 
-def test_streaming_and_batch_revenue_agree(spark, sf001):
-    batch = revenue.revenue_by_year(read_feed(spark, sf001, "crm_sales_details"))
-    total = batch.agg(F.sum("order_lines")).collect()[0][0]
-    assert total > 0 and batch.count() == batch.select("order_year").distinct().count()
+def test_streaming_and_batch_revenue_agree(spark, scratch):
+    base = scratch.replace("file:", "")
+    for name in "abc":
+        land(f"{base}/landing", name, [f"SO{i},P-1,1,{2020 + i % 4}0105,0,0,{i - 5},{i % 3},{i}\n" for i in range(ord(name) % 7, 60)])
+    files = f"{base}/landing/*/*.csv"
+    warehouse = Warehouse(spark, f"{scratch}/wh")
+    stream = ingest.feed_stream(spark, files, "crm_sales_details", max_files_per_trigger=1)
+    revenue.start_revenue_by_year(stream, warehouse, f"{base}/checkpoint").awaitTermination()
+    batch = revenue.revenue_by_year(read_csv_feed(spark, files, BRONZE_DDL["crm_sales_details"]))
+    assert sorted(map(tuple, revenue.read_revenue_by_year(warehouse).collect())) == sorted(map(tuple, batch.collect()))
+    assert warehouse.copies(revenue.RESULT_LAYER, revenue.RESULT_TABLE) == 2  # one per micro-batch otherwise
