@@ -15,9 +15,12 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import lru_cache
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -40,6 +43,7 @@ SURROUNDINGS = {
     "nav", "header", "footer", "aside", "form", "menu", "sidebar", "ad", "ads", "advert", "banner", "cookie",
     "notice", "comment", "comments", "breadcrumb", "related", "share", "social", "promo", "newsletter",
 }
+TELLING = CONTENT | SURROUNDINGS
 # Elements that never show text of their own, elements without an end tag, and those that end a block.
 HIDDEN_TAGS = {"script", "style", "template", "noscript", "svg", "head", "title", "iframe", "object"}
 VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -55,38 +59,66 @@ _NAME = re.compile(r"[a-z]+")
 
 @dataclass(frozen=True)
 class Block:
-    """A run of text without a block boundary; ``path`` names its ancestors from the outside in."""
+    """A run of text without a block boundary; ``path`` names its ancestors from the outside in (see :func:`longer_path`)."""
 
     text: str
     path: tuple[str, ...]
     link_share: float
 
 
+@lru_cache(maxsize=1 << 14)
+def longer_path(path: tuple[str, ...], names: tuple[str, ...]) -> tuple[str, ...]:
+    """``path`` with those of an element's names that tell the labeller something new.
+
+    A path lists telling markup once each and other names once per input slot. It is thus of bounded
+    length however deep a page nests, and elements that add nothing share the path of their parent.
+    """
+    taken = {zlib.crc32(name.encode()) % PATH_SLOTS for name in path if name not in TELLING}
+    for name in names:
+        slot = zlib.crc32(name.encode()) % PATH_SLOTS
+        if name not in path if name in TELLING else slot not in taken:
+            path += (name,)
+            if name not in TELLING:
+                taken.add(slot)
+    return path
+
+
+class Element(NamedTuple):
+    """An open element: its tag, its path, and whether text in it is hidden or part of a link."""
+
+    tag: str
+    path: tuple[str, ...] = ()
+    hidden: bool = False
+    linked: bool = False
+
+
 class BlockParser(HTMLParser):
     """Collects the blocks of a page; tolerates unclosed and stray tags."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, tuple[str, ...]]] = []
+        self.open = [Element("")]
+        self.count: Counter[str] = Counter()  # open elements by tag
         self.parts: list[str] = []
         self.linked = 0
 
     def flush(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            path = tuple(name for _, names in self.open for name in names)
-            self.blocks.append(Block(text, path, min(1.0, self.linked / len(text))))
+            self.blocks.append(Block(text, self.open[-1].path, min(1.0, self.linked / len(text))))
         self.parts, self.linked = [], 0
 
     def close_to(self, tag: str) -> None:
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] == tag:
-                del self.open[at:]
-                return
+        if not self.count[tag]:
+            return
+        ended = None
+        while ended != tag:
+            ended = self.open.pop().tag
+            self.count[ended] -= 1
 
     def in_head(self) -> bool:
-        return bool(self.open) and self.open[-1][0] == "head"
+        return self.open[-1].tag == "head"
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "body" or tag not in HEAD_TAGS and self.in_head():
@@ -95,13 +127,16 @@ class BlockParser(HTMLParser):
             self.flush()
             # A paragraph ends where the next block begins, and so does a list item or cell.
             for ended in {"p", tag} & {"p", "li", "option", "td", "th", "tr", "dt", "dd"}:
-                if self.open and any(name == ended for name, _ in self.open[-4:]):
+                if any(element.tag == ended for element in self.open[-4:]):
                     self.close_to(ended)
         elif tag == "br":
             self.parts.append(" ")
         if tag not in VOID_TAGS:
             marks = " ".join(value for name, value in attrs if name in ("class", "id", "role") and value)
-            self.open.append((tag, (tag, *_NAME.findall(marks.lower()))))
+            above = self.open[-1]
+            path = longer_path(above.path, (tag, *_NAME.findall(marks.lower())))
+            self.open.append(Element(tag, path, above.hidden or tag in HIDDEN_TAGS, above.linked or tag == "a"))
+            self.count[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
@@ -111,10 +146,9 @@ class BlockParser(HTMLParser):
     def handle_data(self, data: str) -> None:
         if data.strip() and self.in_head():
             self.close_to("head")
-        tags = [tag for tag, _ in self.open]
-        if HIDDEN_TAGS.isdisjoint(tags):
+        if not self.open[-1].hidden:
             self.parts.append(data)
-            self.linked += len(data) if "a" in tags else 0
+            self.linked += len(data) if self.open[-1].linked else 0
 
 
 def blocks_of(html: str | None) -> list[Block]:
@@ -285,8 +319,7 @@ def training_pages(pages: Sequence[list[Block]], seed: int = 8) -> Iterator[tupl
             mixed.append(block)
             truth.append(label)
         if random.random() < 0.3:
-            names = CONTENT | SURROUNDINGS
-            mixed = [replace(block, path=tuple(name for name in block.path if name not in names)) for block in mixed]
+            mixed = [replace(block, path=tuple(name for name in block.path if name not in TELLING)) for block in mixed]
         yield describe(mixed), np.array(truth)
 
 

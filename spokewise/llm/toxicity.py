@@ -31,12 +31,11 @@ BUCKETS = 1 << 17
 DIMENSIONS = 8
 NGRAMS = range(3, 7)
 PASSAGE_WORDS = 12
-# The longest part of a word whose n-grams count; longer "words" are data, not language.
-WORD_LETTERS = 40
 # N-grams of fewer training texts say nothing about others and stay at zero.
 MIN_TEXTS = 5
 THRESHOLD = 0.7
-_WORD = re.compile(r"[^\W\d_]+")
+# Longer runs of letters, such as text without spaces, count as consecutive words of this length.
+_WORD = re.compile(r"[^\W\d_]{1,40}")
 
 
 def words(text: str | None) -> list[str]:
@@ -45,7 +44,7 @@ def words(text: str | None) -> list[str]:
 
 def subwords(word: str) -> list[int]:
     """Buckets of the character n-grams of a word between boundary marks."""
-    marked = f"<{word[:WORD_LETTERS]}>"
+    marked = f"<{word}>"
     return [zlib.crc32(marked[i : i + n].encode()) % BUCKETS for n in NGRAMS for i in range(max(1, len(marked) - n + 1))]
 
 

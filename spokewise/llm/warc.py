@@ -46,7 +46,8 @@ def records(pages: DataFrame) -> DataFrame:
         F.lit(">\r\nWARC-Target-URI: "), url,
         F.lit("\r\nContent-Type: text/html\r\nContent-Length: "), F.octet_length(html).cast("string"), F.lit("\r\n\r\n"),
     )
-    archive = F.pmod(F.xxhash64(digest, "page_id"), F.lit(archives)).cast("int")
+    # A page that is repeated very often lies in many input partitions, and so goes to many archives.
+    archive = F.pmod(F.xxhash64(digest, "page_id", F.spark_partition_id()), F.lit(archives)).cast("int")
     return pages.select(archive.alias("archive"), F.struct("page_id", digest.alias("digest")).alias("place"), F.concat(header, html).alias("record"))
 
 
@@ -75,6 +76,14 @@ def parse(data: bytes) -> Iterator[tuple[int, int, str | None]]:
             at = after
 
 
+def archive_files(spark: SparkSession, path: str) -> DataFrame:
+    """Number and compressed content of each stored archive; no rows if there are no archives."""
+    files = spark.read.format("binaryFile").load(path)
+    if "archive" not in files.columns:
+        files = files.where("false").withColumn("archive", F.lit(0))
+    return files.select(F.col("archive").cast("int"), "content")
+
+
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """One row per stored record: ``archive``, ``offset``, ``length``, ``uri`` and ``sha256``.
 
@@ -88,8 +97,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                 yield pd.DataFrame(rows, columns=["archive", "offset", "length", "uri", "sha256"])
 
     shared_dir(spark)
-    files = spark.read.format("binaryFile").load(path).select(F.col("archive").cast("int"), "content")
-    return files.mapInPandas(read, "archive int, offset bigint, length bigint, uri string, sha256 string").checkpoint()
+    return archive_files(spark, path).mapInPandas(read, "archive int, offset bigint, length bigint, uri string, sha256 string").checkpoint()
 
 
 def _range(level: int) -> Column:
@@ -103,7 +111,8 @@ def hash_tree(stored: DataFrame, levels: int) -> list[DataFrame]:
         children = F.array_sort(F.collect_list(F.struct("offset", "sha256")))
         text = F.to_json(children)
         below = below.groupBy("archive", _range(level)).agg(F.sha2(text, 256).alias("sha256"))
-        below = below.select("archive", (F.col("range") * RANGE_BYTES * FAN_OUT**level).alias("offset"), "sha256")
+        # A short row per range; stored, so that no level is hashed again for those above it.
+        below = below.select("archive", (F.col("range") * RANGE_BYTES * FAN_OUT**level).alias("offset"), "sha256").checkpoint()
         tree.append(below)
     return tree
 
@@ -123,7 +132,7 @@ def audit(first: DataFrame, second: DataFrame) -> DataFrame:
     suspects = None
     for level in range(levels - 1, -1, -1):
         ours, theirs = (_within(tree[level], suspects, level + 1) for tree in trees)
-        suspects = _differing(ours, theirs).select("archive", _range(level))
+        suspects = _differing(ours, theirs).select("archive", _range(level)).distinct().checkpoint()
     record = F.struct("offset", "length", "uri", "sha256")
     ours, theirs = (_within(copy, suspects, 0).select("archive", record.alias("record")) for copy in (first, second))
     none = F.lit(None).cast(ours.schema["record"].dataType)
