@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from spokewise.operators.history import version_valid_on
 from spokewise.operators.keys import with_gap_free_key
 from spokewise.operators.profile import column_profile as profile_columns
-from spokewise.plans import analysis, approx, baskets, cleansing, exploration, loading, quality, retention, star
+from spokewise.plans import (
+    analysis, approx, baskets, cleansing, demand, exploration, loading, matching, quality, reconciliation, retention, star,
+)
 from spokewise.plans.loading import GOLD, SILVER
 from spokewise.settings import resolve_as_of, warehouse_dir
 from spokewise.sources import schemas
@@ -453,3 +455,22 @@ def customer_source_mismatches(spark: SparkSession, source_dir: str) -> DataFram
     crm = read_feed(spark, source_dir, schemas.CRM_CUST_INFO)
     tables = feed_star(spark, source_dir)
     return quality.customer_source_mismatches(crm, tables.silver(schemas.ERP_CUST_AZ12), tables.silver(schemas.ERP_LOC_A101))
+
+
+def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per order year, what lies between the delivered amounts and the reported revenue."""
+    feed, tables = read_feed(spark, source_dir, schemas.CRM_SALES_DETAILS), feed_star(spark, source_dir)
+    return reconciliation.revenue_reconciliation(feed, tables.products, tables.customers, tables.sales)
+
+
+def possible_duplicate_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of customer ids that share a birth date and have nearly the same name."""
+    customers = read_feed(spark, source_dir, schemas.CRM_CUST_INFO)
+    return matching.possible_duplicate_customers(customers, _silver(spark, source_dir, schemas.ERP_CUST_AZ12))
+
+
+def demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expected and actual units of every product in each month of 2024, learnt from the years before."""
+    tables = feed_star(spark, source_dir)
+    sales, products = tables.silver(schemas.CRM_SALES_DETAILS), tables.silver(schemas.CRM_PRD_INFO)
+    return demand.demand_forecast(sales, products, dt.date(2024, 1, 1))

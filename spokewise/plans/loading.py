@@ -17,17 +17,21 @@ from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spokewise.plans import cleansing
 from spokewise.plans.analysis import customer_report
 from spokewise.plans.star import Star, dim_customers, dim_product, fact_sales
 from spokewise.sources import schemas
-from spokewise.sources.csv_feeds import feed_path, read_csv_feed
+from spokewise.sources.csv_feeds import feed_path, read_csv_feed, split_csv_feed
 from spokewise.sources.warehouse import Staged, Warehouse
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 # Where each layer's last load is reported, with the reasons of failures.
 AUDIT = "audit"
+# Lines that a load set aside, one table per feed.
+QUARANTINE = "quarantine"
+QUARANTINE_DDL = "table_name string, column_name string, value string, raw_line string"
 REPORT_DDL = f"{schemas.AUDIT_DDL}, error string"
 
 
@@ -67,6 +71,40 @@ def load_bronze(warehouse: Warehouse, feed_dir: str, one_line_feeds: Collection[
     return _finished(warehouse, BRONZE, [results[feed] for feed in schemas.FEEDS])
 
 
+def load_readable_lines(warehouse: Warehouse, feed_dir: str, one_line_feeds: Collection[str] = ()) -> DataFrame:
+    """Full refresh of the six bronze tables in which unreadable lines don't stop a feed.
+
+    They are set aside with the reason (:func:`quarantine`). A feed's bronze table and its set-aside
+    lines become current together, so they always add up to the lines of one delivery.
+    """
+    def load(feed: str) -> Callable[[], tuple]:
+        def run() -> tuple:
+            try:
+                path, ddl = feed_path(feed_dir, feed), schemas.BRONZE_DDL[feed]
+                readable, rejected = split_csv_feed(warehouse.spark, path, ddl, multi_line=feed not in one_line_feeds)
+            except AnalysisException as error:  # the feed wasn't delivered
+                warehouse.errors[(BRONZE, feed)] = error
+                return warehouse.failed(BRONZE, feed)
+            version = warehouse.new_version()
+            staged = [warehouse.stage(BRONZE, feed, readable, version), warehouse.stage(QUARANTINE, feed, rejected, version)]
+            return warehouse.publish(staged)[0] if all(staged) else warehouse.failed(BRONZE, feed)
+        return run
+
+    results = concurrently({feed: load(feed) for feed in schemas.FEEDS})
+    return _finished(warehouse, BRONZE, [results[feed] for feed in schemas.FEEDS])
+
+
+def quarantine(warehouse: Warehouse) -> DataFrame:
+    """The lines that the last load of each feed set aside, with the field that could not be read."""
+    def delivery(layer: str, name: str) -> str:
+        return warehouse.folders(layer, name)[0].rsplit("/", 1)[-1]
+
+    # A later load that read the whole feed has left its set-aside lines behind.
+    held = [name for layer, name in warehouse.tables() if layer == QUARANTINE and delivery(layer, name) == delivery(BRONZE, name)]
+    rows = [warehouse.read(QUARANTINE, name).select(F.lit(name).alias("table_name"), "*") for name in held]
+    return reduce(DataFrame.unionByName, rows, warehouse.spark.createDataFrame([], QUARANTINE_DDL))
+
+
 def _finished(warehouse: Warehouse, layer: str, rows: list[tuple], register: bool = True) -> DataFrame:
     """The audit rows of a step, which is also stored together with the reasons of failures."""
     reasons = [(*row, failure_reason(warehouse.errors.get(row[:2])) if row[2] == "failed" else None) for row in rows]
