@@ -18,6 +18,8 @@ from spokewise.sources.warehouse import Warehouse
 
 RESULT_LAYER = "gold"
 RESULT_TABLE = "stream_revenue_by_year"
+# Every micro-batch stores each partition of the state anew, and the state is one row per year.
+STATE_PARTITIONS = 4
 
 
 def revenue_by_year(sales_lines: DataFrame) -> DataFrame:
@@ -51,7 +53,14 @@ def start_revenue_by_year(
         .foreachBatch(publish)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    # The query keeps the settings it was started with.
+    settings, partitions = sales_stream.sparkSession.conf, "spark.sql.shuffle.partitions"
+    before = settings.get(partitions)
+    settings.set(partitions, str(min(int(before), STATE_PARTITIONS)))
+    try:
+        return writer.start()
+    finally:
+        settings.set(partitions, before)
 
 
 def read_revenue_by_year(warehouse: Warehouse) -> DataFrame:

@@ -3,6 +3,8 @@
 
 from spokewise.sources import schemas
 from spokewise.sources.csv_feeds import split_csv_feed
+from spokewise.sources.warehouse import Warehouse
+from spokewise.streaming import ingest, revenue
 
 
 def physical_plan(df):
@@ -17,3 +19,15 @@ def test_each_line_is_parsed_once_for_its_rejection(spark, scratch):
     assert sorted(row.sls_ord_num for row in readable.collect()) == ["a", 'a,"q"']
     assert {tuple(row) for row in rejected.collect()} == {("sls_quantity", "x", lines[1]), (None, None, "a,b")}
     assert physical_plan(rejected).count("from_csv") == 1
+
+
+def test_running_revenue_keeps_few_state_partitions(spark, scratch):
+    line = "h\nSO1,P,1,20240105,20240106,20240107,10,1,10"
+    spark.createDataFrame([(line,)], "value string").coalesce(1).write.text(f"{scratch}/in/a")
+    stream = ingest.feed_stream(spark, f"{scratch}/in/*/*.txt", schemas.CRM_SALES_DETAILS)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    query = revenue.start_revenue_by_year(stream, warehouse := Warehouse(spark, f"{scratch}/w"), f"{scratch}/c")
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] <= revenue.STATE_PARTITIONS
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert [tuple(row) for row in revenue.read_revenue_by_year(warehouse).collect()] == [(2024, 10, 1)]
