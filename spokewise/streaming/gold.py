@@ -56,12 +56,16 @@ def start_sales_to_gold(
     of bronze; a later bronze load replaces them with its feed, as it does with all rows.
     """
 
+    exposed: set[str] = set()
+
     def add(batch: DataFrame, batch_id: int) -> None:
         # The query's own id stays the same over restarts and is new for a new checkpoint.
         query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         if add_sales_lines(warehouse, batch, f"{query}-{batch_id}", as_of):
-            for layer in (BRONZE, SILVER, GOLD):
-                warehouse.register(layer)
+            for layer, table in ((BRONZE, SALES), (SILVER, SALES), (GOLD, schemas.FACT_SALES)):
+                # The other tables don't change while the stream runs.
+                warehouse.register(layer, table if layer in exposed else None)
+                exposed.add(layer)
 
     writer = sales_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
