@@ -1,6 +1,11 @@
 """Plans and files that keep work per task, and rows moved, from growing with the tables."""
 
+import datetime as dt
+import random
 
+from pyspark.sql import functions as F
+
+from spokewise.plans import matching
 from spokewise.sources import schemas
 from spokewise.sources.csv_feeds import split_csv_feed
 from spokewise.sources.warehouse import Warehouse
@@ -31,3 +36,13 @@ def test_running_revenue_keeps_few_state_partitions(spark, scratch):
     assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] <= revenue.STATE_PARTITIONS
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     assert [tuple(row) for row in revenue.read_revenue_by_year(warehouse).collect()] == [(2024, 10, 1)]
+
+
+def test_more_names_are_compared_in_more_tasks(spark):
+    letters, draw = "abcdefgh", random.Random(3)
+    people = [(n, f"K{n}", "".join(draw.choices(letters, k=6)), "x") for n in range(60)] + [(60, "K60", "abcabc", "x"), (61, "K61", "abcabd", "x")]
+    customers = spark.createDataFrame(people, "cst_id bigint, cst_key string, cst_firstname string, cst_lastname string")
+    births = customers.select(F.col("cst_key").alias("cid"), F.lit(dt.date(1980, 1, 1)).alias("bdate"))
+    few, many = (matching.possible_duplicate_customers(customers, births, names_per_task=n) for n in (1000, 2))
+    assert "(bdate#" in physical_plan(many) and ", 31)" in physical_plan(many) and ", 31)" not in physical_plan(few)
+    assert (60, 61, 1) in {tuple(row) for row in many.collect()} and sorted(few.collect()) == sorted(many.collect())
