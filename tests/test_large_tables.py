@@ -5,7 +5,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from spokewise.plans import matching
+from spokewise.operators.lookups import with_matched_id
+from spokewise.plans import matching, star
 from spokewise.sources import schemas
 from spokewise.sources.csv_feeds import split_csv_feed
 from spokewise.sources.warehouse import Warehouse
@@ -16,6 +17,28 @@ def physical_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_matched_ids_equal_a_left_join(spark):
+    ids = [-65, -64, -1, 0, 1, 63, 64, 2**62, -(2**63), None]
+    rows = spark.createDataFrame([(i, n) for n, i in enumerate([*ids, 5, 1])], "a bigint, n int")
+    others = spark.createDataFrame([(i,) for i in [*ids, 1, 1, -64, None, 7]], "b bigint")
+    got = with_matched_id(rows, "a", others, "b", "match").select("a", "n", "match").collect()
+    want = rows.join(others, F.col("a") == F.col("b"), "left").select("a", "n", "b").collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, map(tuple, want)))
+
+
+def test_sales_lines_are_not_shuffled_for_their_customers(spark):
+    sales = spark.range(1000).select(
+        F.lit("o").alias("sls_ord_num"), F.lit("p").alias("sls_prd_key"), F.col("id").alias("sls_cust_id"),
+        *(F.lit(dt.date(2024, 1, 1)).alias(f"sls_{day}_dt") for day in ("order", "ship", "due")),
+        *(F.lit(1).alias(f"sls_{figure}") for figure in ("sales", "quantity", "price")),
+    )
+    products = spark.createDataFrame([("p", 1)], "product_number string, product_key bigint")
+    customers = spark.range(0, 3_000_000, 2).select(F.col("id").alias("customer_id"))
+    fact = star.fact_sales(sales, F.broadcast(products), customers)
+    assert fact.where("customer_id IS NOT NULL").count() == 500 and fact.count() == 1000
+    assert "SortMergeJoin" not in physical_plan(fact)
+
+
 def test_each_line_is_parsed_once_for_its_rejection(spark, scratch):
     # Lines made up for this test: a word for a quantity, a short line, a padded number and quoted commas.
     lines = ["h", "a,b,1,2,3,4,5,x,7", "a,b", "a,b, 1,2,3,4,5,6,7", '"a,""q""",b,1,,,,,,']
