@@ -5,8 +5,9 @@ import random
 
 from pyspark.sql import functions as F
 
+from spokewise.operators.distinct import with_distinct_counts
 from spokewise.operators.lookups import with_matched_id
-from spokewise.plans import matching, star
+from spokewise.plans import analysis, matching, star
 from spokewise.sources import schemas
 from spokewise.sources.csv_feeds import split_csv_feed
 from spokewise.sources.warehouse import Warehouse
@@ -69,3 +70,25 @@ def test_more_names_are_compared_in_more_tasks(spark):
     few, many = (matching.possible_duplicate_customers(customers, births, names_per_task=n) for n in (1000, 2))
     assert "(bdate#" in physical_plan(many) and ", 31)" in physical_plan(many) and ", 31)" not in physical_plan(few)
     assert (60, 61, 1) in {tuple(row) for row in many.collect()} and sorted(few.collect()) == sorted(many.collect())
+
+
+def test_distinct_counts_use_more_tasks_for_more_rows(spark):
+    rows = [(key, n % 5 if n % 4 else None, f"o{n % 7}", n) for n in range(60) for key in (1, 2, None)] + [(3, None, None, None)]
+    lines = spark.createDataFrame(rows, "k bigint, a bigint, b string, n bigint")
+    totals = {"total": F.sum("n"), "first": F.min("n")}
+    few, many = (with_distinct_counts(lines, "k", {"as": "a", "bs": "b"}, totals, len(rows), rows_per_task=n) for n in (1000, 10))
+    want = lines.groupBy("k").agg(F.count_distinct("a"), F.count_distinct("b"), F.sum("n"), F.min("n"))
+    assert sorted(map(str, map(tuple, many.collect()))) == sorted(map(str, map(tuple, want.collect())))
+    assert sorted(map(str, few.collect())) == sorted(map(str, many.collect()))
+    assert ", 19)" in physical_plan(many) and ", 19)" not in physical_plan(few)
+
+
+def test_product_report_collects_no_values_before_they_are_sent_on(spark):
+    line = ("o", 1, 7, dt.date(2024, 1, 1), dt.date(2024, 1, 2), dt.date(2024, 1, 3), 5, 1, 5)
+    sales = spark.createDataFrame([line], "order_number string, product_key bigint, customer_id bigint, order_date date, "
+                                          "shipping_date date, due_date date, sales_amount int, quantity int, price int")
+    products = spark.createDataFrame([(1, "P", "p", "c", "s", 2)], "product_key bigint, product_number string, product_name string, "
+                                                                   "category string, sub_category string, cost int")
+    report = analysis.product_report(star.Star(None, products, sales), dt.datetime(2025, 7, 1))
+    assert [(row.total_orders, row.total_customers, row.total_sales_amount) for row in report.collect()] == [(1, 1, 5)]
+    assert "Expand" not in physical_plan(report)
