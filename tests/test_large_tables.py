@@ -92,3 +92,16 @@ def test_product_report_collects_no_values_before_they_are_sent_on(spark):
     report = analysis.product_report(star.Star(None, products, sales), dt.datetime(2025, 7, 1))
     assert [(row.total_orders, row.total_customers, row.total_sales_amount) for row in report.collect()] == [(1, 1, 5)]
     assert "Expand" not in physical_plan(report)
+
+
+def test_customer_report_sends_each_value_on_once(spark):
+    sales = spark.createDataFrame(
+        [(f"o{n // 2}", n % 3, n % 2 or None, dt.date(2024, 1, 1 + n), 5, 1) for n in range(6)],
+        "order_number string, product_key bigint, customer_id bigint, order_date date, sales_amount int, quantity int",
+    )
+    customers = spark.createDataFrame([(9, 1, "C", "a", "b", dt.date(1980, 1, 1))], "customer_key bigint, customer_id bigint, "
+                                      "customer_number string, first_name string, last_name string, birth_date date")
+    report = analysis.customer_report(star.Star(customers, None, sales), dt.datetime(2025, 7, 1))
+    rows = {row.customer_key: (row.total_orders, row.total_products, row.total_sales_amount, row.last_order.day) for row in report.collect()}
+    assert rows == {9: (3, 3, 15, 6), None: (3, 3, 15, 5)}
+    assert "Expand" not in physical_plan(report)
