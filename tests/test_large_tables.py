@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from spokewise.operators.distinct import with_distinct_counts
+from spokewise.operators.distinct import large_groups, with_distinct_counts
 from spokewise.operators.lookups import with_matched_id
 from spokewise.plans import analysis, matching, star
 from spokewise.sources import schemas
@@ -105,3 +105,15 @@ def test_customer_report_sends_each_value_on_once(spark):
     rows = {row.customer_key: (row.total_orders, row.total_products, row.total_sales_amount, row.last_order.day) for row in report.collect()}
     assert rows == {9: (3, 3, 15, 6), None: (3, 3, 15, 5)}
     assert "Expand" not in physical_plan(report)
+
+
+def test_distinct_counts_send_each_row_once_unless_its_group_is_large(spark):
+    rows = [(n // 3, n % 2, f"o{n % 5}", n) for n in range(300)] + [(key, n % 4, f"o{n}", n) for n in range(90) for key in (None, 7)]
+    lines = spark.createDataFrame(rows, "k bigint, a bigint, b string, n bigint")
+    totals = {"total": F.sum("n"), "last": F.max("n")}
+    got = with_distinct_counts(lines, "k", {"as": "a", "bs": "b"}, totals, len(rows), rows_per_task=100)
+    want = lines.groupBy("k").agg(F.count_distinct("a"), F.count_distinct("b"), F.sum("n"), F.max("n"))
+    assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, map(tuple, want.collect())))
+    assert set(large_groups(lines, "k", 100)) == {None, 7}
+    small = with_distinct_counts(lines.where("k > 7"), "k", {"as": "a", "bs": "b"}, totals, 276, rows_per_task=100)
+    assert physical_plan(small).count("Exchange") == 1
