@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spokewise.operators.distinct import large_groups, with_distinct_counts
 from spokewise.operators.lookups import with_matched_id
 from spokewise.plans import analysis, matching, star
-from spokewise.sources import schemas
+from spokewise.sources import csv_feeds, schemas
 from spokewise.sources.csv_feeds import split_csv_feed
 from spokewise.sources.warehouse import Warehouse
 from spokewise.streaming import ingest, revenue
@@ -107,6 +107,25 @@ def test_customer_report_sends_each_value_on_once(spark):
     assert "Expand" not in physical_plan(report)
 
 
+def test_a_large_feed_file_is_read_by_many_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(csv_feeds.needs_whole_files, "__defaults__", (1000,))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        # Places made up for this test; the last of the second file goes on in the next line,
+        # that of the third holds a carriage return.
+        lines = [f'C{n},"a ""b"", {n}"' for n in range(500)]
+        for name, last in (("plain", 'D,"x"'), ("broken", 'D,"x\ny"'), ("returns", "D,x\ry")):
+            text = "\n".join(["cid,cntry", *lines, last])
+            spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(f"{scratch}/{name}")
+            feed = csv_feeds.read_csv_feed(spark, f"{scratch}/{name}", schemas.BRONZE_DDL[schemas.ERP_LOC_A101])
+            rows = {row.cid: row.cntry for row in feed.collect()}
+            assert len(rows) == 501 and rows["C7"] == 'a "b", 7' and rows["D"] == last[2:].strip('"')
+            assert (feed.rdd.getNumPartitions() > 5) == (name == "plain")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_distinct_counts_send_each_row_once_unless_its_group_is_large(spark):
     rows = [(n // 3, n % 2, f"o{n % 5}", n) for n in range(300)] + [(key, n % 4, f"o{n}", n) for n in range(90) for key in (None, 7)]
     lines = spark.createDataFrame(rows, "k bigint, a bigint, b string, n bigint")
