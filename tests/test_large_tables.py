@@ -113,15 +113,15 @@ def test_a_large_feed_file_is_read_by_many_tasks(spark, scratch, monkeypatch):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
     try:
         # Places made up for this test; the last of the second file goes on in the next line,
-        # that of the third holds a carriage return.
+        # that of the third holds a carriage return. The fourth has Windows line ends.
         lines = [f'C{n},"a ""b"", {n}"' for n in range(500)]
-        for name, last in (("plain", 'D,"x"'), ("broken", 'D,"x\ny"'), ("returns", "D,x\ry")):
-            text = "\n".join(["cid,cntry", *lines, last])
+        for name, last, end in (("plain", 'D,"x"', ""), ("broken", 'D,"x\ny"', ""), ("returns", "D,x\ry", ""), ("windows", "D,x", "\r")):
+            text = f"{end}\n".join(["cid,cntry", *lines, last]) + end
             spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(f"{scratch}/{name}")
             feed = csv_feeds.read_csv_feed(spark, f"{scratch}/{name}", schemas.BRONZE_DDL[schemas.ERP_LOC_A101])
             rows = {row.cid: row.cntry for row in feed.collect()}
             assert len(rows) == 501 and rows["C7"] == 'a "b", 7' and rows["D"] == last[2:].strip('"')
-            assert (feed.rdd.getNumPartitions() > 5) == (name == "plain")
+            assert (feed.rdd.getNumPartitions() > 5) == (name in ("plain", "windows"))
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
